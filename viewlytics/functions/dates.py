@@ -14,7 +14,7 @@ DAY_FORMAT = "yyyyMMdd"
 
 def file_name(path: Column) -> Column:
     """Last segment of a slash-separated path."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def file_date_text(path: Column) -> Column:

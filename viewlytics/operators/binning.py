@@ -63,84 +63,82 @@ def exact_breaks(
     """Exact interpolated quantiles of several numeric columns, without sorting them.
 
     Returns, per column, one break per probability (None when the column has
-    no values).  Null values are ignored.
+    no values).  Null values are ignored.  Normally two passes over ``df``:
+    counts with sketch brackets, then the refinement.
     """
     probs = [Fraction(p) for p in probs]
+    keys = [(c, j) for c in columns for j in range(len(probs))]
+    margin = 3.0 / SKETCH_ACCURACY
     first = df.agg(
         *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-        *[F.min(c).alias(f"min_{i}") for i, c in enumerate(columns)],
-        *[F.max(c).alias(f"max_{i}") for i, c in enumerate(columns)],
+        *[
+            F.percentile_approx(c, [max(0.0, float(probs[j]) - margin), min(1.0, float(probs[j]) + margin)], SKETCH_ACCURACY).alias(f"b{k}")
+            for k, (c, j) in enumerate(keys)
+        ],
     ).first()
     n = {c: first[f"n_{i}"] for i, c in enumerate(columns)}
-    full = {c: (first[f"min_{i}"], first[f"max_{i}"]) for i, c in enumerate(columns)}
+    brackets = {key: tuple(first[f"b{k}"]) for k, key in enumerate(keys) if n[key[0]]}
     result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    todo = {c: list(range(len(probs))) for c in columns if n[c]}
-    margin = 3.0 / SKETCH_ACCURACY
-    while todo:
-        brackets = _brackets(df, todo, probs, margin, full)
+    while brackets:
         found = _refine(df, brackets, probs, n)
-        next_todo = {}
-        for c, idxs in todo.items():
-            for j in idxs:
-                if found.get((c, j)) is None:
-                    next_todo.setdefault(c, []).append(j)
-                else:
-                    result[c][j] = found[(c, j)]
-        todo = next_todo
-        margin = margin * 10 if margin < 0.5 else None
-        if margin is None:
-            # last pass covers the whole range of every remaining column
-            margin = 2.0
+        for key, value in found.items():
+            result[key[0]][key[1]] = value
+        missing = [key for key in brackets if key not in found]
+        if not missing:
+            break
+        # the sketch's rank bound did not hold: widen, ending with the whole range
+        margin *= 10
+        if margin >= 0.5:
+            bounds = df.agg(*[F.min(c).alias(f"lo_{c}") for c in columns], *[F.max(c).alias(f"hi_{c}") for c in columns]).first()
+            brackets = {(c, j): (bounds[f"lo_{c}"], bounds[f"hi_{c}"]) for c, j in missing}
+        else:
+            row = df.agg(
+                *[
+                    F.percentile_approx(c, [max(0.0, float(probs[j]) - margin), min(1.0, float(probs[j]) + margin)], SKETCH_ACCURACY).alias(f"b{k}")
+                    for k, (c, j) in enumerate(missing)
+                ]
+            ).first()
+            brackets = {key: tuple(row[f"b{k}"]) for k, key in enumerate(missing)}
     return result
 
 
-def _brackets(df, todo, probs, margin, full):
-    """(column, prob index) -> (lo, hi) value bracket around the wanted positions."""
-    if margin >= 1.0:
-        return {(c, j): full[c] for c, idxs in todo.items() for j in idxs}
-    exprs = []
-    keys = []
-    for c, idxs in todo.items():
-        for j in idxs:
-            p = float(probs[j])
-            pcts = [max(0.0, p - margin), min(1.0, p + margin)]
-            exprs.append(F.percentile_approx(c, pcts, SKETCH_ACCURACY).alias(f"b{len(keys)}"))
-            keys.append((c, j))
-    row = df.agg(*exprs).first()
-    return {k: (row[f"b{i}"][0], row[f"b{i}"][1]) for i, k in enumerate(keys)}
-
-
 def _refine(df, brackets, probs, n):
+    """One pass: per bracket, the count below it and the distinct values inside it with counts."""
     keys = list(brackets)
-    below_row = df.agg(
-        *[F.count_if(F.col(c) < F.lit(brackets[(c, j)][0])).alias(f"below{i}") for i, (c, j) in enumerate(keys)]
-    ).first()
-    # distinct in-bracket values with their counts, one small group per bracket
-    parts = [
-        F.when(F.col(c).between(F.lit(lo), F.lit(hi)), F.struct(F.lit(i).alias("k"), F.col(c).alias("v")))
-        for i, ((c, j), (lo, hi)) in enumerate(brackets.items())
-    ]
-    in_bracket = (
-        df.select(F.explode(F.filter(F.array(*[p.cast("struct<k:int,v:double>") for p in parts]), lambda x: x.isNotNull())).alias("kv"))
-        .groupBy(F.col("kv.k").alias("k"), F.col("kv.v").alias("v"))
+    parts = []
+    for i, (c, _) in enumerate(keys):
+        lo, hi = brackets[keys[i]]
+        x = F.col(c)
+        tagged = (
+            F.when(x < F.lit(lo), F.struct(F.lit(i).alias("k"), F.lit(None).cast("double").alias("v")))
+            .when(x <= F.lit(hi), F.struct(F.lit(i).alias("k"), x.cast("double").alias("v")))
+        )
+        parts.append(tagged)
+    grouped_rows = (
+        df.select(F.explode(F.filter(F.array(*parts), lambda t: t.isNotNull())).alias("t"))
+        .groupBy(F.col("t.k").alias("k"), F.col("t.v").alias("v"))
         .count()
         .collect()
     )
+    below: dict[int, int] = {}
     grouped: dict[int, list[tuple[float, int]]] = {}
-    for r in in_bracket:
-        grouped.setdefault(r["k"], []).append((r["v"], r["count"]))
+    for r in grouped_rows:
+        if r["v"] is None:
+            below[r["k"]] = r["count"]
+        else:
+            grouped.setdefault(r["k"], []).append((r["v"], r["count"]))
     found = {}
     for i, (c, j) in enumerate(keys):
         counts = sorted(grouped.get(i, []))
-        below = below_row[f"below{i}"]
+        under = below.get(i, 0)
         lo_rank, frac = _position(probs[j], n[c])
-        a = _order_stat(lo_rank, below, counts) if lo_rank >= below else None
+        a = _order_stat(lo_rank, under, counts) if lo_rank >= under else None
         if a is None:
             continue
         if frac == 0:
             found[(c, j)] = float(a)
             continue
-        b = _order_stat(lo_rank + 1, below, counts)
+        b = _order_stat(lo_rank + 1, under, counts)
         if b is None:
             continue
         found[(c, j)] = float(Fraction(a) + frac * (Fraction(b) - Fraction(a)))
