@@ -112,6 +112,7 @@ def write_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     options: dict | None = None,
+    meta: dict | None = None,
 ) -> int | None:
     """Write ``df`` as a new version of the table at ``location``.
 
@@ -146,34 +147,52 @@ def write_table(
         "schema": _schema_json(df, partition_by),
         "partition_by": list(partition_by),
         "parts": parts,
+        "meta": meta or {},
     }
     nxt = 0 if version is None else version + 1
     _commit(spark, location, nxt, body)
     return nxt
 
 
-def replace_partitions(df: DataFrame, location: str, column: str) -> int:
-    """Replace only the ``column`` partitions present in ``df``; others keep their files.
+def meta(spark: SparkSession, location: str) -> dict:
+    """Free-form values committed with the current version (empty when none)."""
+    m = manifest(spark, location)
+    return {} if m is None else dict(m.get("meta") or {})
+
 
-    The new rows go to a new part; earlier parts stop contributing those
-    partition values in the next manifest.  The replaced values are read from
-    ``df`` with one small aggregation.
+def replace_partitions(
+    df: DataFrame,
+    location: str,
+    column: str,
+    *,
+    values: Sequence | None = None,
+    drop: Sequence = (),
+    meta: dict | None = None,
+) -> int:
+    """Replace only the ``column`` partitions ``values`` with the rows of ``df``; others keep their files.
+
+    ``values`` defaults to the partition values present in ``df`` (one small
+    aggregation).  Partitions in ``drop`` are removed in the same commit.
+    The new rows go to a new part; earlier parts stop contributing the
+    replaced and dropped values in the next manifest.
     """
     spark = df.sparkSession
     old = manifest(spark, location)
     if old is None:
-        return write_table(df, location, "error", partition_by=[column])
+        return write_table(df, location, "error", partition_by=[column], meta=meta)
     if old["partition_by"] != [column]:
         raise ValueError(f"{location} is not partitioned by {column}")
-    values = [r[0] for r in df.select(column).distinct().collect()]
+    if values is None:
+        values = [r[0] for r in df.select(column).distinct().collect()]
+    gone = {str(v) for v in values} | {str(v) for v in drop}
     part = _write_part(df.select(*old["columns"]), location, old["format"], [column], {"compression": "zstd"})
     parts = []
     for p in old["parts"]:
         excl = dict(p.get("exclude") or {})
-        excl[column] = sorted(set(excl.get(column, [])) | set(values), key=str)
-        parts.append({"path": p["path"], "exclude": {k: [str(v) for v in vs] for k, vs in excl.items()}})
+        excl[column] = sorted({str(v) for v in excl.get(column, [])} | gone)
+        parts.append({"path": p["path"], "exclude": excl})
     parts.append({"path": part})
-    body = dict(old, parts=parts)
+    body = dict(old, parts=parts, meta=meta if meta is not None else old.get("meta", {}))
     nxt = current_version(spark, location) + 1
     _commit(spark, location, nxt, body)
     return nxt
