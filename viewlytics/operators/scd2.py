@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -281,3 +281,65 @@ def latest_per_key(updates: DataFrame, key: str = DIMENSION_KEY, attrs: Sequence
 def keyed_upsert(target: DataFrame, source: DataFrame, key: str = DIMENSION_KEY) -> DataFrame:
     """Rows of ``target`` whose key is not in ``source``, plus all of ``source``."""
     return target.join(source.select(key), key, "left_anti").unionByName(source)
+
+
+def replay_daily(
+    history: DataFrame, updates: DataFrame, key: str = DIMENSION_KEY, attrs: Sequence[str] = DIMENSION_ATTRIBUTES
+) -> DataFrame:
+    """The history after applying the updates one calendar day at a time, in day order.
+
+    Same rules as one batch per day.  Days need no loop: within a day the
+    rules look at one update per key, and across days a key's valid updates
+    have increasing times, so
+
+    * an update is late only against the key's current version before the
+      first day, and
+    * the version an update meets is the one left by the key's previous
+      valid update (an unchanged update leaves attributes equal to it).
+
+    A window over each key's valid updates, ordered by time, therefore finds
+    which ones open a version, where each version ends, and the time at
+    which the version current before the first day closes.
+    """
+    attrs = list(attrs)
+    hist_cols, upd_cols = _names(key, attrs)
+    u = updates.select(*upd_cols).distinct().filter(F.col(key).isNotNull()).withColumn("__day", F.to_date("effective_time"))
+    per_day = u.groupBy(key, "__day").agg(
+        F.count(F.lit(1)).alias("__n"), F.min(F.struct(*[F.col(a) for a in attrs], F.col("effective_time"))).alias("__u")
+    )
+    single = per_day.filter(F.col("__n") == 1).select(key, *[F.col(f"__u.{a}").alias(a) for a in attrs], F.col("__u.effective_time").alias("effective_time"))
+    current = history.filter(F.col("is_current")).select(
+        key, *[F.col(a).alias(f"cur_{a}") for a in attrs], F.col("effective_time").alias("cur_eff")
+    )
+    valid = single.join(current, key, "left").filter(F.col("cur_eff").isNull() | (F.col("effective_time") > F.col("cur_eff")))
+    w = Window.partitionBy(key).orderBy("effective_time")
+    prev = [F.lag(F.col(a)).over(w) for a in attrs]
+    first = F.row_number().over(w) == 1
+    before = [F.when(first, F.col(f"cur_{a}")).otherwise(p) for a, p in zip(attrs, prev)]
+    had_version = F.col("cur_eff").isNotNull() | ~first
+    opens = ~had_version | any_changed([F.col(a) for a in attrs], before)
+    flagged = valid.withColumn("__opens", opens)
+    opened = flagged.filter("__opens")
+    w2 = Window.partitionBy(key).orderBy("effective_time")
+    versions = opened.select(
+        key,
+        *attrs,
+        F.lead("effective_time").over(w2).isNull().alias("is_current"),
+        F.col("effective_time").cast("timestamp_ntz").alias("effective_time"),
+        F.lead("effective_time").over(w2).cast("timestamp_ntz").alias("end_time"),
+        "cur_eff",
+    )
+    first_open = versions.groupBy(key).agg(F.min("effective_time").alias("__end"), F.first("cur_eff").alias("__cur_eff"))
+    closes = first_open.filter(F.col("__cur_eff").isNotNull()).select(
+        key, F.col("__cur_eff").alias("effective_time"), "__end"
+    )
+    kept = history.select(*hist_cols).join(closes, [key, "effective_time"], "left")
+    closed_now = F.col("__end").isNotNull()
+    kept = kept.select(
+        key,
+        *attrs,
+        F.when(closed_now, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+        "effective_time",
+        F.when(closed_now, F.col("__end")).otherwise(F.col("end_time")).alias("end_time"),
+    )
+    return kept.unionByName(versions.select(*hist_cols))

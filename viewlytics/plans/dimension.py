@@ -6,6 +6,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewlytics.operators import dimension, scd2
 from viewlytics.plans.feed import Feed
@@ -57,6 +58,33 @@ def scd2_upsert(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, result.history_location)
 
 
+def run_replay(spark: SparkSession, history_location: str, updates: DataFrame) -> int | None:
+    """Replay the update days not applied yet onto the stored history, in day order.
+
+    The last applied day is committed with each new version, so a rerun or
+    a restart only applies later days (none, when everything was applied).
+    """
+    done = tables.meta(spark, history_location).get("applied_through")
+    pending = updates
+    if done:
+        pending = updates.filter(F.to_date("effective_time") > F.lit(dt.date.fromisoformat(done)))
+    last = pending.agg(F.max(F.to_date("effective_time"))).first()[0]
+    if last is None:
+        return None
+    history = tables.read_table(spark, history_location)
+    new_history = scd2.replay_daily(history, pending)
+    return tables.write_table(new_history, history_location, "overwrite", meta={"applied_through": last.isoformat()})
+
+
+def scd2_replay_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the updates one calendar day at a time and return the final history."""
+    feed = Feed(spark, root)
+    location = work_location(spark, "scd2_replay") + "/history"
+    tables.write_table(feed.history(), location, "error")
+    run_replay(spark, location, feed.updates())
+    return tables.read_table(spark, location)
+
+
 def scd2_changes(spark: SparkSession, root: str) -> DataFrame:
     """Rows a type-2 update must write: new keys, opened and closed versions."""
     feed = Feed(spark, root)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlytics.functions.json_total import json_map_total, two_decimals
-from viewlytics.operators import activity, enrich, quality, validation
+from viewlytics.operators import activity, clusters, enrich, quality, sketches, validation, viewing
 from viewlytics.plans import profile
-from viewlytics.plans.feed import WINDOW_START, Feed
+from viewlytics.plans.feed import WINDOW_END, WINDOW_START, Feed
 from viewlytics.schemas import BRONZE_SCHEMA
 from viewlytics.sources.logs import scan_date_range, scan_paths, scan_raw
 
@@ -160,3 +160,21 @@ def bronze_schema_check(spark: SparkSession, root: str) -> DataFrame:
 
     stored = jobs.bronze_load(spark, root)
     return validation.schema_status(stored, BRONZE_SCHEMA)
+
+
+def approx_heavy_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts producing at least one percent of all rows, from mergeable one-pass summaries."""
+    return sketches.heavy_contracts(Feed(spark, root).bronze())
+
+
+def approx_watch_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch median and 90th percentile of single viewing durations per category."""
+    feed = Feed(spark, root)
+    return sketches.watch_quantiles(feed.bronze(), feed.app_categories())
+
+
+def viewer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Taste clusters of contracts from their category shares over the month."""
+    feed = Feed(spark, root)
+    pivot = viewing.category_pivot(feed.bronze(), feed.app_categories(), start=WINDOW_START, end=WINDOW_END)
+    return clusters.viewer_clusters(viewing.category_share(pivot))
