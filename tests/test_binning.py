@@ -71,3 +71,13 @@ def test_approx_breaks_within_rank_tolerance(spark):
         lo = xs[max(0, math.floor((p - 0.005) * (n - 1)))]
         hi = xs[min(n - 1, math.ceil((p + 0.005) * (n - 1)))]
         assert lo <= q <= hi
+
+
+def test_grouped_breaks_match_sort(spark):
+    rng = random.Random(11)
+    data = [(g, rng.randint(0, 40 if g % 2 else 10**6)) for g in range(6) for _ in range(rng.randint(1, 400))]
+    df = spark.createDataFrame(data, "g int, x long")
+    got = binning.exact_breaks_by(df, "g", ["x"])
+    for g in range(6):
+        values = [x for gg, x in data if gg == g]
+        assert got[g]["x"] == [brute(values, p) for p in binning.TERTILES]

@@ -28,3 +28,11 @@ def test_matches_oracle(spark, sf01, name):
 def test_rfm_report_sorted(spark, sf01):
     codes = [r["RFM"] for r in profile.rfm_report(spark, sf01).collect()]
     assert codes == sorted(codes)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_gold_history_matches_oracle(spark, data_dir, folder):
+    from viewlytics.plans import jobs
+
+    root = f"{data_dir}/{folder}"
+    assert_same_rows(jobs.gold_scd2_daily(spark, root), root, oracle.statement("gold_scd2_daily"))

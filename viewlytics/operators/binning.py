@@ -66,82 +66,130 @@ def exact_breaks(
     no values).  Null values are ignored.  Normally two passes over ``df``:
     counts with sketch brackets, then the refinement.
     """
+    return exact_breaks_by(df, None, columns, probs).get(None, {c: [None] * len(probs) for c in columns})
+
+
+def exact_breaks_by(
+    df: DataFrame, group: str | None, columns: Sequence[str], probs: Sequence[Fraction] = TERTILES
+) -> dict:
+    """:func:`exact_breaks` for every value of ``group`` at once (None: one group).
+
+    Returns ``{group value: {column: [break per probability]}}``.  The number
+    of groups must be small (such as report days): their brackets travel to
+    the tasks as a literal map.
+    """
     probs = [Fraction(p) for p in probs]
-    keys = [(c, j) for c in columns for j in range(len(probs))]
+    cols = list(columns)
+    gcol = F.col(group) if group else F.lit(None).cast("string")
     margin = 3.0 / SKETCH_ACCURACY
-    first = df.agg(
-        *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-        *[
-            F.percentile_approx(c, [max(0.0, float(probs[j]) - margin), min(1.0, float(probs[j]) + margin)], SKETCH_ACCURACY).alias(f"b{k}")
-            for k, (c, j) in enumerate(keys)
-        ],
-    ).first()
-    n = {c: first[f"n_{i}"] for i, c in enumerate(columns)}
-    brackets = {key: tuple(first[f"b{k}"]) for k, key in enumerate(keys) if n[key[0]]}
-    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
+
+    def sketch(missing_cols, margin):
+        aggs = [F.count(c).alias(f"n_{i}") for i, c in enumerate(cols)]
+        for i, c in enumerate(cols):
+            for j, p in enumerate(probs):
+                if (c, j) in missing_cols:
+                    pct = [max(0.0, float(p) - margin), min(1.0, float(p) + margin)]
+                    aggs.append(F.percentile_approx(c, pct, SKETCH_ACCURACY).alias(f"b_{i}_{j}"))
+        return df.groupBy(gcol.alias("__g")).agg(*aggs).collect()
+
+    everything = {(c, j) for c in cols for j in range(len(probs))}
+    stats = sketch(everything, margin)
+    n = {(r["__g"], c): r[f"n_{i}"] for r in stats for i, c in enumerate(cols)}
+    brackets = {
+        (r["__g"], c, j): tuple(r[f"b_{i}_{j}"])
+        for r in stats
+        for i, c in enumerate(cols)
+        for j in range(len(probs))
+        if r[f"n_{i}"]
+    }
+    result = {r["__g"]: {c: [None] * len(probs) for c in cols} for r in stats}
     while brackets:
-        found = _refine(df, brackets, probs, n)
-        for key, value in found.items():
-            result[key[0]][key[1]] = value
-        missing = [key for key in brackets if key not in found]
+        found = _refine(df, gcol, brackets, probs, n)
+        for (g, c, j), value in found.items():
+            result[g][c][j] = value
+        missing = [k for k in brackets if k not in found]
         if not missing:
             break
         # the sketch's rank bound did not hold: widen, ending with the whole range
         margin *= 10
         if margin >= 0.5:
-            bounds = df.agg(*[F.min(c).alias(f"lo_{c}") for c in columns], *[F.max(c).alias(f"hi_{c}") for c in columns]).first()
-            brackets = {(c, j): (bounds[f"lo_{c}"], bounds[f"hi_{c}"]) for c, j in missing}
+            rows = df.groupBy(gcol.alias("__g")).agg(
+                *[F.min(c).alias(f"lo_{i}") for i, c in enumerate(cols)], *[F.max(c).alias(f"hi_{i}") for i, c in enumerate(cols)]
+            ).collect()
+            bounds = {(r["__g"], c): (r[f"lo_{i}"], r[f"hi_{i}"]) for r in rows for i, c in enumerate(cols)}
+            brackets = {(g, c, j): bounds[(g, c)] for g, c, j in missing}
         else:
-            row = df.agg(
-                *[
-                    F.percentile_approx(c, [max(0.0, float(probs[j]) - margin), min(1.0, float(probs[j]) + margin)], SKETCH_ACCURACY).alias(f"b{k}")
-                    for k, (c, j) in enumerate(missing)
-                ]
-            ).first()
-            brackets = {key: tuple(row[f"b{k}"]) for k, key in enumerate(missing)}
+            rows = sketch({(c, j) for _, c, j in missing}, margin)
+            wanted = set(missing)
+            brackets = {
+                (r["__g"], c, j): tuple(r[f"b_{i}_{j}"])
+                for r in rows
+                for i, c in enumerate(cols)
+                for j in range(len(probs))
+                if (r["__g"], c, j) in wanted
+            }
     return result
 
 
-def _refine(df, brackets, probs, n):
+def _refine(df, gcol, brackets, probs, n):
     """One pass: per bracket, the count below it and the distinct values inside it with counts."""
-    keys = list(brackets)
+    per_key = sorted({(c, j) for _, c, j in brackets})
+    index = {k: i for i, k in enumerate(per_key)}
+    groups = sorted({g for g, _, _ in brackets}, key=lambda g: (g is None, str(g)))
+    # per group: [lo, hi] of each (column, probability), null when that bracket is done
+    bounds_by_group = {}
+    for g in groups:
+        bounds_by_group[g] = [brackets.get((g, c, j)) for c, j in per_key]
     parts = []
-    for i, (c, _) in enumerate(keys):
-        lo, hi = brackets[keys[i]]
+    for i, (c, j) in enumerate(per_key):
+        if len(groups) == 1 and groups[0] is None:
+            b = bounds_by_group[None][i]
+            lo, hi = (F.lit(b[0]), F.lit(b[1])) if b else (F.lit(None), F.lit(None))
+        else:
+            pairs = []
+            for g in groups:
+                b = bounds_by_group[g][i]
+                if b:
+                    pairs += [F.lit(g), F.array(F.lit(b[0]).cast("double"), F.lit(b[1]).cast("double"))]
+            if not pairs:
+                continue
+            found = F.try_element_at(F.create_map(*pairs), gcol)
+            lo, hi = found[0], found[1]
         x = F.col(c)
-        tagged = (
-            F.when(x < F.lit(lo), F.struct(F.lit(i).alias("k"), F.lit(None).cast("double").alias("v")))
-            .when(x <= F.lit(hi), F.struct(F.lit(i).alias("k"), x.cast("double").alias("v")))
+        parts.append(
+            F.when(x < lo, F.struct(F.lit(i).alias("k"), F.lit(None).cast("double").alias("v")))
+            .when(x <= hi, F.struct(F.lit(i).alias("k"), x.cast("double").alias("v")))
         )
-        parts.append(tagged)
     grouped_rows = (
-        df.select(F.explode(F.filter(F.array(*parts), lambda t: t.isNotNull())).alias("t"))
-        .groupBy(F.col("t.k").alias("k"), F.col("t.v").alias("v"))
+        df.select(gcol.alias("__g"), F.explode(F.filter(F.array(*parts), lambda t: t.isNotNull())).alias("t"))
+        .groupBy("__g", F.col("t.k").alias("k"), F.col("t.v").alias("v"))
         .count()
         .collect()
     )
-    below: dict[int, int] = {}
-    grouped: dict[int, list[tuple[float, int]]] = {}
+    below: dict = {}
+    inside: dict = {}
     for r in grouped_rows:
+        key = (r["__g"], r["k"])
         if r["v"] is None:
-            below[r["k"]] = r["count"]
+            below[key] = r["count"]
         else:
-            grouped.setdefault(r["k"], []).append((r["v"], r["count"]))
+            inside.setdefault(key, []).append((r["v"], r["count"]))
     found = {}
-    for i, (c, j) in enumerate(keys):
-        counts = sorted(grouped.get(i, []))
-        under = below.get(i, 0)
-        lo_rank, frac = _position(probs[j], n[c])
+    for g, c, j in brackets:
+        i = index[(c, j)]
+        counts = sorted(inside.get((g, i), []))
+        under = below.get((g, i), 0)
+        lo_rank, frac = _position(probs[j], n[(g, c)])
         a = _order_stat(lo_rank, under, counts) if lo_rank >= under else None
         if a is None:
             continue
         if frac == 0:
-            found[(c, j)] = float(a)
+            found[(g, c, j)] = float(a)
             continue
         b = _order_stat(lo_rank + 1, under, counts)
         if b is None:
             continue
-        found[(c, j)] = float(Fraction(a) + frac * (Fraction(b) - Fraction(a)))
+        found[(g, c, j)] = float(Fraction(a) + frac * (Fraction(b) - Fraction(a)))
     return found
 
 

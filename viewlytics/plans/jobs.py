@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from viewlytics.functions.dates import file_date
 from viewlytics.operators import gold as gold_ops
+from viewlytics.operators import gold_history
 from viewlytics.operators import validation
 from viewlytics.plans.feed import DIVISOR, REPORT_DATE, WINDOW_END, WINDOW_START, Feed
 from viewlytics.schemas import BRONZE_COLUMNS, GOLD_NULLABLE, GOLD_SCHEMA, GOLD_UNIQUE
@@ -197,3 +198,34 @@ def gold_medallion_job(spark: SparkSession, root: str) -> DataFrame:
     medallion_optimize(spark, f"{base}/bronze")
     medallion_gold(spark, f"{base}/bronze", feed.app_categories(), f"{base}/gold")
     return tables.read_table(spark, f"{base}/gold")
+
+
+def run_gold_history(
+    spark: SparkSession,
+    raw: DataFrame,
+    mapping: DataFrame,
+    location: str,
+    *,
+    first_day: dt.date = WINDOW_START,
+    first_report_day: dt.date = dt.date(2025, 6, 2),
+    last_report_day: dt.date = REPORT_DATE,
+) -> int | None:
+    """Build the gold history through ``last_report_day`` and commit it at ``location``.
+
+    The last applied report day is committed with the history; a rerun or a
+    restart for the same days finds it and does nothing.  All report days
+    are derived in one pass (see :mod:`viewlytics.operators.gold_history`),
+    so a run either commits all its days or none.
+    """
+    if tables.meta(spark, location).get("applied_through") == last_report_day.isoformat():
+        return None
+    history = gold_history.gold_history(to_bronze(raw), mapping, first_day, first_report_day, last_report_day, divisor=DIVISOR)
+    return tables.write_table(history, location, "overwrite", meta={"applied_through": last_report_day.isoformat()})
+
+
+def gold_scd2_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Gold as type-2 history over the report days 2025-06-02 to 2025-07-01."""
+    feed = Feed(spark, root)
+    location = work_location(spark, "gold_history")
+    run_gold_history(spark, feed.raw_logs(), feed.app_categories(), location)
+    return tables.read_table(spark, location)
