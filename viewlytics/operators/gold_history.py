@@ -25,7 +25,7 @@ from viewlytics.operators import rfm as rfm_ops
 from viewlytics.operators.mapping import with_category
 from viewlytics.operators.viewing import category_sums, in_window
 from viewlytics.schemas import CATEGORY_COLUMNS, GOLD_COLUMNS
-from viewlytics.session import reuse
+from viewlytics.session import cut_lineage
 
 ATTRIBUTES = [*CATEGORY_COLUMNS, "MostWatch", "SumDuration", "RFM", "TypeOfCustomers"]
 
@@ -98,7 +98,7 @@ def gold_history(
     every later day on which any attribute differs from the day before;
     validity times are midnights.
     """
-    profiles = reuse(
+    profiles = cut_lineage(
         daily_profiles(bronze, mapping, first_day, last_report_day, divisor=divisor, categories=categories).filter(
             F.col("d") >= F.lit(first_report_day)
         )

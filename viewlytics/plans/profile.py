@@ -9,7 +9,7 @@ from viewlytics.operators import rfm as rfm_ops
 from viewlytics.operators import validation, viewing
 from viewlytics.plans.feed import DIVISOR, REPORT_DATE, WINDOW_END, WINDOW_START, Feed
 from viewlytics.schemas import GOLD_NULLABLE, GOLD_SCHEMA, GOLD_UNIQUE
-from viewlytics.session import reuse
+from viewlytics.session import cut_lineage, reuse
 
 
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -53,12 +53,12 @@ def rfm_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def quantile_bins(spark: SparkSession, root: str) -> DataFrame:
     """Exact tertile breaks of the three scored metrics and the size of each score."""
-    m = reuse(metrics(spark, root))
+    m = cut_lineage(metrics(spark, root))
     return rfm_ops.quantile_bins(m, rfm_ops.rfm_breaks(m))
 
 
 def scored(spark: SparkSession, root: str, *, exact: bool = True, **window) -> DataFrame:
-    m = reuse(metrics(spark, root, **window))
+    m = cut_lineage(metrics(spark, root, **window))
     return rfm_ops.rfm_table(m, rfm_ops.rfm_breaks(m, exact=exact))
 
 
@@ -69,7 +69,7 @@ def rfm_table(spark: SparkSession, root: str) -> DataFrame:
 
 def rfm_report(spark: SparkSession, root: str) -> DataFrame:
     """RFM code as text with the report date, sorted by code."""
-    m = reuse(metrics(spark, root))
+    m = cut_lineage(metrics(spark, root))
     return rfm_ops.rfm_report(m, rfm_ops.rfm_breaks(m), REPORT_DATE)
 
 
