@@ -127,3 +127,27 @@ def test_direct_job_rerun_and_registration(spark, sf0001):
     name2 = jobs.run_direct_job(spark, feed.raw_logs(), feed.app_categories(), location, database="rerun_db")
     assert name == name2
     assert sorted(map(tuple, spark.table(name).collect())) == sorted(map(tuple, first))
+
+
+def test_zorder_narrows_files_for_either_column(spark):
+    location = work_location(spark, "zorder-test")
+    grid = spark.range(64 * 64).select(
+        F.lit(dt.date(2025, 6, 1)).alias("Date"),
+        F.format_string("C%03d", (F.col("id") / 64).cast("int")).alias("Contract"),
+        (F.col("id") % 64).cast("int").alias("Box"),
+    )
+    tables.write_table(grid.repartition(16), location, "error", partition_by=["Date"])
+    maintenance.optimize(spark, location, ["Contract", "Box"], zorder=True, min_files=16)
+    files = [f for p in tables.data_paths(spark, location) for f, _ in fs.data_files(spark, p)]
+    stats = (
+        spark.read.parquet(*files)
+        .withColumn("f", F.input_file_name())
+        .groupBy("f")
+        .agg(F.min("Contract").alias("c0"), F.max("Contract").alias("c1"), F.min("Box").alias("b0"), F.max("Box").alias("b1"))
+        .collect()
+    )
+    assert len(stats) == 16
+    by_contract = sum(1 for r in stats if r["c0"] <= "C010" <= r["c1"])
+    by_box = sum(1 for r in stats if r["b0"] <= 10 <= r["b1"])
+    assert by_contract <= 8 and by_box <= 8
+    assert tables.read_table(spark, location).count() == 64 * 64

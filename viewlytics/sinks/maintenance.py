@@ -26,12 +26,60 @@ def clustered_layout(df: DataFrame, partition_col: str, cluster_cols: Sequence[s
     return df.repartitionByRange(files, *keys).sortWithinPartitions(partition_col, *cluster_cols)
 
 
-def optimize(spark: SparkSession, location: str, cluster_cols: Sequence[str] = ("Contract",), target_bytes: int = TARGET_FILE_BYTES) -> int:
+def _boundaries(df: DataFrame, column: str, buckets: int, sample_rows: int, total: int) -> list:
+    """``buckets - 1`` sorted cut values of a column, from a bounded random sample."""
+    fraction = min(1.0, 2.0 * sample_rows / max(total, 1))
+    sample = [r[0] for r in df.select(column).sample(False, fraction, seed=17).dropna().limit(sample_rows).collect()]
+    sample.sort()
+    if not sample:
+        return []
+    return [sample[(len(sample) * i) // buckets] for i in range(1, buckets)]
+
+
+def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8, sample_rows: int = 20_000) -> DataFrame:
+    """Add ``__z``: the bits of each column's order-preserving bucket, interleaved.
+
+    Each column (strings included) is cut into ``2**bits`` ranges at values
+    taken from a bounded sample, so nearby values share a bucket; hashing
+    would lose that locality.  Rows close in every column get close keys.
+    """
+    total = df.count()
+    z = F.lit(0).cast("long")
+    k = len(columns)
+    for j, c in enumerate(columns):
+        cuts = _boundaries(df, c, 2**bits, sample_rows, total)
+        bucket = F.size(F.filter(F.array(*[F.lit(v) for v in cuts]), lambda b: b < F.col(c))) if cuts else F.lit(0)
+        bucket = F.coalesce(bucket, F.lit(0)).cast("long")
+        for i in range(bits):
+            bit = F.shiftright(bucket, i).bitwiseAND(F.lit(1))
+            z = z + F.shiftleft(bit, i * k + j)
+    return df.withColumn("__z", z)
+
+
+def zorder_layout(df: DataFrame, partition_col: str, columns: Sequence[str], files: int) -> DataFrame:
+    """Range-partition by (partition column, Z-order key, row hash) and sort within tasks."""
+    keyed = zorder_key(df, columns)
+    spread = F.xxhash64(*df.columns)
+    return keyed.repartitionByRange(files, F.col(partition_col), F.col("__z"), spread).sortWithinPartitions(partition_col, "__z").drop("__z")
+
+
+def optimize(
+    spark: SparkSession,
+    location: str,
+    cluster_cols: Sequence[str] = ("Contract",),
+    target_bytes: int = TARGET_FILE_BYTES,
+    *,
+    zorder: bool = False,
+    min_files: int = 1,
+) -> int:
     """Rewrite a partitioned table into fewer files clustered by ``cluster_cols``.
 
     The rewrite is a new version: readers see the old files until it is
     committed, and the old files stay on storage.  The number of output
     tasks follows the current data size, at least one per partition value.
+    With ``zorder`` the rows are ordered by the interleaved buckets of all
+    ``cluster_cols`` instead of lexicographically, so a filter on any one of
+    them skips files.
     """
     m = tables.manifest(spark, location)
     if m is None:
@@ -40,8 +88,11 @@ def optimize(spark: SparkSession, location: str, cluster_cols: Sequence[str] = (
     current = tables.read_table(spark, location)
     size = sum(b for p in tables.data_paths(spark, location) for _, b in fs.data_files(spark, p))
     values = current.select(partition_col).distinct().count()
-    files = max(values, math.ceil(size / target_bytes), 1)
-    rewritten = clustered_layout(current, partition_col, list(cluster_cols), files)
+    files = max(values, math.ceil(size / target_bytes), min_files)
+    if zorder:
+        rewritten = zorder_layout(current, partition_col, list(cluster_cols), files)
+    else:
+        rewritten = clustered_layout(current, partition_col, list(cluster_cols), files)
     return tables.write_table(rewritten, location, "overwrite", partition_by=[partition_col])
 
 
