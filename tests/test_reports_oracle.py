@@ -41,3 +41,24 @@ def test_matches_oracle(spark, sf01, name):
 def test_matches_oracle_on_odd_rows(spark, data_dir, name):
     odd = f"{data_dir}/odd"
     assert_same_rows(JOBS[name](spark, odd), odd, oracle.statement(name))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_json_map_total_on_events(spark, data_dir, folder):
+    import json
+
+    root = f"{data_dir}/{folder}"
+    got = {}
+    for r in reports.json_map_total(spark, root).collect():
+        got.setdefault(r["event_id"], []).append((r["total"], r["total_text"]))
+    props = spark.read.parquet(f"{root}/events.parquet").select("event_id", "props").collect()
+    assert sum(len(v) for v in got.values()) == len(props)
+    for row in props:
+        text = row["props"]
+        try:
+            obj = json.loads(text) if text is not None else None
+        except ValueError:
+            obj = None
+        if isinstance(obj, dict) and all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in obj.values()):
+            want = float(sum(obj.values()))
+            assert any(t is not None and abs(t - want) < 1e-9 for t, _ in got[row["event_id"]])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlytics.functions.json_total import json_map_total, two_decimals
+from viewlytics.functions import json_total
 from viewlytics.operators import activity, clusters, enrich, quality, sketches, validation, viewing
 from viewlytics.plans import profile
 from viewlytics.plans.feed import WINDOW_END, WINDOW_START, Feed
@@ -150,8 +150,8 @@ def scan_log_paths(spark: SparkSession, root: str) -> DataFrame:
 def json_map_total(spark: SparkSession, root: str) -> DataFrame:
     """Total of each event's JSON amounts, also as two-decimal text."""
     events = Feed(spark, root).table("events")
-    total = json_map_total(F.col("props"))
-    return events.select("event_id", total.alias("total"), two_decimals(total).alias("total_text"))
+    total = json_total.json_map_total(F.col("props"))
+    return events.select("event_id", total.alias("total"), json_total.two_decimals(total).alias("total_text"))
 
 
 def bronze_schema_check(spark: SparkSession, root: str) -> DataFrame:
