@@ -151,3 +151,15 @@ def test_zorder_narrows_files_for_either_column(spark):
     by_box = sum(1 for r in stats if r["b0"] <= 10 <= r["b1"])
     assert by_contract <= 8 and by_box <= 8
     assert tables.read_table(spark, location).count() == 64 * 64
+
+
+def test_many_partition_replacements_stay_readable(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    location = work_location(spark, "compact-test")
+    for i in range(10):
+        day = dt.date(2025, 6, 1 + i % 3)
+        tables.replace_partitions(spark.createDataFrame([(day, i)], "Date date, v int"), location, "Date", meta={"batch_id": i})
+    m = tables.manifest(spark, location)
+    assert len(m["parts"]) <= 4 and m["meta"]["batch_id"] == 9
+    rows = sorted((r["Date"].day, r["v"]) for r in tables.read_table(spark, location).collect())
+    assert rows == [(1, 9), (2, 7), (3, 8)]

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TERTILES = (Fraction(1, 3), Fraction(2, 3))
-SKETCH_ACCURACY = 100_000
+SKETCH_ACCURACY = 10_000
 
 
 def score(value: Column, breaks: Sequence[float | None]) -> Column:

@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 from viewlytics.sinks import fs
 
 MODES = ("error", "append", "overwrite", "ignore")
+# A table whose manifest lists more parts than this is rewritten into one part.
+MAX_PARTS = 32
 
 
 class TableExistsError(RuntimeError):
@@ -195,4 +197,20 @@ def replace_partitions(
     body = dict(old, parts=parts, meta=meta if meta is not None else old.get("meta", {}))
     nxt = current_version(spark, location) + 1
     _commit(spark, location, nxt, body)
+    if len(parts) > MAX_PARTS:
+        nxt = compact_parts(spark, location)
     return nxt
+
+
+def compact_parts(spark: SparkSession, location: str) -> int:
+    """Rewrite the current rows into a single part, so reads stay one scan.
+
+    Frequent partition replacements (streaming upserts) add a part each;
+    past ``MAX_PARTS`` the table is rewritten as a new version with its
+    partitioning, keeping the committed metadata.
+    """
+    m = manifest(spark, location)
+    current = read_table(spark, location)
+    return write_table(
+        current, location, "overwrite", partition_by=m["partition_by"], fmt=m["format"], meta=m.get("meta") or {}
+    )
