@@ -1,7 +1,7 @@
 """DuckDB statements stating what the jobs return, used to test them.
 
-Each ``sql/<name>.sql`` file may refer to another as ``{other}``; the
-reference is inlined as a subquery.  The statements read views named after
+Each ``sql/<name>.sql`` file may include another as ``{other}``, which is
+inlined as a subquery.  The statements read views named after
 the feed tables (``view_logs``, ``app_categories``, ...).
 """
 
