@@ -133,3 +133,32 @@ def test_replay_restart_skips_applied_days(spark, sf01):
     assert dimension.run_replay(spark, location, feed.updates()) is None
     current = tables.read_table(spark, location)
     assert current.filter(F.col("is_current")).groupBy("Contract").count().filter("count > 1").count() == 0
+
+
+def test_generic_key_and_attributes(spark):
+    t0, t1, t2 = dt.datetime(2019, 1, 1), dt.datetime(2020, 1, 1), dt.datetime(2020, 9, 15)
+    schema = "pkey bigint, attr1 string, attr2 string, is_current boolean, effective_time timestamp_ntz, end_time timestamp_ntz"
+    history = spark.createDataFrame([(1, "A", "A", True, t0, None), (2, "B", "B", True, t0, None), (4, "D", "D", True, t0, None)], schema)
+    updates = spark.createDataFrame([(2, "Z", "null", t1), (3, "C", "C", t2)], "pkey bigint, attr1 string, attr2 string, effective_time timestamp_ntz")
+    new_history, staged, _ = scd2.upsert(history, updates, key="pkey", attrs=["attr1", "attr2"])
+    assert rows(new_history) == rows(
+        spark.createDataFrame(
+            [(1, "A", "A", True, t0, None), (2, "B", "B", False, t0, t1), (2, "Z", "null", True, t1, None),
+             (3, "C", "C", True, t2, None), (4, "D", "D", True, t0, None)],
+            schema,
+        )
+    )
+    assert sorted(r["pkey"] for r in scd2.deleted_keys(history, updates, key="pkey", attrs=["attr1", "attr2"]).collect()) == [1, 4]
+
+
+def test_unchanged_updates_stage_nothing(spark):
+    t0, t1 = dt.datetime(1900, 1, 1), dt.datetime(1999, 1, 20)
+    schema = "product_code string, color string, size string, is_current boolean, effective_time timestamp_ntz, end_time timestamp_ntz"
+    base = [("0001", "red", "small"), ("0002", "green", "medium"), ("0003", "blue", "large"), ("0004", "yellow", "x-large")]
+    history = spark.createDataFrame([(*b, True, t0, None) for b in base], schema)
+    ups = [("0002", "green", "medium"), ("0003", "teal", "large"), ("0004", "yellow", "x-large"), ("0005", "white", "medium")]
+    updates = spark.createDataFrame([(*u, t1) for u in ups], "product_code string, color string, size string, effective_time timestamp_ntz")
+    new_history, staged, _ = scd2.upsert(history, updates, key="product_code", attrs=["color", "size"])
+    assert sorted((r["action"], r["product_code"]) for r in staged.collect()) == [("close", "0003"), ("new", "0005"), ("open", "0003")]
+    assert new_history.count() == 6
+    assert new_history.filter("is_current").count() == 5

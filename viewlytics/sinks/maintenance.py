@@ -86,8 +86,11 @@ def optimize(
         raise FileNotFoundError(location)
     [partition_col] = m["partition_by"]
     current = tables.read_table(spark, location)
-    size = sum(b for p in tables.data_paths(spark, location) for _, b in fs.data_files(spark, p))
-    values = current.select(partition_col).distinct().count()
+    listed = [f for p in tables.data_paths(spark, location) for f in fs.data_files(spark, p)]
+    size = sum(b for _, b in listed)
+    # partition values from the folder names of the listed files; no job needed
+    marker = f"/{partition_col}="
+    values = len({path.split(marker, 1)[1].split("/", 1)[0] for path, _ in listed if marker in path})
     files = max(values, math.ceil(size / target_bytes), min_files)
     if zorder:
         rewritten = zorder_layout(current, partition_col, list(cluster_cols), files)
