@@ -163,3 +163,18 @@ def test_many_partition_replacements_stay_readable(spark, monkeypatch):
     assert len(m["parts"]) <= 4 and m["meta"]["batch_id"] == 9
     rows = sorted((r["Date"].day, r["v"]) for r in tables.read_table(spark, location).collect())
     assert rows == [(1, 9), (2, 7), (3, 8)]
+
+
+def test_gold_history_restarts_after_last_applied_day(spark, sf0001):
+    from viewlytics.plans.feed import Feed
+
+    feed = Feed(spark, sf0001)
+    location = work_location(spark, "gold-history-restart")
+    first = jobs.run_gold_history(spark, feed.raw_logs(), feed.app_categories(), location, last_report_day=dt.date(2025, 6, 10))
+    assert first[0] == dt.date(2025, 6, 2) and first[-1] == dt.date(2025, 6, 10)
+    assert jobs.run_gold_history(spark, feed.raw_logs(), feed.app_categories(), location, last_report_day=dt.date(2025, 6, 10)) == []
+    rest = jobs.run_gold_history(spark, feed.raw_logs(), feed.app_categories(), location)
+    assert rest[0] == dt.date(2025, 6, 11) and rest[-1] == dt.date(2025, 7, 1)
+    resumed = jobs.read_gold_history(spark, location)
+    whole = jobs.gold_scd2_daily(spark, sf0001)
+    assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)

@@ -82,7 +82,7 @@ def _score_by_day(value, breaks_by_day: dict, metric: str):
     return F.lit(1) + (value > q[0]).cast("int") + (value > q[1]).cast("int")
 
 
-def gold_history(
+def opened_versions(
     bronze: DataFrame,
     mapping: Mapping[str, str] | DataFrame,
     first_day: dt.date,
@@ -92,11 +92,12 @@ def gold_history(
     divisor: int = 30,
     categories: Sequence[str] = CATEGORY_COLUMNS,
 ) -> DataFrame:
-    """Type-2 history of gold over report days ``first_report_day .. last_report_day``.
+    """Gold rows on the report days where they open a version: ``Contract``, attributes, ``d``.
 
     A contract's version opens on the first report day it is in gold and on
-    every later day on which any attribute differs from the day before;
-    validity times are midnights.
+    every later day on which any attribute differs from the day before.
+    Contracts never leave gold once in it (its sums only grow), so the day
+    before is always the version in force.
     """
     profiles = cut_lineage(
         daily_profiles(bronze, mapping, first_day, last_report_day, divisor=divisor, categories=categories).filter(
@@ -120,11 +121,33 @@ def gold_history(
     prev = [F.lag(a).over(w) for a in ATTRIBUTES]
     first = F.row_number().over(w) == 1
     opens = gold.withColumn("__opens", first | any_changed([F.col(a) for a in ATTRIBUTES], prev)).filter("__opens")
+    return opens.select("Contract", *ATTRIBUTES, "d")
+
+
+def with_validity(versions: DataFrame) -> DataFrame:
+    """Type-2 columns from a log of opened versions: each ends when the contract's next one opens."""
+    w = Window.partitionBy("Contract").orderBy("d")
     nxt = F.lead("d").over(w)
-    return opens.select(
+    return versions.select(
         "Contract",
         *ATTRIBUTES,
         nxt.isNull().alias("is_current"),
         F.col("d").cast("timestamp_ntz").alias("effective_time"),
         nxt.cast("timestamp_ntz").alias("end_time"),
     ).select(*GOLD_COLUMNS)
+
+
+def gold_history(
+    bronze: DataFrame,
+    mapping: Mapping[str, str] | DataFrame,
+    first_day: dt.date,
+    first_report_day: dt.date,
+    last_report_day: dt.date,
+    *,
+    divisor: int = 30,
+    categories: Sequence[str] = CATEGORY_COLUMNS,
+) -> DataFrame:
+    """Type-2 history of gold over report days ``first_report_day .. last_report_day``; midnight validity times."""
+    return with_validity(
+        opened_versions(bronze, mapping, first_day, first_report_day, last_report_day, divisor=divisor, categories=categories)
+    )

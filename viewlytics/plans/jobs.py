@@ -20,7 +20,7 @@ from viewlytics.operators import gold_history
 from viewlytics.operators import validation
 from viewlytics.plans.feed import DIVISOR, REPORT_DATE, WINDOW_END, WINDOW_START, Feed
 from viewlytics.schemas import BRONZE_COLUMNS, GOLD_NULLABLE, GOLD_SCHEMA, GOLD_UNIQUE
-from viewlytics.session import reuse, shared_dir, work_location
+from viewlytics.session import cut_lineage, reuse, shared_dir, work_location
 from viewlytics.sinks import maintenance, tables
 from viewlytics.sources import lines as line_parser
 from viewlytics.sources.logs import to_bronze
@@ -209,23 +209,44 @@ def run_gold_history(
     first_day: dt.date = WINDOW_START,
     first_report_day: dt.date = dt.date(2025, 6, 2),
     last_report_day: dt.date = REPORT_DATE,
-) -> int | None:
-    """Build the gold history through ``last_report_day`` and commit it at ``location``.
-
-    The last applied report day is committed with the history; a rerun or a
-    restart for the same days finds it and does nothing.  All report days
-    are derived in one pass (see :mod:`viewlytics.operators.gold_history`),
-    so a run either commits all its days or none.
+) -> list[dt.date]:
+    """Apply report days in order to the gold history at ``location``, committing after each day.
+
+    The history is stored as the log of opened versions, partitioned by
+    report day ``d``; a day's commit replaces only its own partition and
+    records it as applied, so a restart continues with the first day not yet
+    applied.  The versions of all pending days are derived in one pass and
+    checkpointed first.  Returns the days applied by this run.
     """
-    if tables.meta(spark, location).get("applied_through") == last_report_day.isoformat():
-        return None
-    history = gold_history.gold_history(to_bronze(raw), mapping, first_day, first_report_day, last_report_day, divisor=DIVISOR)
-    return tables.write_table(history, location, "overwrite", meta={"applied_through": last_report_day.isoformat()})
+    done = tables.meta(spark, location).get("applied_through")
+    start = max(first_report_day, dt.date.fromisoformat(done) + dt.timedelta(days=1)) if done else first_report_day
+    if start > last_report_day:
+        return []
+    opened = cut_lineage(
+        gold_history.opened_versions(to_bronze(raw), mapping, first_day, first_report_day, last_report_day, divisor=DIVISOR)
+    )
+    applied = []
+    day = start
+    while day <= last_report_day:
+        rows = opened.filter(F.col("d") == F.lit(day))
+        marks = {"applied_through": day.isoformat()}
+        if tables.exists(spark, location):
+            tables.replace_partitions(rows, location, "d", values=[day], meta=marks)
+        else:
+            tables.write_table(rows, location, "error", partition_by=["d"], meta=marks)
+        applied.append(day)
+        day += dt.timedelta(days=1)
+    return applied
+
+
+def read_gold_history(spark: SparkSession, location: str) -> DataFrame:
+    """The stored gold history with its validity columns."""
+    return gold_history.with_validity(tables.read_table(spark, location))
 
 
 def gold_scd2_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Gold as type-2 history over the report days 2025-06-02 to 2025-07-01."""
+    """Gold as type-2 history over the report days 2025-06-02 to 2025-07-01, committed day by day."""
     feed = Feed(spark, root)
     location = work_location(spark, "gold_history")
     run_gold_history(spark, feed.raw_logs(), feed.app_categories(), location)
-    return tables.read_table(spark, location)
+    return read_gold_history(spark, location)
