@@ -10,6 +10,7 @@ from viewlytics.operators import validation, viewing
 from viewlytics.plans.feed import DIVISOR, REPORT_DATE, WINDOW_END, WINDOW_START, Feed
 from viewlytics.schemas import GOLD_NULLABLE, GOLD_SCHEMA, GOLD_UNIQUE
 from viewlytics.session import cut_lineage, reuse
+from viewlytics.sources.logs import to_bronze
 
 
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -106,11 +107,8 @@ def gold_validation(spark: SparkSession, root: str) -> DataFrame:
 def gold_preview(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """Gold built from only the first ``n`` log rows, as a quick smoke run.
 
-    The rows are taken in file and line order so that the preview is
-    repeatable.
+    The rows are taken in (file_path, _id) order so that the preview is
+    repeatable; Spark keeps only the first ``n`` per task before merging.
     """
-    feed = Feed(spark, root)
-    raw = feed.raw_logs().orderBy("file_path", "_id").limit(n)
-    from viewlytics.sources.logs import to_bronze
-
+    raw = Feed(spark, root).raw_logs().orderBy("file_path", "_id").limit(n)
     return build_gold(spark, root, bronze=to_bronze(raw))

@@ -9,6 +9,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Folder taken for a local session without spark.checkpoint.dir, reused for the process.
+_LOCAL_FALLBACK: list[str] = []
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -18,17 +22,17 @@ def shared_dir(spark: SparkSession) -> str:
     taken and registered as the checkpoint folder; on a cluster a missing
     setting is an error, since a machine-local folder would not be shared.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
+    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+    if _LOCAL_FALLBACK:
+        return _LOCAL_FALLBACK[0]
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="viewlytics-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
+    _LOCAL_FALLBACK.append(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path + "/rdd-checkpoints")
     return path
 
 
