@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlytics.sources.logs import read_landed_logs, to_bronze
+from viewlytics.sources.logs import file_dates, read_landed_logs, to_bronze
 
 # The monthly profile run: log window, report date and frequency divisor.
 WINDOW_START = dt.date(2025, 6, 1)
@@ -29,7 +29,9 @@ class Feed:
         return read_landed_logs(self.spark, f"{self.root}/view_logs.parquet")
 
     def bronze(self) -> DataFrame:
-        return to_bronze(self.raw_logs())
+        """Bronze rows, with file dates looked up from the (bounded) file list."""
+        raw = self.raw_logs()
+        return to_bronze(raw, dates=file_dates(raw))
 
     def app_categories(self) -> DataFrame:
         return self.table("app_categories")

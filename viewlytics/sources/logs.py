@@ -63,13 +63,53 @@ def read_landed_logs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*RAW_COLUMNS)
 
 
-def to_bronze(raw: DataFrame, *, keep: Iterable[str] = ()) -> DataFrame:
+# Feeds with at most this many files get their file dates from a small broadcast table.
+FILE_LOOKUP_LIMIT = 100_000
+
+
+def file_dates(raw: DataFrame, limit: int = FILE_LOOKUP_LIMIT) -> DataFrame | None:
+    """``(file_path, Date)`` of every dated file as a small local table, or None past ``limit`` files.
+
+    The file list is one aggregation over the ``file_path`` column; at most
+    ``limit + 1`` paths are fetched, so the check itself is bounded.  The
+    dates are computed with the same expression as :func:`file_date`, on
+    the file list only, and returned as plain rows: joined back, they cost a
+    hash lookup per log row instead of a pattern match and a date parse
+    that the optimizer would repeat in every filter on ``Date``.
+    """
+    spark = raw.sparkSession
+    paths = raw.select("file_path").distinct().limit(limit + 1).collect()
+    if len(paths) > limit:
+        return None
+    files = spark.createDataFrame([(p[0],) for p in paths], "file_path string")
+    dated = files.select("file_path", file_date(F.col("file_path")).alias("Date")).filter(F.col("Date").isNotNull())
+    return spark.createDataFrame(dated.collect(), "file_path string, Date date")
+
+
+def to_bronze(raw: DataFrame, *, keep: Iterable[str] = (), dates: DataFrame | None = None) -> DataFrame:
     """Flat bronze rows; ``Date`` comes from the file name and undated files drop out.
 
     Values are copied unchanged: no trimming, case change or removal of
     repeated rows.  A null ``_source`` gives nulls in its four columns.
     ``keep`` names raw columns to carry along in front (such as ``file_path``).
+    ``dates`` is an optional :func:`file_dates` table to take the dates from;
+    without it they are derived per row, which lets Spark skip whole files
+    when reading JSON with a filter on ``Date``.
     """
+    if dates is not None:
+        joined = raw.join(F.broadcast(dates.withColumnRenamed("Date", "__file_day")), "file_path")
+        return joined.select(
+            *keep,
+            F.col("__file_day").alias("Date"),
+            F.col("_index").alias("Index"),
+            F.col("_type").alias("Type"),
+            F.col("_id").alias("Id"),
+            F.col("_score").alias("Score"),
+            F.col("_source.Contract").alias("Contract"),
+            F.col("_source.Mac").alias("Mac"),
+            F.col("_source.TotalDuration").alias("TotalDuration"),
+            F.col("_source.AppName").alias("AppName"),
+        )
     return (
         raw.select(
             *keep,
