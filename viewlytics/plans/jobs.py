@@ -31,27 +31,32 @@ RELOAD_CUTOFF = dt.datetime(2025, 7, 1, 12, 0, 0)
 # --- bronze --------------------------------------------------------------
 
 
-def store_bronze(raw: DataFrame, location: str) -> int:
-    """Overwrite ``location`` with the bronze rows of ``raw``, partitioned by Date."""
-    return tables.write_table(to_bronze(raw).select(*BRONZE_COLUMNS), location, "overwrite", partition_by=["Date"])
+def store_bronze(raw: DataFrame, location: str, dates: DataFrame | None = None) -> int:
+    """Overwrite ``location`` with the bronze rows of ``raw``, partitioned by Date.
+
+    ``dates`` is an optional file-date lookup (see ``sources.logs.file_dates``).
+    """
+    return tables.write_table(to_bronze(raw, dates=dates).select(*BRONZE_COLUMNS), location, "overwrite", partition_by=["Date"])
 
 
 def bronze_load(spark: SparkSession, root: str) -> DataFrame:
     """Store all bronze rows as a Date-partitioned table and read it back."""
+    feed = Feed(spark, root)
     location = work_location(spark, "bronze")
-    store_bronze(Feed(spark, root).raw_logs(), location)
+    store_bronze(feed.raw_logs(), location, feed.file_dates())
     return tables.read_table(spark, location)
 
 
 def bronze_optimize(spark: SparkSession, root: str) -> DataFrame:
     """Store bronze, then compact it and cluster it by Contract within each Date."""
+    feed = Feed(spark, root)
     location = work_location(spark, "bronze")
-    store_bronze(Feed(spark, root).raw_logs(), location)
+    store_bronze(feed.raw_logs(), location, feed.file_dates())
     maintenance.optimize(spark, location)
     return tables.read_table(spark, location)
 
 
-def reload_days(raw: DataFrame, location: str, cutoff: dt.datetime) -> list[dt.date]:
+def reload_days(raw: DataFrame, location: str, cutoff: dt.datetime, dates: DataFrame | None = None) -> list[dt.date]:
     """Replace the Date partitions named by files modified at or after ``cutoff``.
 
     Each replaced partition gets the bronze rows of all files of its day,
@@ -61,18 +66,19 @@ def reload_days(raw: DataFrame, location: str, cutoff: dt.datetime) -> list[dt.d
     late_files = raw.filter(F.col("file_modified") >= at).select(file_date(F.col("file_path")).alias("d"))
     days = sorted(r["d"] for r in late_files.filter(F.col("d").isNotNull()).distinct().collect())
     if days:
-        rows = to_bronze(raw).filter(F.col("Date").isin(days)).select(*BRONZE_COLUMNS)
+        rows = to_bronze(raw, dates=dates).filter(F.col("Date").isin(days)).select(*BRONZE_COLUMNS)
         tables.replace_partitions(rows, location, "Date")
     return days
 
 
 def late_day_reload(spark: SparkSession, root: str) -> DataFrame:
     """Store bronze from files delivered before the cutoff, then reload the days of later files."""
-    raw = Feed(spark, root).raw_logs()
+    feed = Feed(spark, root)
+    raw = feed.raw_logs()
     at = F.lit(RELOAD_CUTOFF.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     location = work_location(spark, "bronze")
-    store_bronze(raw.filter(F.col("file_modified") < at), location)
-    reload_days(raw, location, RELOAD_CUTOFF)
+    store_bronze(raw.filter(F.col("file_modified") < at), location, feed.file_dates())
+    reload_days(raw, location, RELOAD_CUTOFF, feed.file_dates())
     return tables.read_table(spark, location)
 
 
@@ -149,6 +155,7 @@ def run_direct_job(
     divisor: int = DIVISOR,
     database: str = "logcontent",
     table: str = "results",
+    dates: DataFrame | None = None,
 ) -> str:
     """Raw logs -> window -> gold -> validation gate -> overwrite -> SQL registration.
 
@@ -156,7 +163,7 @@ def run_direct_job(
     Any violation raises before anything is written.  Rerunning for the same
     report date writes the same rows and leaves the same registration.
     """
-    gold = reuse(gold_ops.gold_table(to_bronze(raw), mapping, report_date, start=start, end=end, divisor=divisor))
+    gold = reuse(gold_ops.gold_table(to_bronze(raw, dates=dates), mapping, report_date, start=start, end=end, divisor=divisor))
     violations = validation.contract_violations(gold, GOLD_SCHEMA, nullable=GOLD_NULLABLE, unique=GOLD_UNIQUE)
     validation.gate(violations, "gold")
     tables.write_table(gold, gold_location, "overwrite")
@@ -167,13 +174,13 @@ def run_direct_job(
 def gold_direct_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily direct job; returns the registered table queried through SQL."""
     feed = Feed(spark, root)
-    name = run_direct_job(spark, feed.raw_logs(), feed.app_categories(), work_location(spark, "gold"))
+    name = run_direct_job(spark, feed.raw_logs(), feed.app_categories(), work_location(spark, "gold"), dates=feed.file_dates())
     return spark.sql(f"SELECT * FROM {name}")
 
 
-def medallion_store_bronze(spark: SparkSession, raw: DataFrame, bronze_location: str) -> None:
+def medallion_store_bronze(spark: SparkSession, raw: DataFrame, bronze_location: str, dates: DataFrame | None = None) -> None:
     """Step one: store bronze, partitioned by Date."""
-    store_bronze(raw, bronze_location)
+    store_bronze(raw, bronze_location, dates)
 
 
 def medallion_optimize(spark: SparkSession, bronze_location: str) -> None:
@@ -194,7 +201,7 @@ def gold_medallion_job(spark: SparkSession, root: str) -> DataFrame:
     """Three steps sharing only storage: store bronze, optimize it, build gold."""
     feed = Feed(spark, root)
     base = work_location(spark, "medallion")
-    medallion_store_bronze(spark, feed.raw_logs(), f"{base}/bronze")
+    medallion_store_bronze(spark, feed.raw_logs(), f"{base}/bronze", feed.file_dates())
     medallion_optimize(spark, f"{base}/bronze")
     medallion_gold(spark, f"{base}/bronze", feed.app_categories(), f"{base}/gold")
     return tables.read_table(spark, f"{base}/gold")
@@ -209,6 +216,7 @@ def run_gold_history(
     first_day: dt.date = WINDOW_START,
     first_report_day: dt.date = dt.date(2025, 6, 2),
     last_report_day: dt.date = REPORT_DATE,
+    dates: DataFrame | None = None,
 ) -> list[dt.date]:
     """Apply report days in order to the gold history at ``location``, committing after each day.
 
@@ -223,7 +231,7 @@ def run_gold_history(
     if start > last_report_day:
         return []
     opened = cut_lineage(
-        gold_history.opened_versions(to_bronze(raw), mapping, first_day, first_report_day, last_report_day, divisor=DIVISOR)
+        gold_history.opened_versions(to_bronze(raw, dates=dates), mapping, first_day, first_report_day, last_report_day, divisor=DIVISOR)
     )
     applied = []
     day = start
@@ -248,5 +256,5 @@ def gold_scd2_daily(spark: SparkSession, root: str) -> DataFrame:
     """Gold as type-2 history over the report days 2025-06-02 to 2025-07-01, committed day by day."""
     feed = Feed(spark, root)
     location = work_location(spark, "gold_history")
-    run_gold_history(spark, feed.raw_logs(), feed.app_categories(), location)
+    run_gold_history(spark, feed.raw_logs(), feed.app_categories(), location, dates=feed.file_dates())
     return read_gold_history(spark, location)
