@@ -50,8 +50,9 @@ def test_optimize_compacts_and_clusters(spark, sf01):
     from viewlytics.plans.feed import Feed
 
     location = work_location(spark, "bronze-test")
-    raw = Feed(spark, sf01).raw_logs()
-    jobs.store_bronze(raw.repartition(16), location)
+    bronze = Feed(spark, sf01).bronze()
+    # many small files per day, as a load without clustering writes them
+    tables.write_table(bronze.repartition(16), location, "overwrite", partition_by=["Date"])
     before = _files_per_day(spark, location)
     rows_before = tables.read_table(spark, location).groupBy(*tables.read_table(spark, location).columns).count()
     maintenance.optimize(spark, location)

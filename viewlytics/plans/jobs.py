@@ -31,12 +31,20 @@ RELOAD_CUTOFF = dt.datetime(2025, 7, 1, 12, 0, 0)
 # --- bronze --------------------------------------------------------------
 
 
-def store_bronze(raw: DataFrame, location: str, dates: DataFrame | None = None) -> int:
+def store_bronze(raw: DataFrame, location: str, dates: DataFrame | None = None, files_per_day: int | None = None) -> int:
     """Overwrite ``location`` with the bronze rows of ``raw``, partitioned by Date.
 
+    Rows are hash-partitioned by (Date, row-hash bucket) before the write, so
+    each day gets about ``files_per_day`` files instead of one per reading
+    task, and a heavy day or contract still spreads over several tasks.  By
+    default the bucket count follows ``spark.sql.shuffle.partitions`` / 32.
     ``dates`` is an optional file-date lookup (see ``sources.logs.file_dates``).
     """
-    return tables.write_table(to_bronze(raw, dates=dates).select(*BRONZE_COLUMNS), location, "overwrite", partition_by=["Date"])
+    bronze = to_bronze(raw, dates=dates).select(*BRONZE_COLUMNS)
+    if files_per_day is None:
+        files_per_day = max(1, int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 32)
+    bucket = F.pmod(F.xxhash64(*BRONZE_COLUMNS), F.lit(files_per_day))
+    return tables.write_table(bronze.repartition(F.col("Date"), bucket), location, "overwrite", partition_by=["Date"])
 
 
 def bronze_load(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +59,8 @@ def bronze_optimize(spark: SparkSession, root: str) -> DataFrame:
     """Store bronze, then compact it and cluster it by Contract within each Date."""
     feed = Feed(spark, root)
     location = work_location(spark, "bronze")
-    store_bronze(feed.raw_logs(), location, feed.file_dates())
+    # a load that left several small files per day, as frequent small loads do
+    store_bronze(feed.raw_logs(), location, feed.file_dates(), files_per_day=8)
     maintenance.optimize(spark, location)
     return tables.read_table(spark, location)
 

@@ -87,13 +87,20 @@ def optimize(
     [partition_col] = m["partition_by"]
     current = tables.read_table(spark, location)
     listed = [f for p in tables.data_paths(spark, location) for f in fs.data_files(spark, p)]
-    size = sum(b for _, b in listed)
-    # partition values from the folder names of the listed files; no job needed
+    # bytes per partition value, from the folder names of the listed files; no job needed
     marker = f"/{partition_col}="
-    values = len({path.split(marker, 1)[1].split("/", 1)[0] for path, _ in listed if marker in path})
-    files = max(values, math.ceil(size / target_bytes), min_files)
+    sizes: dict[str, int] = {}
+    for path, size in listed:
+        if marker in path:
+            value = path.split(marker, 1)[1].split("/", 1)[0]
+            sizes[value] = sizes.get(value, 0) + size
+    chunks = {v: max(1, math.ceil(b / target_bytes)) for v, b in sizes.items()}
+    files = max(sum(chunks.values()), min_files, 1)
     if zorder:
         rewritten = zorder_layout(current, partition_col, list(cluster_cols), files)
+    elif all(k == 1 for k in chunks.values()) and files == len(chunks):
+        # every partition fits one file: one task per partition value, rows sorted inside
+        rewritten = current.repartition(max(files, 1), F.col(partition_col)).sortWithinPartitions(partition_col, *cluster_cols)
     else:
         rewritten = clustered_layout(current, partition_col, list(cluster_cols), files)
     return tables.write_table(rewritten, location, "overwrite", partition_by=[partition_col])
