@@ -112,3 +112,15 @@ def segment_migration(early: DataFrame, late: DataFrame) -> DataFrame:
         F.coalesce("from_segment", F.lit("none")).alias("from_segment"),
         F.coalesce("to_segment", F.lit("none")).alias("to_segment"),
     ).agg(F.count(F.lit(1)).alias("contracts"))
+
+
+def category_trend_weekly(bronze: DataFrame, mapping: Mapping[str, str] | DataFrame) -> DataFrame:
+    """Counted watch time per week (starting Monday) and category, with the change from the week before.
+
+    The window runs per category over one row per week, so it stays small
+    whatever the log volume.
+    """
+    rows = counted_viewing(bronze, mapping).withColumn("week", F.date_trunc("week", F.col("Date")).cast("date"))
+    weekly = rows.groupBy("week", "category").agg(F.sum("TotalDuration").alias("watch"), F.count(F.lit(1)).alias("row_count"))
+    prev = F.lag("watch").over(Window.partitionBy("category").orderBy("week"))
+    return weekly.select("week", "category", "watch", "row_count", (F.col("watch") - prev).alias("change"))

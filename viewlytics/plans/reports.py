@@ -19,6 +19,12 @@ def daily_category_watch(spark: SparkSession, root: str) -> DataFrame:
     return activity.daily_category_watch(feed.bronze(), feed.app_categories())
 
 
+def category_trend_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly counted watch time per category with week-over-week change."""
+    feed = Feed(spark, root)
+    return activity.category_trend_weekly(feed.bronze(), feed.app_categories())
+
+
 def app_daily_usage(spark: SparkSession, root: str) -> DataFrame:
     """Daily rows, duration and contracts of every app name as logged."""
     return activity.app_daily_usage(Feed(spark, root).bronze())
