@@ -9,6 +9,7 @@ JOBS = {
     "daily_category_watch": reports.daily_category_watch,
     "app_daily_usage": reports.app_daily_usage,
     "category_trend_weekly": reports.category_trend_weekly,
+    "contract_churn_watch": reports.contract_churn_watch,
     "daily_active_contracts": reports.daily_active_contracts,
     "contract_daily_activity": reports.contract_daily_activity,
     "devices_per_contract": reports.devices_per_contract,

@@ -124,3 +124,22 @@ def category_trend_weekly(bronze: DataFrame, mapping: Mapping[str, str] | DataFr
     weekly = rows.groupBy("week", "category").agg(F.sum("TotalDuration").alias("watch"), F.count(F.lit(1)).alias("row_count"))
     prev = F.lag("watch").over(Window.partitionBy("category").orderBy("week"))
     return weekly.select("week", "category", "watch", "row_count", (F.col("watch") - prev).alias("change"))
+
+
+def churn_watch(bronze: DataFrame, segments: DataFrame, first_half: tuple, second_half: tuple) -> DataFrame:
+    """Valid contracts active in ``first_half`` and absent from ``second_half`` (inclusive date pairs).
+
+    Per such contract: its last active day, rows and summed duration in the
+    first half, and its segment from ``segments`` (Contract, TypeOfCustomers).
+    Both halves are aggregated per contract before the anti join.
+    """
+    valid = bronze.filter(valid_contract())
+    early = valid.filter(F.col("Date").between(F.lit(first_half[0]), F.lit(first_half[1]))).groupBy("Contract").agg(
+        F.max("Date").alias("LatestDate"),
+        F.count(F.lit(1)).alias("row_count"),
+        zero_if_null(F.sum("TotalDuration")).alias("duration"),
+    )
+    late = valid.filter(F.col("Date").between(F.lit(second_half[0]), F.lit(second_half[1]))).select("Contract").distinct()
+    return early.join(late, "Contract", "left_anti").join(segments, "Contract", "left").select(
+        "Contract", "LatestDate", "row_count", "duration", "TypeOfCustomers"
+    )

@@ -80,6 +80,15 @@ def segment_migration(spark: SparkSession, root: str) -> DataFrame:
     return activity.segment_migration(early, late)
 
 
+def contract_churn_watch(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts watching in the first half of the month and silent in the second, with their mid-month segment."""
+    import datetime as dt
+
+    first, second = (WINDOW_START, dt.date(2025, 6, 15)), (dt.date(2025, 6, 16), WINDOW_END)
+    segments = profile.scored(spark, root, start=first[0], end=first[1], report_date=dt.date(2025, 6, 16))
+    return activity.churn_watch(Feed(spark, root).bronze(), segments, first, second)
+
+
 def invalid_contract_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows with a missing, short, padded or lower-case contract code."""
     return quality.invalid_contract_report(Feed(spark, root).bronze())
