@@ -36,3 +36,9 @@ def test_gold_history_matches_oracle(spark, data_dir, folder):
 
     root = f"{data_dir}/{folder}"
     assert_same_rows(jobs.gold_scd2_daily(spark, root), root, oracle.statement("gold_scd2_daily"))
+
+
+def test_segment_transitions_match_oracle(spark, sf01):
+    from viewlytics.plans import jobs
+
+    assert_same_rows(jobs.segment_transition_daily(spark, sf01), sf01, oracle.statement("segment_transition_daily"))

@@ -151,3 +151,16 @@ def gold_history(
     return with_validity(
         opened_versions(bronze, mapping, first_day, first_report_day, last_report_day, divisor=divisor, categories=categories)
     )
+
+
+def segment_transitions(history: DataFrame) -> DataFrame:
+    """Per day a version opened: contracts moving between segments ('none' before a first version).
+
+    Versions whose segment equals the previous version's are not moves.
+    """
+    w = Window.partitionBy("Contract").orderBy("effective_time")
+    prev = F.coalesce(F.lag("TypeOfCustomers").over(w), F.lit("none"))
+    moves = history.select(
+        F.to_date("effective_time").alias("day"), prev.alias("from_segment"), F.col("TypeOfCustomers").alias("to_segment")
+    ).filter(F.col("from_segment") != F.col("to_segment"))
+    return moves.groupBy("day", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("contracts"))

@@ -267,3 +267,8 @@ def gold_scd2_daily(spark: SparkSession, root: str) -> DataFrame:
     location = work_location(spark, "gold_history")
     run_gold_history(spark, feed.raw_logs(), feed.app_categories(), location, dates=feed.file_dates())
     return read_gold_history(spark, location)
+
+
+def segment_transition_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Segment moves per report day, read from the gold history of the month."""
+    return gold_history.segment_transitions(gold_scd2_daily(spark, root))
