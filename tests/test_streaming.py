@@ -138,3 +138,21 @@ def test_quarantine_stream_each_line_once(spark, tmp_path):
         ("raw/h1/20250602.json", 2, "wrong_type:Score"),
         ("raw/h1/dump.json", 1, "undated_file"),
     ]
+
+
+def test_replayed_watermark_batch_is_not_counted_twice(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(str(landing), 6)
+    raw = read_log_files(spark, str(landing))
+    out = str(tmp_path / "out")
+    order = [rel for rel, _, _ in ARRIVALS]
+    for i, rel in enumerate(order):
+        batch = raw.filter(F.col("file_path") == rel)
+        sj.apply_watermark_batch(batch, i, out, DEFAULT_APP_CATEGORIES)
+        sj.apply_watermark_batch(batch, i, out, DEFAULT_APP_CATEGORIES)  # replay after a failure
+    kept = to_bronze(raw.filter(F.col("file_path") != "feed/late/20250601.json"))
+    want = activity.daily_category_watch(kept, DEFAULT_APP_CATEGORIES)
+    got = tables.read_table(spark, f"{out}/totals").select("Date", "category", "watch", "row_count", "contracts")
+    assert _rows(got) == _rows(want.select("Date", "category", "watch", "row_count", "contracts"))
+    assert [r["file_path"] for r in tables.read_table(spark, f"{out}/dropped").collect()] == ["feed/late/20250601.json"]

@@ -139,6 +139,71 @@ def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
     return sums.join(contracts, ["Date", "category"]).select("Date", "category", "watch", "row_count", "contracts")
 
 
+def apply_watermark_batch(
+    batch: DataFrame, batch_id: int, output: str, mapping: Mapping[str, str], watermark_days: int = 2
+) -> None:
+    """One micro-batch of :func:`totals_with_watermark`; safe to run again with the same id."""
+    state_loc, totals_loc, dropped_loc = f"{output}/contract_days", f"{output}/totals", f"{output}/dropped"
+    session = batch.sparkSession
+    batch = batch.persist()
+    files = (
+        batch.groupBy("file_path")
+        .agg(F.max("file_modified").alias("m"))
+        .withColumn("Date", file_date(F.col("file_path")))
+        .orderBy("m", "file_path")
+        .collect()
+    )
+    state = tables.meta(session, state_loc)
+    replayed = state.get("batch_id", -1) >= batch_id
+    # a replayed micro-batch decides again from the high-water mark it started with
+    start_high = state.get("prev_high") if replayed else state.get("high_water")
+    high = dt.date.fromisoformat(start_high) if start_high else None
+    accepted, dropped = [], []
+    for f in files:
+        if f["Date"] is None:
+            continue
+        if high is None or f["Date"] >= high - dt.timedelta(days=watermark_days):
+            accepted.append(f["file_path"])
+        else:
+            dropped.append((f["file_path"], f["Date"]))
+        high = f["Date"] if high is None else max(high, f["Date"])
+    touched = sorted({f["Date"] for f in files if f["file_path"] in set(accepted)})
+    if not replayed:
+        delta = (
+            counted_viewing(to_bronze(batch.filter(F.col("file_path").isin(accepted))), mapping)
+            .groupBy("Date", "category", "Contract")
+            .agg(F.sum("TotalDuration").alias("watch"), F.count(F.lit(1)).alias("rows"))
+        )
+        keys = ["Date", "category", "Contract"]
+        if tables.exists(session, state_loc) and touched:
+            delta = delta.unionByName(tables.read_table(session, state_loc).filter(F.col("Date").isin(touched)))
+        merged = delta.groupBy(*keys).agg(F.sum("watch").alias("watch"), F.sum("rows").alias("rows"))
+        released = [d for d in (state.get("live_days") or []) if dt.date.fromisoformat(d) < high - dt.timedelta(days=watermark_days)]
+        live = sorted(({*(state.get("live_days") or [])} | {d.isoformat() for d in touched}) - set(released))
+        body = merged.select(*keys, "watch", "rows")
+        marks = {
+            "batch_id": batch_id,
+            "prev_high": start_high,
+            "high_water": high.isoformat() if high else None,
+            "live_days": live,
+        }
+        if tables.exists(session, state_loc):
+            tables.replace_partitions(body, state_loc, "Date", values=touched, drop=released, meta=marks)
+        else:
+            tables.write_table(body, state_loc, "error", partition_by=["Date"], meta=marks)
+    if tables.meta(session, totals_loc).get("batch_id", -1) < batch_id:
+        days = tables.read_table(session, state_loc).filter(F.col("Date").isin(touched)) if touched else None
+        if days is not None:
+            totals = days.groupBy("Date", "category").agg(
+                F.sum("watch").alias("watch"), F.sum("rows").alias("row_count"), F.count(F.lit(1)).alias("contracts")
+            )
+            _overwrite_keys(totals, totals_loc, ["Date", "category"], meta={"batch_id": batch_id})
+    if dropped:
+        report = session.createDataFrame(dropped, "file_path string, Date date").withColumn("batch_id", F.lit(batch_id))
+        tables.replace_partitions(report, dropped_loc, "batch_id", values=[batch_id])
+    batch.unpersist()
+
+
 def totals_with_watermark(spark: SparkSession, run: StreamRun, mapping: Mapping[str, str], watermark_days: int = 2) -> None:
     """Daily category totals that drop files arriving too late for their day.
 
@@ -160,60 +225,9 @@ def totals_with_watermark(spark: SparkSession, run: StreamRun, mapping: Mapping[
     """
     raw = log_file_stream(spark, run.landing, max_files_per_trigger=run.max_files_per_trigger)
     output = run.output
-    state_loc, totals_loc, dropped_loc = f"{output}/contract_days", f"{output}/totals", f"{output}/dropped"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
-        files = (
-            batch.groupBy("file_path")
-            .agg(F.max("file_modified").alias("m"))
-            .withColumn("Date", file_date(F.col("file_path")))
-            .orderBy("m", "file_path")
-            .collect()
-        )
-        state = tables.meta(session, state_loc)
-        high = state.get("high_water")
-        high = dt.date.fromisoformat(high) if high else None
-        accepted, dropped = [], []
-        for f in files:
-            if f["Date"] is None:
-                continue
-            if high is None or f["Date"] >= high - dt.timedelta(days=watermark_days):
-                accepted.append(f["file_path"])
-            else:
-                dropped.append((f["file_path"], f["Date"]))
-            high = f["Date"] if high is None else max(high, f["Date"])
-        touched = sorted({f["Date"] for f in files if f["file_path"] in set(accepted)})
-        if state.get("batch_id", -1) < batch_id:
-            delta = (
-                counted_viewing(to_bronze(batch.filter(F.col("file_path").isin(accepted))), mapping)
-                .groupBy("Date", "category", "Contract")
-                .agg(F.sum("TotalDuration").alias("watch"), F.count(F.lit(1)).alias("rows"))
-            )
-            keys = ["Date", "category", "Contract"]
-            if tables.exists(session, state_loc) and touched:
-                delta = delta.unionByName(tables.read_table(session, state_loc).filter(F.col("Date").isin(touched)))
-            merged = delta.groupBy(*keys).agg(F.sum("watch").alias("watch"), F.sum("rows").alias("rows"))
-            released = [d for d in (state.get("live_days") or []) if dt.date.fromisoformat(d) < high - dt.timedelta(days=watermark_days)]
-            live = sorted(({*(state.get("live_days") or [])} | {d.isoformat() for d in touched}) - set(released))
-            body = merged.select(*keys, "watch", "rows")
-            marks = {"batch_id": batch_id, "high_water": high.isoformat() if high else None, "live_days": live}
-            if tables.exists(session, state_loc):
-                tables.replace_partitions(body, state_loc, "Date", values=touched, drop=released, meta=marks)
-            else:
-                tables.write_table(body, state_loc, "error", partition_by=["Date"], meta=marks)
-        if tables.meta(session, totals_loc).get("batch_id", -1) < batch_id:
-            days = tables.read_table(session, state_loc).filter(F.col("Date").isin(touched)) if touched else None
-            if days is not None:
-                totals = days.groupBy("Date", "category").agg(
-                    F.sum("watch").alias("watch"), F.sum("rows").alias("row_count"), F.count(F.lit(1)).alias("contracts")
-                )
-                _overwrite_keys(totals, totals_loc, ["Date", "category"], meta={"batch_id": batch_id})
-        if dropped:
-            report = session.createDataFrame(dropped, "file_path string, Date date").withColumn("batch_id", F.lit(batch_id))
-            tables.replace_partitions(report, dropped_loc, "batch_id", values=[batch_id])
-        batch.unpersist()
+        apply_watermark_batch(batch, batch_id, output, mapping, watermark_days)
 
     _wait([_start(raw.writeStream.foreachBatch(apply), run, "watermark_totals")])
 
