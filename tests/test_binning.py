@@ -4,6 +4,8 @@ import random
 from fractions import Fraction
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from viewlytics.operators import binning
@@ -81,3 +83,12 @@ def test_grouped_breaks_match_sort(spark):
     for g in range(6):
         values = [x for gg, x in data if gg == g]
         assert got[g]["x"] == [brute(values, p) for p in binning.TERTILES]
+
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(min_value=-5, max_value=60), min_size=1, max_size=300))
+def test_exact_breaks_property(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x long")
+    got = binning.exact_breaks(df, ["x"])["x"]
+    assert got == [brute(values, p) for p in binning.TERTILES]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlytics.functions import json_total
 from viewlytics.operators import activity, clusters, enrich, quality, sketches, validation, viewing
-from viewlytics.plans import profile
+from viewlytics.plans import jobs, profile
 from viewlytics.plans.feed import WINDOW_END, WINDOW_START, Feed
 from viewlytics.schemas import BRONZE_SCHEMA
 from viewlytics.sources.logs import scan_date_range, scan_paths, scan_raw
@@ -73,8 +75,6 @@ def viewing_with_plan_asof(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, root: str) -> DataFrame:
     """Segment moves between the mid-month and the month-end RFM runs."""
-    import datetime as dt
-
     early = profile.scored(spark, root, start=WINDOW_START, end=dt.date(2025, 6, 15), report_date=dt.date(2025, 6, 16))
     late = profile.scored(spark, root)
     return activity.segment_migration(early, late)
@@ -82,8 +82,6 @@ def segment_migration(spark: SparkSession, root: str) -> DataFrame:
 
 def contract_churn_watch(spark: SparkSession, root: str) -> DataFrame:
     """Contracts watching in the first half of the month and silent in the second, with their mid-month segment."""
-    import datetime as dt
-
     first, second = (WINDOW_START, dt.date(2025, 6, 15)), (dt.date(2025, 6, 16), WINDOW_END)
     segments = profile.scored(spark, root, start=first[0], end=first[1], report_date=dt.date(2025, 6, 16))
     return activity.churn_watch(Feed(spark, root).bronze(), segments, first, second)
@@ -172,8 +170,6 @@ def json_map_total(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """Schema of the stored bronze table against the bronze contract."""
-    from viewlytics.plans import jobs
-
     stored = jobs.bronze_load(spark, root)
     return validation.schema_status(stored, BRONZE_SCHEMA)
 
