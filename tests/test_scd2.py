@@ -162,3 +162,6 @@ def test_unchanged_updates_stage_nothing(spark):
     assert sorted((r["action"], r["product_code"]) for r in staged.collect()) == [("close", "0003"), ("new", "0005"), ("open", "0003")]
     assert new_history.count() == 6
     assert new_history.filter("is_current").count() == 5
+    # every matched key versioned, as a staging that does not compare attributes does
+    legacy_history, legacy_staged, _ = scd2.upsert(history, updates, key="product_code", attrs=["color", "size"], version_unchanged=True)
+    assert legacy_staged.count() == 7 and legacy_history.count() == 8

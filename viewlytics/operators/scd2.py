@@ -113,13 +113,20 @@ def check_inputs(history: DataFrame, updates: DataFrame, key: str = DIMENSION_KE
 
 
 def classify(
-    history: DataFrame, updates: DataFrame, key: str = DIMENSION_KEY, attrs: Sequence[str] = DIMENSION_ATTRIBUTES
+    history: DataFrame,
+    updates: DataFrame,
+    key: str = DIMENSION_KEY,
+    attrs: Sequence[str] = DIMENSION_ATTRIBUTES,
+    *,
+    version_unchanged: bool = False,
 ) -> DataFrame:
     """Each distinct update row with its outcome against the current version.
 
     Columns: the update's columns, ``cur_*`` attributes and ``cur_eff`` of
     the current version (null when none), and ``outcome``: 'null_key',
-    'repeated_key', 'late', 'unchanged', 'changed' or 'new'.
+    'repeated_key', 'late', 'unchanged', 'changed' or 'new'.  With
+    ``version_unchanged`` every matched update opens a new version, even
+    when its attributes equal the current ones.
     """
     attrs = list(attrs)
     _, upd_cols = _names(key, attrs)
@@ -130,6 +137,8 @@ def classify(
     )
     joined = distinct.join(counts, key, "left").join(current, key, "left")
     changed = any_changed([F.col(a) for a in attrs], [F.col(f"cur_{a}") for a in attrs])
+    if version_unchanged:
+        changed = F.lit(True)
     outcome = (
         F.when(F.col(key).isNull(), "null_key")
         .when(F.col("__n") > 1, "repeated_key")
@@ -211,11 +220,16 @@ def merge_counts(staged: DataFrame) -> dict[str, int]:
 
 
 def upsert(
-    history: DataFrame, updates: DataFrame, key: str = DIMENSION_KEY, attrs: Sequence[str] = DIMENSION_ATTRIBUTES
+    history: DataFrame,
+    updates: DataFrame,
+    key: str = DIMENSION_KEY,
+    attrs: Sequence[str] = DIMENSION_ATTRIBUTES,
+    *,
+    version_unchanged: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(new history, staged changes, quarantine) of one batch; inputs are checked first."""
     check_inputs(history, updates, key, attrs)
-    classified = classify(history, updates, key, attrs)
+    classified = classify(history, updates, key, attrs, version_unchanged=version_unchanged)
     staged = staged_changes(classified, key, attrs)
     return apply_changes(history, staged, key, attrs), staged, quarantine(classified, key, attrs)
 
