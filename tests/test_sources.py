@@ -99,3 +99,13 @@ def test_json_paths_argument(spark, feed):
     raw = read_log_files(spark, feed, ["log_content/20250601.json"])
     assert raw.count() == 3
     assert raw.agg(F.max("file_path")).first()[0] == "log_content/20250601.json"
+
+
+def test_day_from_full_path_on_request(spark, feed):
+    raw = read_log_files(spark, feed)
+    by_path = {r["Id"]: r["Date"] for r in to_bronze(raw, date_from="path").collect()}
+    by_name = {r["Id"]: r["Date"] for r in to_bronze(raw).collect()}
+    assert by_name["id5"] == dt.date(2025, 6, 30)
+    assert by_path["id5"] == dt.date(2025, 7, 12)  # the folder's digits come first
+    with pytest.raises(ValueError):
+        to_bronze(raw, date_from="folder")

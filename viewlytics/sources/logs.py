@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlytics.functions.dates import day_range, file_date, file_date_text
+from viewlytics.functions.dates import day_range, file_date, file_date_text, first_path_date
 from viewlytics.schemas import RAW_LOG_SCHEMA
 
 RAW_COLUMNS = ["file_path", "file_modified"] + [f.name for f in RAW_LOG_SCHEMA.fields]
@@ -67,7 +67,16 @@ def read_landed_logs(spark: SparkSession, path: str) -> DataFrame:
 FILE_LOOKUP_LIMIT = 100_000
 
 
-def file_dates(raw: DataFrame, limit: int = FILE_LOOKUP_LIMIT) -> DataFrame | None:
+def day_of(path: Column, date_from: str = "name") -> Column:
+    """Day of a log file: from its name (default) or from the first eight digits anywhere in its path."""
+    if date_from == "name":
+        return file_date(path)
+    if date_from == "path":
+        return first_path_date(path)
+    raise ValueError("date_from must be 'name' or 'path'")
+
+
+def file_dates(raw: DataFrame, limit: int = FILE_LOOKUP_LIMIT, date_from: str = "name") -> DataFrame | None:
     """``(file_path, Date)`` of every dated file as a small local table, or None past ``limit`` files.
 
     The file list is one aggregation over the ``file_path`` column; at most
@@ -82,11 +91,11 @@ def file_dates(raw: DataFrame, limit: int = FILE_LOOKUP_LIMIT) -> DataFrame | No
     if len(paths) > limit:
         return None
     files = spark.createDataFrame([(p[0],) for p in paths], "file_path string")
-    dated = files.select("file_path", file_date(F.col("file_path")).alias("Date")).filter(F.col("Date").isNotNull())
+    dated = files.select("file_path", day_of(F.col("file_path"), date_from).alias("Date")).filter(F.col("Date").isNotNull())
     return spark.createDataFrame(dated.collect(), "file_path string, Date date")
 
 
-def to_bronze(raw: DataFrame, *, keep: Iterable[str] = (), dates: DataFrame | None = None) -> DataFrame:
+def to_bronze(raw: DataFrame, *, keep: Iterable[str] = (), dates: DataFrame | None = None, date_from: str = "name") -> DataFrame:
     """Flat bronze rows; ``Date`` comes from the file name and undated files drop out.
 
     Values are copied unchanged: no trimming, case change or removal of
@@ -94,7 +103,8 @@ def to_bronze(raw: DataFrame, *, keep: Iterable[str] = (), dates: DataFrame | No
     ``keep`` names raw columns to carry along in front (such as ``file_path``).
     ``dates`` is an optional :func:`file_dates` table to take the dates from;
     without it they are derived per row, which lets Spark skip whole files
-    when reading JSON with a filter on ``Date``.
+    when reading JSON with a filter on ``Date``.  ``date_from="path"`` takes
+    the first eight digits anywhere in the path instead of the file name.
     """
     if dates is not None:
         joined = raw.join(F.broadcast(dates.withColumnRenamed("Date", "__file_day")), "file_path")
@@ -113,7 +123,7 @@ def to_bronze(raw: DataFrame, *, keep: Iterable[str] = (), dates: DataFrame | No
     return (
         raw.select(
             *keep,
-            file_date(F.col("file_path")).alias("Date"),
+            day_of(F.col("file_path"), date_from).alias("Date"),
             F.col("_index").alias("Index"),
             F.col("_type").alias("Type"),
             F.col("_id").alias("Id"),
