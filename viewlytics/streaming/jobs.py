@@ -121,7 +121,9 @@ def daily_totals(
 
     def write_firsts(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("Date", "category").agg(F.count(F.lit(1)).alias("contracts"))
-        tables.replace_partitions(counts.withColumn("batch_id", F.lit(batch_id)).coalesce(1), f"{output}/new_contracts", "batch_id")
+        tables.replace_partitions(
+            counts.withColumn("batch_id", F.lit(batch_id)).coalesce(1), f"{output}/new_contracts", "batch_id", values=[batch_id]
+        )
 
     queries = [
         _start(sums.writeStream.outputMode("update").foreachBatch(write_sums), run, "sums"),
