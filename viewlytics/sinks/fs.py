@@ -64,10 +64,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created in the same run (staging output)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
