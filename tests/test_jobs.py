@@ -147,10 +147,10 @@ def test_zorder_narrows_files_for_either_column(spark):
         .agg(F.min("Contract").alias("c0"), F.max("Contract").alias("c1"), F.min("Box").alias("b0"), F.max("Box").alias("b1"))
         .collect()
     )
-    assert len(stats) == 16
+    assert 12 <= len(stats) <= 20
     by_contract = sum(1 for r in stats if r["c0"] <= "C010" <= r["c1"])
     by_box = sum(1 for r in stats if r["b0"] <= 10 <= r["b1"])
-    assert by_contract <= 8 and by_box <= 8
+    assert by_contract <= 4 and by_box <= 4
     assert tables.read_table(spark, location).count() == 64 * 64
 
 
@@ -179,3 +179,30 @@ def test_gold_history_restarts_after_last_applied_day(spark, sf0001):
     resumed = jobs.read_gold_history(spark, location)
     whole = jobs.gold_scd2_daily(spark, sf0001)
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
+def test_zorder_spreads_a_hot_value(spark):
+    location = work_location(spark, "zorder-hot")
+    hot = spark.range(6000).select(
+        F.lit(dt.date(2025, 6, 1)).alias("Date"),
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("C%04d", F.col("id"))).alias("Contract"),
+        (F.col("id") % 50).cast("int").alias("Box"),
+    )
+    tables.write_table(hot, location, "error", partition_by=["Date"])
+    maintenance.optimize(spark, location, ["Contract", "Box"], zorder=True, min_files=12)
+    files = [f for p in tables.data_paths(spark, location) for f, _ in fs.data_files(spark, p)]
+    per_file = spark.read.parquet(*files).withColumn("f", F.input_file_name()).filter(F.col("Contract") == "HOT").groupBy("f").count().collect()
+    assert len(per_file) >= 2
+    assert max(r["count"] for r in per_file) < 2000
+    assert tables.read_table(spark, location).count() == 6000
+
+
+def test_zorder_falls_back_past_the_cell_limit(spark, monkeypatch):
+    monkeypatch.setattr(maintenance, "ZORDER_CELL_LIMIT", 3)
+    location = work_location(spark, "zorder-fallback")
+    grid = spark.range(2000).select(
+        F.lit(dt.date(2025, 6, 1)).alias("Date"), F.format_string("C%04d", F.col("id")).alias("Contract"), (F.col("id") % 7).cast("int").alias("Box")
+    )
+    tables.write_table(grid, location, "error", partition_by=["Date"])
+    maintenance.optimize(spark, location, ["Contract", "Box"], zorder=True, min_files=8)
+    assert tables.read_table(spark, location).count() == 2000

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from viewlytics.sinks import fs, tables
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# At most this many (partition value, Z-order cell) pairs are placed into files explicitly.
+ZORDER_CELL_LIMIT = 10_000
 
 
 def clustered_layout(df: DataFrame, partition_col: str, cluster_cols: Sequence[str], files: int) -> DataFrame:
@@ -48,7 +50,7 @@ def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8, sample_rows
     k = len(columns)
     for j, c in enumerate(columns):
         cuts = _boundaries(df, c, 2**bits, sample_rows, total)
-        bucket = F.size(F.filter(F.array(*[F.lit(v) for v in cuts]), lambda b: b < F.col(c))) if cuts else F.lit(0)
+        bucket = F.size(F.filter(F.array(*[F.lit(v) for v in cuts]), lambda b: b <= F.col(c))) if cuts else F.lit(0)
         bucket = F.coalesce(bucket, F.lit(0)).cast("long")
         for i in range(bits):
             bit = F.shiftright(bucket, i).bitwiseAND(F.lit(1))
@@ -56,11 +58,53 @@ def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8, sample_rows
     return df.withColumn("__z", z)
 
 
-def zorder_layout(df: DataFrame, partition_col: str, columns: Sequence[str], files: int) -> DataFrame:
-    """Range-partition by (partition column, Z-order key, row hash) and sort within tasks."""
-    keyed = zorder_key(df, columns)
-    spread = F.xxhash64(*df.columns)
-    return keyed.repartitionByRange(files, F.col(partition_col), F.col("__z"), spread).sortWithinPartitions(partition_col, "__z").drop("__z")
+def zorder_layout(df: DataFrame, partition_col: str, columns: Sequence[str], files: int, bits: int = 8) -> DataFrame:
+    """Lay rows out in Z-order: whole cells of the curve per file, large cells split by row hash.
+
+    The curve is cut into cells (its top bits, about four cells per output
+    file); one small aggregation counts rows per (partition value, cell).
+    Consecutive cells are packed into files of about a file's share of rows,
+    and a cell holding more than that is split by row hash over several
+    files, so even a single very common value spreads over several tasks.
+    Range partitioning on the resulting file id keeps each file to a run of
+    neighbouring cells.
+    """
+    keyed = zorder_key(df, columns, bits=bits)
+    total_bits = bits * len(columns)
+    cell_bits = len(columns) * max(1, math.ceil(math.log2(max(files, 2) * 4) / len(columns)))
+    cell_bits = min(cell_bits, total_bits)
+    cell = F.shiftright(F.col("__z"), total_bits - cell_bits)
+    keyed = keyed.withColumn("__cell", cell)
+    counts = keyed.groupBy(partition_col, "__cell").count().orderBy(partition_col, "__cell").limit(ZORDER_CELL_LIMIT + 1).collect()
+    if len(counts) > ZORDER_CELL_LIMIT:
+        # too many cells to place by hand: range-partition on the curve, a row hash splitting ties
+        spread = F.xxhash64(*df.columns)
+        laid = keyed.repartitionByRange(max(files, 1), F.col(partition_col), F.col("__z"), spread)
+        return laid.sortWithinPartitions(partition_col, "__z").drop("__z", "__cell")
+    rows = sum(r["count"] for r in counts)
+    per_file = max(1, math.ceil(rows / max(files, 1)))
+    # consecutive cells share a file up to a file's share of rows; a larger cell gets its own files
+    pairs = []
+    next_id, current, filled, last_value = 0, None, 0, None
+    for r in counts:
+        n = r["count"]
+        if r[partition_col] != last_value:
+            current, filled, last_value = None, 0, r[partition_col]
+        if n > per_file:
+            k = math.ceil(n / per_file)
+            first, next_id, current, filled = next_id, next_id + k, None, 0
+        else:
+            if current is None or filled + n > per_file:
+                current, next_id, filled = next_id, next_id + 1, 0
+            first, k = current, 1
+            filled += n
+        pairs += [F.lit(f"{r[partition_col]}|{r['__cell']}"), F.array(F.lit(first), F.lit(k))]
+    if not pairs:
+        return keyed.drop("__z", "__cell")
+    spec = F.try_element_at(F.create_map(*pairs), F.concat_ws("|", F.col(partition_col).cast("string"), F.col("__cell").cast("string")))
+    target = spec[0] + F.pmod(F.xxhash64(*df.columns), spec[1])
+    laid = keyed.withColumn("__chunk", target).repartitionByRange(max(next_id, 1), "__chunk")
+    return laid.sortWithinPartitions(partition_col, "__z").drop("__z", "__cell", "__chunk")
 
 
 def optimize(
