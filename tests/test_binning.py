@@ -41,12 +41,23 @@ def test_exact_breaks_match_sort(spark, name):
     assert got == [brute(values, p) for p in binning.TERTILES]
 
 
-def test_fallback_when_bracket_misses(spark, monkeypatch):
-    values = CASES["random"]
-    df = spark.createDataFrame([(v,) for v in values], "x long")
-    monkeypatch.setattr(binning, "SKETCH_ACCURACY", 10)
-    got = binning.exact_breaks(df, ["x"])["x"]
-    assert got == [brute(values, p) for p in binning.TERTILES]
+def test_rounds_return_few_rows_however_long_the_column(spark, monkeypatch):
+    sizes = []
+    frame = type(spark.range(0))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: (lambda rows: sizes.append(len(rows)) or rows)(collect(df)))
+    monkeypatch.setattr(binning, "BINS", 16)
+    for n in (1_000, 1_000_000):
+        df = spark.range(n).selectExpr("id * id as x", "id % 3 as day")
+        assert binning.exact_breaks(df, ["x"])["x"][0] == _square_break(n)
+        binning.exact_breaks_by(df, "day", ["x"])
+    assert max(sizes) <= 16 * 2 * 3
+
+
+def _square_break(n):
+    """The lower tertile of the squares of 0 .. n - 1."""
+    k, third = divmod(n - 1, 3)
+    return float(k * k + Fraction(third, 3) * (2 * k + 1))
 
 
 def test_empty_column_has_no_breaks(spark):

@@ -154,8 +154,7 @@ def test_zorder_narrows_files_for_either_column(spark):
     assert tables.read_table(spark, location).count() == 64 * 64
 
 
-def test_many_partition_replacements_stay_readable(spark, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+def test_many_partition_replacements_stay_readable(spark):
     location = work_location(spark, "compact-test")
     for i in range(10):
         day = dt.date(2025, 6, 1 + i % 3)

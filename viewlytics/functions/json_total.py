@@ -11,8 +11,10 @@ def json_map_total(text: Column) -> Column:
 
     The text is parsed as ``map<string,double>``: null, a non-object or a
     non-numeric value gives a null map and so a null total; ``{}`` gives 0.
+    It is read as a list of one object, so text behind the object is an error.
     """
-    amounts = F.from_json(text, "map<string,double>")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,double>>", {"allowNonNumericNumbers": "false"})
+    amounts = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     return F.aggregate(F.map_values(amounts), F.lit(0.0), lambda acc, x: acc + x)
 
 

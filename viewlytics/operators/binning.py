@@ -6,17 +6,11 @@ share a score, and equal breaks leave the middle score empty.
 Exact breaks follow the linear-interpolation rule: with the ``n`` values
 sorted as ``x0 .. x(n-1)``, the quantile at ``p`` sits at position
 ``h = p(n-1)`` and interpolates between ``x[floor(h)]`` and the next value.
-Finding them never gathers a column in one place:
-
-1. one aggregation gives ``n`` and, from Spark's approximate percentile
-   sketch, a value bracket around each wanted position;
-2. one aggregation counts the values below each bracket, and one grouped
-   aggregation returns the distinct values inside the brackets with their
-   counts (a few per ten thousand rows at most);
-3. the order statistics are read off those counts on the driver.
-
-If a bracket turns out not to contain its position (the sketch's rank bound
-failed), it is widened and steps 2-3 repeat, ending with the whole range.
+They are found by narrowing a range of values around each wanted position:
+every round counts the values of the range in a fixed number of bins and goes
+on with the bin that holds the position, until that bin has a single value or
+the position and the next fall into different bins.  A round returns at most
+``BINS`` rows per break, however long the column is.
 """
 
 from __future__ import annotations
@@ -27,9 +21,10 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TERTILES = (Fraction(1, 3), Fraction(2, 3))
-SKETCH_ACCURACY = 10_000
+BINS = 1024
 
 
 def score(value: Column, breaks: Sequence[float | None]) -> Column:
@@ -47,24 +42,14 @@ def _position(p: Fraction, n: int) -> tuple[int, Fraction]:
     return lo, h - lo
 
 
-def _order_stat(rank: int, below: int, counts: list[tuple[int, int]]):
-    """Value at 0-based ``rank`` given ``below`` values under the bracket and sorted (value, count) in it."""
-    seen = below
-    for value, cnt in counts:
-        seen += cnt
-        if rank < seen:
-            return value
-    return None
-
-
 def exact_breaks(
     df: DataFrame, columns: Sequence[str], probs: Sequence[Fraction] = TERTILES
 ) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles of several numeric columns, without sorting them.
 
     Returns, per column, one break per probability (None when the column has
-    no values).  Null values are ignored.  Normally two passes over ``df``:
-    counts with sketch brackets, then the refinement.
+    no values).  Null values are ignored.  ``df`` is read once for the range
+    and once a round, about twice for values up to a million.
     """
     return exact_breaks_by(df, None, columns, probs).get(None, {c: [None] * len(probs) for c in columns})
 
@@ -78,119 +63,44 @@ def exact_breaks_by(
     of groups must be small (such as report days): their brackets travel to
     the tasks as a literal map.
     """
-    probs = [Fraction(p) for p in probs]
-    cols = list(columns)
-    gcol = F.col(group) if group else F.lit(None).cast("string")
-    margin = 3.0 / SKETCH_ACCURACY
-
-    def sketch(missing_cols, margin):
-        aggs = [F.count(c).alias(f"n_{i}") for i, c in enumerate(cols)]
-        for i, c in enumerate(cols):
-            for j, p in enumerate(probs):
-                if (c, j) in missing_cols:
-                    pct = [max(0.0, float(p) - margin), min(1.0, float(p) + margin)]
-                    aggs.append(F.percentile_approx(c, pct, SKETCH_ACCURACY).alias(f"b_{i}_{j}"))
-        return df.groupBy(gcol.alias("__g")).agg(*aggs).collect()
-
-    everything = {(c, j) for c in cols for j in range(len(probs))}
-    stats = sketch(everything, margin)
-    n = {(r["__g"], c): r[f"n_{i}"] for r in stats for i, c in enumerate(cols)}
-    brackets = {
-        (r["__g"], c, j): tuple(r[f"b_{i}_{j}"])
-        for r in stats
-        for i, c in enumerate(cols)
-        for j in range(len(probs))
-        if r[f"n_{i}"]
-    }
-    result = {r["__g"]: {c: [None] * len(probs) for c in cols} for r in stats}
-    while brackets:
-        found = _refine(df, gcol, brackets, probs, n)
-        for (g, c, j), value in found.items():
-            result[g][c][j] = value
-        missing = [k for k in brackets if k not in found]
-        if not missing:
-            break
-        # the sketch's rank bound did not hold: widen, ending with the whole range
-        margin *= 10
-        if margin >= 0.5:
-            rows = df.groupBy(gcol.alias("__g")).agg(
-                *[F.min(c).alias(f"lo_{i}") for i, c in enumerate(cols)], *[F.max(c).alias(f"hi_{i}") for i, c in enumerate(cols)]
-            ).collect()
-            bounds = {(r["__g"], c): (r[f"lo_{i}"], r[f"hi_{i}"]) for r in rows for i, c in enumerate(cols)}
-            brackets = {(g, c, j): bounds[(g, c)] for g, c, j in missing}
-        else:
-            rows = sketch({(c, j) for _, c, j in missing}, margin)
-            wanted = set(missing)
-            brackets = {
-                (r["__g"], c, j): tuple(r[f"b_{i}_{j}"])
-                for r in rows
-                for i, c in enumerate(cols)
-                for j in range(len(probs))
-                if (r["__g"], c, j) in wanted
-            }
-    return result
-
-
-def _refine(df, gcol, brackets, probs, n):
-    """One pass: per bracket, the count below it and the distinct values inside it with counts."""
-    per_key = sorted({(c, j) for _, c, j in brackets})
-    index = {k: i for i, k in enumerate(per_key)}
-    groups = sorted({g for g, _, _ in brackets}, key=lambda g: (g is None, str(g)))
-    # per group: [lo, hi] of each (column, probability), null when that bracket is done
-    bounds_by_group = {}
-    for g in groups:
-        bounds_by_group[g] = [brackets.get((g, c, j)) for c, j in per_key]
-    parts = []
-    for i, (c, j) in enumerate(per_key):
-        if len(groups) == 1 and groups[0] is None:
-            b = bounds_by_group[None][i]
-            lo, hi = (F.lit(b[0]), F.lit(b[1])) if b else (F.lit(None), F.lit(None))
-        else:
-            pairs = []
-            for g in groups:
-                b = bounds_by_group[g][i]
-                if b:
-                    pairs += [F.lit(g), F.array(F.lit(b[0]).cast("double"), F.lit(b[1]).cast("double"))]
-            if not pairs:
-                continue
-            found = F.try_element_at(F.create_map(*pairs), gcol)
-            lo, hi = found[0], found[1]
-        x = F.col(c)
-        parts.append(
-            F.when(x < lo, F.struct(F.lit(i).alias("k"), F.lit(None).cast("double").alias("v")))
-            .when(x <= hi, F.struct(F.lit(i).alias("k"), x.cast("double").alias("v")))
+    spark, cols = df.sparkSession, list(columns)
+    key = F.col(group) if group else F.lit(None).cast("string")
+    values = df.select(
+        key.alias("g"), F.explode(F.array(*(F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("x")) for i, c in enumerate(cols)))).alias("v")
+    ).select("g", "v.*")
+    ranges = values.groupBy("g", "c").agg(F.count("x"), F.min("x"), F.max("x")).collect()
+    result = {g: {c: [None] * len(probs) for c in cols} for g, *_ in ranges}
+    # (group, column, probability) -> range, values below it, position of the lower neighbour, weight of the upper one
+    open_ranges = {(g, c, j): (lo, hi, 0, *_position(Fraction(p), n)) for g, c, n, lo, hi in ranges if n for j, p in enumerate(probs)}
+    schema = T.StructType([values.schema["g"], *T.StructType.fromDDL("c int, j int, lo double, hi double").fields])
+    while open_ranges:
+        wanted = spark.createDataFrame([(*k, lo, hi) for k, (lo, hi, *_) in open_ranges.items()], schema)
+        place = F.when(F.col("hi") > F.col("lo"), F.floor((F.col("x") - F.col("lo")) / (F.col("hi") - F.col("lo")) * (BINS - 1))).otherwise(0)
+        met = values.alias("v").join(
+            F.broadcast(wanted.alias("w")), F.expr("v.g <=> w.g and v.c = w.c and v.x between w.lo and w.hi")
         )
-    grouped_rows = (
-        df.select(gcol.alias("__g"), F.explode(F.filter(F.array(*parts), lambda t: t.isNotNull())).alias("t"))
-        .groupBy("__g", F.col("t.k").alias("k"), F.col("t.v").alias("v"))
-        .count()
-        .collect()
-    )
-    below: dict = {}
-    inside: dict = {}
-    for r in grouped_rows:
-        key = (r["__g"], r["k"])
-        if r["v"] is None:
-            below[key] = r["count"]
-        else:
-            inside.setdefault(key, []).append((r["v"], r["count"]))
-    found = {}
-    for g, c, j in brackets:
-        i = index[(c, j)]
-        counts = sorted(inside.get((g, i), []))
-        under = below.get((g, i), 0)
-        lo_rank, frac = _position(probs[j], n[(g, c)])
-        a = _order_stat(lo_rank, under, counts) if lo_rank >= under else None
-        if a is None:
-            continue
-        if frac == 0:
-            found[(g, c, j)] = float(a)
-            continue
-        b = _order_stat(lo_rank + 1, under, counts)
-        if b is None:
-            continue
-        found[(g, c, j)] = float(Fraction(a) + frac * (Fraction(b) - Fraction(a)))
-    return found
+        counted = met.groupBy("w.g", "w.c", "j", place.alias("bin")).agg(F.count("x"), F.min("x"), F.max("x")).collect()
+        bins: dict = {}
+        for g, c, j, _, n, lo, hi in counted:
+            bins.setdefault((g, c, j), []).append((lo, hi, n))
+        narrowed = {}
+        for k, found in bins.items():
+            _, _, below, rank, weight = open_ranges[k]
+            found.sort()
+            at = 0
+            while below + found[at][2] <= rank:
+                below += found[at][2]
+                at += 1
+            lo, hi, n = found[at]
+            last = rank == below + n - 1
+            if lo < hi and not last:
+                narrowed[k] = (lo, hi, below, rank, weight)
+                continue
+            low = hi if last else lo
+            upper = found[at + 1][0] if last and weight else low
+            result[k[0]][cols[k[1]]][k[2]] = float(Fraction(low) + weight * (Fraction(upper) - Fraction(low)))
+        open_ranges = narrowed
+    return result
 
 
 def approx_breaks(

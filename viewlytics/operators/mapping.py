@@ -1,4 +1,4 @@
-"""The app -> category mapping as a column expression or a join."""
+"""Categories of apps, from a mapping table or a dict."""
 
 from __future__ import annotations
 
@@ -9,22 +9,6 @@ from pyspark.sql import functions as F
 
 from viewlytics.functions.columns import value_map
 
-# Mappings up to this many rows are inlined as a literal map expression;
-# larger ones are joined, and Spark's adaptive planner picks the join.
-INLINE_MAPPING_LIMIT = 10_000
-
-
-def mapping_dict(table: DataFrame, key: str = "app_name", value: str = "category") -> dict[str, str] | None:
-    """The mapping table as a dict when it has at most ``INLINE_MAPPING_LIMIT`` rows, else None.
-
-    Only ``INLINE_MAPPING_LIMIT + 1`` rows are ever fetched, so the size check
-    itself is bounded.
-    """
-    rows = table.select(key, value).limit(INLINE_MAPPING_LIMIT + 1).collect()
-    if len(rows) > INLINE_MAPPING_LIMIT:
-        return None
-    return {r[0]: r[1] for r in rows if r[0] is not None}
-
 
 def with_category(
     df: DataFrame,
@@ -34,13 +18,13 @@ def with_category(
     out_col: str = "category",
     default: str | None = None,
 ) -> DataFrame:
-    """Add the category of ``app_col`` by exact lookup; unmapped names get ``default``."""
-    if isinstance(mapping, DataFrame):
-        small = mapping_dict(mapping)
-        if small is None:
-            lookup = mapping.select(F.col("app_name").alias("__app"), F.col("category").alias("__cat"))
-            joined = df.join(lookup, df[app_col] == lookup["__app"], "left")
-            cat = F.col("__cat") if default is None else F.coalesce(F.col("__cat"), F.lit(default))
-            return joined.withColumn(out_col, cat).drop("__app", "__cat")
-        mapping = small
-    return df.withColumn(out_col, value_map(F.col(app_col), mapping, default))
+    """Add the category of ``app_col`` by exact lookup; unmapped names get ``default``.
+
+    A mapping table (app_name, category; one row a name) is joined whatever
+    its size; Spark broadcasts it when it is small.
+    """
+    if not isinstance(mapping, DataFrame):
+        return df.withColumn(out_col, value_map(F.col(app_col), mapping, default))
+    lookup = mapping.select(F.col("app_name").alias("__app"), F.col("category").alias("__cat"))
+    found = F.coalesce("__cat", F.lit(default)) if default is not None else F.col("__cat")
+    return df.join(lookup, F.col(app_col) == F.col("__app"), "left").withColumn(out_col, found).drop("__app", "__cat")

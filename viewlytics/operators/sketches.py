@@ -2,58 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlytics.functions.columns import valid_contract
 from viewlytics.operators.viewing import counted_viewing
-from viewlytics.session import reuse
-
-SUMMARY_SCHEMA = "Contract string, n long, total long"
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's valid contracts, plus its row total.
-
-    At most ``capacity`` counters are kept; each undercounts its contract by
-    at most (partition rows) / (capacity + 1).  The last output row carries
-    the partition's total row count under a null Contract.
-    """
-    counts = pd.Series(dtype="int64")
-    total = 0
-    for pdf in batches:
-        contracts = pdf["Contract"]
-        total += len(contracts)
-        valid = contracts[contracts.str.len() > 1]
-        if valid.empty:
-            continue
-        counts = counts.add(valid.value_counts(), fill_value=0).astype("int64")
-        if len(counts) > capacity:
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts - cut
-            counts = counts[counts > 0]
-    out = pd.DataFrame({"Contract": counts.index.astype(object), "n": counts.to_numpy(dtype="int64"), "total": 0})
-    yield pd.concat([out, pd.DataFrame({"Contract": [None], "n": [0], "total": [total]})], ignore_index=True)
 
 
 def heavy_contracts(bronze: DataFrame, support: float = 0.01, capacity: int = 10_000) -> DataFrame:
     """Contracts with an estimated share of all rows of at least ``0.75 * support``.
 
-    One pass: every partition keeps a Misra-Gries summary of at most
-    ``capacity`` counters, summaries are merged by one small aggregation,
-    and the total row count comes along.  The estimate undercounts by at
-    most 1/(capacity + 1) of all rows, so with the defaults every contract
-    with a share of 1% is reported and none below 0.5% is.
+    One pass with Spark's frequent-items sketch of ``capacity`` counters.  Its
+    error is a small multiple of 1/capacity of all rows, so with the defaults
+    every contract with a share of 1% is reported and none below 0.5% is.
     """
-    summaries = bronze.select("Contract").mapInPandas(lambda it: _misra_gries(it, capacity), SUMMARY_SCHEMA)
-    merged = reuse(summaries.groupBy("Contract").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-    total = merged.agg(F.sum("total")).first()[0] or 0
-    if total == 0:
-        return merged.filter(F.lit(False)).select("Contract", F.lit(0.0).alias("share"))
-    shares = merged.select("Contract", (F.col("n") / F.lit(float(total))).alias("share"))
-    return shares.filter(F.col("Contract").isNotNull() & (F.col("share") >= F.lit(0.75 * support)))
+    least = 0.75 * support
+    top = F.expr(f"approx_top_k(valid, {min(capacity, math.ceil(1 / least))}, {capacity})")
+    found = bronze.select(F.when(valid_contract(), F.col("Contract")).alias("valid")).agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+    shares = found.select("total", F.inline("top")).select(F.col("item").alias("Contract"), (F.col("count") / F.col("total")).alias("share"))
+    return shares.filter((F.col("share") >= least) & F.col("Contract").isNotNull())
 
 
 def watch_quantiles(bronze: DataFrame, mapping: Mapping[str, str] | DataFrame, accuracy: int = 10_000) -> DataFrame:

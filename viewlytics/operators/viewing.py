@@ -22,16 +22,14 @@ def in_window(bronze: DataFrame, start: dt.date | None, end: dt.date | None) ->
     return bronze
 
 
-def counted_viewing(
-    bronze: DataFrame, mapping: Mapping[str, str] | DataFrame, categories: Sequence[str] = CATEGORY_COLUMNS
-) -> DataFrame:
+def counted_viewing(bronze: DataFrame, mapping: Mapping[str, str] | DataFrame) -> DataFrame:
     """Rows that count as viewing, with their ``category``.
 
-    A row counts when its contract has more than one character, its app maps
-    exactly to one of ``categories`` and its duration is positive.
+    A row counts when its contract has more than one character, its app has a
+    category in the mapping and its duration is positive.
     """
     rows = bronze.filter(valid_contract() & (F.col("TotalDuration") > 0))
-    return with_category(rows, mapping).filter(F.col("category").isin(list(categories)))
+    return with_category(rows, mapping).filter(F.col("category").isNotNull())
 
 
 def category_sums(category: Column, duration: Column, categories: Sequence[str]) -> list[Column]:
@@ -53,7 +51,7 @@ def category_pivot(
     the shuffle, so a contract with a large share of the rows costs one row
     per map task, not one per log line.
     """
-    rows = counted_viewing(in_window(bronze, start, end), mapping, categories)
+    rows = counted_viewing(in_window(bronze, start, end), mapping).filter(F.col("category").isin(list(categories)))
     return rows.groupBy("Contract").agg(*category_sums(F.col("category"), F.col("TotalDuration"), categories))
 
 

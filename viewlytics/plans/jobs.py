@@ -76,7 +76,7 @@ def reload_days(raw: DataFrame, location: str, cutoff: dt.datetime, dates: DataF
     days = sorted(r["d"] for r in late_files.filter(F.col("d").isNotNull()).distinct().collect())
     if days:
         rows = to_bronze(raw, dates=dates).filter(F.col("Date").isin(days)).select(*BRONZE_COLUMNS)
-        tables.replace_partitions(rows, location, "Date")
+        tables.replace_partitions(rows, location, "Date", values=days)
     return days
 
 
@@ -94,7 +94,8 @@ def late_day_reload(spark: SparkSession, root: str) -> DataFrame:
 def json_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Parse raw lines: valid ones to bronze, the rest to a quarantine table."""
     location = work_location(spark, "line_ingest")
-    parsed = reuse(line_parser.parse_lines(Feed(spark, root).log_lines()))
+    line_parser.parse_lines(Feed(spark, root).log_lines()).write.parquet(f"{location}/parsed")
+    parsed = spark.read.parquet(f"{location}/parsed")
     tables.write_table(line_parser.quarantined(parsed), f"{location}/quarantine", "error")
     tables.write_table(line_parser.valid_rows(parsed), f"{location}/bronze", "error", partition_by=["Date"])
     bronze = tables.read_table(spark, f"{location}/bronze")

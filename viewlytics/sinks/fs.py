@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -39,20 +41,27 @@ def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
 
 
 def write_new_file(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` with ``text`` only if it does not exist yet; False if it already did."""
+    """Create ``path`` with ``text`` only if it does not exist yet; False if it already did.
+
+    The text is written under another name and then renamed without
+    overwriting, so ``path`` never exists half written.
+    """
     fs, p = _fs(spark, path)
-    if fs.exists(p):
-        return False
-    try:
-        out = fs.create(p, False)
-    except Exception as exc:  # another writer created it first
-        if "exists" in str(exc).lower():
-            return False
-        raise
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(p), options)
+    except Exception as exc:  # another writer created it first
+        if "exist" in str(exc).lower() and fs.exists(p):
+            return False
+        raise
     return True
 
 

@@ -27,8 +27,6 @@ from pyspark.sql import types as T
 from viewlytics.sinks import fs
 
 MODES = ("error", "append", "overwrite", "ignore")
-# A table whose manifest lists more parts than this is rewritten into one part.
-MAX_PARTS = 32
 
 
 class TableExistsError(RuntimeError):
@@ -72,7 +70,8 @@ def read_table(spark: SparkSession, location: str, version: int | None = None) -
             reader = reader.schema(T.StructType.fromJson(json.loads(m["schema"])))
         df = reader.load(f"{location.rstrip('/')}/{part['path']}")
         for col, values in (part.get("exclude") or {}).items():
-            df = df.filter(~F.col(col).isin(values))
+            gone = F.coalesce(F.col(col).isin([v for v in values if v is not None]), F.lit(None in values))
+            df = df.filter(~gone)
         frames.append(df.select(*m["columns"]))
     out = frames[0]
     for f in frames[1:]:
@@ -186,28 +185,30 @@ def replace_partitions(
         raise ValueError(f"{location} is not partitioned by {column}")
     if values is None:
         values = [r[0] for r in df.select(column).distinct().collect()]
-    gone = {str(v) for v in values} | {str(v) for v in drop}
+    new = {None if v is None else str(v) for v in values}
+    gone = new | {None if v is None else str(v) for v in drop}
     part = _write_part(df.select(*old["columns"]), location, old["format"], [column], {"compression": "zstd"})
     parts = []
     for p in old["parts"]:
         excl = dict(p.get("exclude") or {})
-        excl[column] = sorted({str(v) for v in excl.get(column, [])} | gone)
-        parts.append({"path": p["path"], "exclude": excl})
-    parts.append({"path": part})
+        left_out = set(excl.get(column, [])) | gone
+        if "holds" in p and left_out.issuperset(p["holds"]):
+            continue  # nothing of this part is left
+        excl[column] = sorted(left_out, key=lambda v: (v is not None, v))
+        parts.append({**p, "exclude": excl})
+    parts.append({"path": part, "holds": sorted(new, key=lambda v: (v is not None, v))})
     body = dict(old, parts=parts, meta=meta if meta is not None else old.get("meta", {}))
     nxt = current_version(spark, location) + 1
     _commit(spark, location, nxt, body)
-    if len(parts) > MAX_PARTS:
-        nxt = compact_parts(spark, location)
     return nxt
 
 
 def compact_parts(spark: SparkSession, location: str) -> int:
     """Rewrite the current rows into a single part, so reads stay one scan.
 
-    Frequent partition replacements (streaming upserts) add a part each;
-    past ``MAX_PARTS`` the table is rewritten as a new version with its
-    partitioning, keeping the committed metadata.
+    Partition replacements add a part each and drop those they replace as a
+    whole.  Run this as a job of its own when many small parts have gathered;
+    partitioning and committed metadata stay.
     """
     m = manifest(spark, location)
     current = read_table(spark, location)

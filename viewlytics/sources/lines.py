@@ -43,8 +43,12 @@ def _field_ok(v: Column, path: str, kind: str) -> Column:
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every line with its bronze columns and ``reason`` (null when the line is valid)."""
-    v = F.try_parse_json(F.col(line_col))
-    parsed = lines.withColumn("__v", v)
+    # The parser stops after the first value.  Inside a list and inside an object, anything behind it is an error.
+    alone = F.try_parse_json(F.concat(F.lit("["), line_col, F.lit("]")))
+    inside = F.try_parse_json(F.concat(F.lit('{"line":'), line_col, F.lit("}")))
+    parsed = lines.withColumn("__list", F.when(inside.isNotNull(), alone)).withColumn(
+        "__v", F.when(_kind(F.col("__list"), "$[1]").isNull(), F.try_variant_get("__list", "$[0]", "variant"))
+    )
     v = F.col("__v")
     top = F.schema_of_variant(v)
     source_kind = _kind(v, "$._source")

@@ -97,7 +97,7 @@ def _overwrite_keys(batch: DataFrame, location: str, keys: list[str], meta: dict
 
 
 def daily_totals(
-    spark: SparkSession, run: StreamRun, mapping: Mapping[str, str]
+    spark: SparkSession, run: StreamRun, mapping: Mapping[str, str] | DataFrame
 ) -> None:
     """Keep per-day category totals (watch, rows, distinct contracts) current as files arrive.
 
@@ -142,7 +142,7 @@ def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
 
 
 def apply_watermark_batch(
-    batch: DataFrame, batch_id: int, output: str, mapping: Mapping[str, str], watermark_days: int = 2
+    batch: DataFrame, batch_id: int, output: str, mapping: Mapping[str, str] | DataFrame, watermark_days: int = 2
 ) -> None:
     """One micro-batch of :func:`totals_with_watermark`; safe to run again with the same id."""
     state_loc, totals_loc, dropped_loc = f"{output}/contract_days", f"{output}/totals", f"{output}/dropped"
@@ -206,7 +206,7 @@ def apply_watermark_batch(
     batch.unpersist()
 
 
-def totals_with_watermark(spark: SparkSession, run: StreamRun, mapping: Mapping[str, str], watermark_days: int = 2) -> None:
+def totals_with_watermark(spark: SparkSession, run: StreamRun, mapping: Mapping[str, str] | DataFrame, watermark_days: int = 2) -> None:
     """Daily category totals that drop files arriving too late for their day.
 
     A file is accepted when its day is no earlier than ``watermark_days``
@@ -234,7 +234,7 @@ def totals_with_watermark(spark: SparkSession, run: StreamRun, mapping: Mapping[
     _wait([_start(raw.writeStream.foreachBatch(apply), run, "watermark_totals")])
 
 
-def contract_totals(spark: SparkSession, run: StreamRun, mapping: Mapping[str, str], buckets: int = 64) -> None:
+def contract_totals(spark: SparkSession, run: StreamRun, mapping: Mapping[str, str] | DataFrame, buckets: int = 64) -> None:
     """Keyed table of each contract's category sums, upserted per micro-batch.
 
     The table is partitioned by a hash bucket of Contract, so a micro-batch
