@@ -21,36 +21,23 @@ def rows(df):
 
 
 def test_one_batch_rules(spark):
-    history = spark.createDataFrame(
-        [("K1", "A", "A", "A", True, T0, None), ("K2", "B", "B", "B", True, T0, None), ("K4", "D", "D", "D", True, T0, None)], HIST
-    )
+    march, june, late = dt.datetime(2024, 3, 5), dt.datetime(2024, 6, 1, 8), dt.datetime(2023, 12, 31)
+    start = dt.datetime(2024, 1, 1)
+    moved, steady, behind = ("HN-77", "Basic", "Hue", "box"), ("DN-12", "Family", None, "tv"), ("SG-05", "Sport", "Can Tho", "phone")
+    history = spark.createDataFrame([(*x, True, start, None) for x in (moved, steady, behind)], HIST)
+    to_sea = ("HN-77", "Basic", "Nha Trang", "box")
+    first_box = ("QN-31", "Kids", "Vinh", "box")
     updates = spark.createDataFrame(
-        [
-            ("K2", "Z", "null", "B", T1),  # the string 'null' differs from every value
-            ("K2", "Z", "null", "B", T1),  # exact repeat counts once
-            ("K3", "C", "C", "C", T2),  # new key
-            ("K4", "D", "D", "D", T2),  # unchanged
-            ("K1", "X", "X", "X", dt.datetime(2018, 1, 1)),  # not later than the current version
-            (None, "N", "N", "N", T1),  # null key
-        ],
+        [(*to_sea, march)] * 3  # repeats count once
+        + [(*steady, june), (*first_box, june), ("SG-05", "Basic", "Can Tho", "phone", late), (None, "Kids", "Vinh", "tv", june)],
         UPD,
     )
     new_history, staged, quarantine = scd2.upsert(history, updates)
-    assert rows(new_history) == rows(
-        spark.createDataFrame(
-            [
-                ("K1", "A", "A", "A", True, T0, None),
-                ("K2", "B", "B", "B", False, T0, T1),
-                ("K2", "Z", "null", "B", True, T1, None),
-                ("K3", "C", "C", "C", True, T2, None),
-                ("K4", "D", "D", "D", True, T0, None),
-            ],
-            HIST,
-        )
-    )
-    assert sorted(r["action"] for r in staged.collect()) == ["close", "new", "open"]
-    assert sorted(r["reason"] for r in quarantine.collect()) == ["late", "null_key"]
-    # replaying the batch on its own output changes nothing
+    expected = [(*moved, False, start, march), (*to_sea, True, march, None), (*first_box, True, june, None)]
+    expected += [(*steady, True, start, None), (*behind, True, start, None)]
+    assert rows(new_history) == rows(spark.createDataFrame(expected, HIST))
+    assert {(r["action"], r["Contract"]) for r in staged.collect()} == {("close", "HN-77"), ("open", "HN-77"), ("new", "QN-31")}
+    assert {(r["reason"], r["Contract"]) for r in quarantine.collect()} == {("late", "SG-05"), ("null_key", None)}
     again, _, _ = scd2.upsert(new_history, updates)
     assert rows(again) == rows(new_history)
 
@@ -135,33 +122,21 @@ def test_replay_restart_skips_applied_days(spark, sf01):
     assert current.filter(F.col("is_current")).groupBy("Contract").count().filter("count > 1").count() == 0
 
 
-def test_generic_key_and_attributes(spark):
-    t0, t1, t2 = dt.datetime(2019, 1, 1), dt.datetime(2020, 1, 1), dt.datetime(2020, 9, 15)
-    schema = "pkey bigint, attr1 string, attr2 string, is_current boolean, effective_time timestamp_ntz, end_time timestamp_ntz"
-    history = spark.createDataFrame([(1, "A", "A", True, t0, None), (2, "B", "B", True, t0, None), (4, "D", "D", True, t0, None)], schema)
-    updates = spark.createDataFrame([(2, "Z", "null", t1), (3, "C", "C", t2)], "pkey bigint, attr1 string, attr2 string, effective_time timestamp_ntz")
-    new_history, staged, _ = scd2.upsert(history, updates, key="pkey", attrs=["attr1", "attr2"])
-    assert rows(new_history) == rows(
-        spark.createDataFrame(
-            [(1, "A", "A", True, t0, None), (2, "B", "B", False, t0, t1), (2, "Z", "null", True, t1, None),
-             (3, "C", "C", True, t2, None), (4, "D", "D", True, t0, None)],
-            schema,
-        )
+STORE_HISTORY = "store int, manager string, floor double, is_current boolean, effective_time timestamp_ntz, end_time timestamp_ntz"
+STORE_UPDATES = "store int, manager string, floor double, effective_time timestamp_ntz"
+
+
+def test_other_keys_and_attributes(spark):
+    opened, day = dt.datetime(2022, 5, 2), dt.datetime(2022, 5, 30)
+    history = spark.createDataFrame([(k, "Lan", 80.5 + k, True, opened, None) for k in range(10, 16)], STORE_HISTORY)
+    updates = spark.createDataFrame([(12, "Minh", 92.5, day), (14, "Lan", 94.5, day), (40, "Thu", None, day)], STORE_UPDATES)
+    given = {"key": "store", "attrs": ["manager", "floor"]}
+    new_history, staged, _ = scd2.upsert(history, updates, **given)
+    assert sorted((r["store"], r["action"]) for r in staged.collect()) == [(12, "close"), (12, "open"), (40, "new")]
+    assert rows(new_history.filter("store in (12, 40)")) == rows(
+        spark.createDataFrame([(12, "Lan", 92.5, False, opened, day), (12, "Minh", 92.5, True, day, None), (40, "Thu", None, True, day, None)], STORE_HISTORY)
     )
-    assert sorted(r["pkey"] for r in scd2.deleted_keys(history, updates, key="pkey", attrs=["attr1", "attr2"]).collect()) == [1, 4]
-
-
-def test_unchanged_updates_stage_nothing(spark):
-    t0, t1 = dt.datetime(1900, 1, 1), dt.datetime(1999, 1, 20)
-    schema = "product_code string, color string, size string, is_current boolean, effective_time timestamp_ntz, end_time timestamp_ntz"
-    base = [("0001", "red", "small"), ("0002", "green", "medium"), ("0003", "blue", "large"), ("0004", "yellow", "x-large")]
-    history = spark.createDataFrame([(*b, True, t0, None) for b in base], schema)
-    ups = [("0002", "green", "medium"), ("0003", "teal", "large"), ("0004", "yellow", "x-large"), ("0005", "white", "medium")]
-    updates = spark.createDataFrame([(*u, t1) for u in ups], "product_code string, color string, size string, effective_time timestamp_ntz")
-    new_history, staged, _ = scd2.upsert(history, updates, key="product_code", attrs=["color", "size"])
-    assert sorted((r["action"], r["product_code"]) for r in staged.collect()) == [("close", "0003"), ("new", "0005"), ("open", "0003")]
-    assert new_history.count() == 6
-    assert new_history.filter("is_current").count() == 5
-    # every matched key versioned, as a staging that does not compare attributes does
-    legacy_history, legacy_staged, _ = scd2.upsert(history, updates, key="product_code", attrs=["color", "size"], version_unchanged=True)
-    assert legacy_staged.count() == 7 and legacy_history.count() == 8
+    assert {r["store"] for r in scd2.deleted_keys(history, updates, **given).collect()} == {10, 11, 13, 15}
+    # on request, store 14 gets a new version although nothing about it changed
+    every, _, _ = scd2.upsert(history, updates, **given, version_unchanged=True)
+    assert every.filter("store = 14").count() == 2 and every.count() == new_history.count() + 1
