@@ -14,6 +14,7 @@ import functools
 import hashlib
 import json
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 SPACE = r"\t-\r \x85\xa0  -     　"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 LEAF = 2048
-KEPT_PIECES = 400_000
+KEPT_PIECES = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -61,9 +62,10 @@ class Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1").translate(self.to_letters)
-        ids = self.model.encode(letters).ids if len(letters) <= LEAF else self.encode_run(letters)
-        found = np.asarray(ids, "<u4").tobytes()
-        if len(letters) <= LEAF:
+        short = len(letters) <= LEAF
+        ids = [x.id for x in self.model.model.tokenize(letters)] if short else self.encode_run(letters)
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if short:
             if len(self) >= KEPT_PIECES:
                 self.clear()
             self[piece] = found
@@ -132,14 +134,19 @@ def bpe_encode(text: Column, path: str | None = None) -> Column:
     return encode(text)
 
 
+def _id_lists(batch: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of each row; none for null."""
+    values, at = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_pylist()
+    return (values[a:b] for a, b in zip(at, at[1:]))
+
+
 def bpe_decode(ids: Column, path: str | None = None) -> Column:
     """The text of token ids, special tokens included; null gives an empty text."""
 
     @F.arrow_udf("string")
-    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode(batch: pa.Array) -> pa.Array:
         known = pieces(path or vocabulary_path())
-        for batch in arrays:
-            yield pa.array([known.decode(x.as_py() or []) for x in batch], pa.string())
+        return pa.array([known.decode(x.tolist()) for x in _id_lists(batch)], pa.string())
 
     return decode(ids)
 
@@ -148,10 +155,7 @@ def ids_digest(ids: Column) -> Column:
     """SHA-256 in hex of token ids as little-endian unsigned 32-bit numbers."""
 
     @F.arrow_udf("string")
-    def digest(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in arrays:
-            values = batch.values.to_numpy(zero_copy_only=False).astype("<u4")
-            at = batch.offsets.to_pylist()
-            yield pa.array([hashlib.sha256(values[a:b].data).hexdigest() for a, b in zip(at, at[1:])], pa.string())
+    def digest(batch: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(x.astype("<u4").data).hexdigest() for x in _id_lists(batch)], pa.string())
 
     return digest(ids)
