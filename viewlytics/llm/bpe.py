@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 SPACE = r"\t-\r \x85\xa0  -     　"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 LEAF = 2048
-KEPT_PIECES = 200_000
+KEPT_PIECES = 60_000
 
 
 def byte_letters() -> list[str]:
