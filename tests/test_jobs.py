@@ -196,9 +196,8 @@ def test_zorder_spreads_a_hot_value(spark):
     assert tables.read_table(spark, location).count() == 6000
 
 
-def test_zorder_falls_back_past_the_cell_limit(spark, monkeypatch):
-    monkeypatch.setattr(maintenance, "ZORDER_CELL_LIMIT", 3)
-    location = work_location(spark, "zorder-fallback")
+def test_zorder_keeps_rows_of_many_values(spark):
+    location = work_location(spark, "zorder-many")
     grid = spark.range(2000).select(
         F.lit(dt.date(2025, 6, 1)).alias("Date"), F.format_string("C%04d", F.col("id")).alias("Contract"), (F.col("id") % 7).cast("int").alias("Box")
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlytics.operators.viewing import counted_viewing
+from viewlytics.operators.viewing import counted_viewing, in_window
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -48,3 +49,33 @@ def viewing_with_plan_asof(bronze: DataFrame, mapping: Mapping[str, str] | DataF
     return matched.groupBy(
         "Plan", F.col("v_contract").isNotNull().alias("has_version")
     ).agg(F.sum("rows").alias("row_count"), F.sum("watch").alias("watch"))
+
+
+def plan_change_effect(history: DataFrame, bronze: DataFrame, mapping: Mapping[str, str] | DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per pair of plans: changes within ``[start, end]`` and mean daily watch time before and after.
+
+    A contract's days before and after a change reach to its neighbouring
+    changes or the ends of the period; changes without a day on either side
+    are left out.  Days without counted viewing count as 0.
+    """
+    old = history.select("Contract", F.col("end_time").alias("effective_time"), F.col("Plan").alias("from_plan"))
+    changes = (
+        history.select("Contract", "effective_time", F.col("Plan").alias("to_plan"), F.to_date("effective_time").alias("day"))
+        .filter(F.col("day").between(F.lit(start), F.lit(end)))
+        .join(old, ["Contract", "effective_time"]).filter(~F.col("from_plan").eqNullSafe(F.col("to_plan")))
+    )
+    order = Window.partitionBy("Contract").orderBy("effective_time")
+    spans = changes.select(
+        "Contract", "effective_time", "from_plan", "to_plan", "day",
+        F.coalesce(F.date_add(F.lag("day").over(order), 1), F.lit(start)).alias("first"),
+        F.coalesce(F.date_sub(F.lead("day").over(order), 1), F.lit(end)).alias("last"),
+    ).filter("first < day and last > day")
+    daily = counted_viewing(in_window(bronze, start, end), mapping).groupBy("Contract", "Date").agg(F.sum("TotalDuration").alias("watch"))
+    total = lambda side: F.coalesce(F.sum(F.when(side, F.col("watch"))), F.lit(0))
+    per_change = spans.join(daily, "Contract", "left").groupBy(*spans.columns).agg(
+        (total(F.expr("Date >= first and Date < day")) / F.datediff("day", "first")).alias("before"),
+        (total(F.expr("Date > day and Date <= last")) / F.datediff("last", "day")).alias("after"),
+    )
+    return per_change.groupBy("from_plan", "to_plan").agg(
+        F.count(F.lit(1)).alias("changes"), F.avg("before").alias("watch_before"), F.avg("after").alias("watch_after")
+    )

@@ -28,8 +28,6 @@ from pyspark.sql import types as T
 from viewlytics.functions.columns import any_changed
 from viewlytics.schemas import DIMENSION_ATTRIBUTES, DIMENSION_KEY
 
-STAGED_COLUMNS = ["action"]
-
 
 class Scd2InputError(ValueError):
     pass
@@ -357,3 +355,44 @@ def replay_daily(
         F.when(closed_now, F.col("__end")).otherwise(F.col("end_time")).alias("end_time"),
     )
     return kept.unionByName(versions.select(*hist_cols))
+
+
+def backdated(
+    history: DataFrame,
+    updates: DataFrame,
+    key: str = DIMENSION_KEY,
+    attrs: Sequence[str] = DIMENSION_ATTRIBUTES,
+    *,
+    validity: tuple[str, str, str] = ("is_current", "effective_time", "end_time"),
+    moment: str = "effective_time",
+) -> tuple[DataFrame, DataFrame]:
+    """(new history, updates set aside): every update applies from its own moment on, also in the past.
+
+    ``validity`` names the history's flag, start and end columns, and
+    ``moment`` the time column of the updates.  A version's start and an
+    update set a key's attributes until its next event, and a version's end
+    leaves the key without any; at one moment an update overrides a start, and
+    a start an end.  Neighbours with the same attributes become one version.
+    Set aside are updates without key or moment, and those of one key and
+    moment that contradict each other.
+    """
+    flag, start, end = validity
+    attrs = list(attrs)
+    distinct = updates.select(key, *attrs, moment).distinct()
+    counts = distinct.groupBy(key, moment).agg(F.count(F.lit(1)).alias("__n"))
+    reason = F.when(F.col(key).isNull(), "null_key").when(F.col(moment).isNull(), "null_time").when(F.col("__n") > 1, "contradiction")
+    judged = distinct.join(counts, [key, moment], "left").withColumn("reason", reason)
+
+    def events(df: DataFrame, time: str, rank: int) -> DataFrame:
+        return df.select(key, F.col(time).cast("timestamp_ntz").alias("__at"), F.struct(F.lit(rank).alias("rank"), *attrs).alias("__event"))
+
+    starts, ends = events(history, start, 2), events(history.filter(F.col(end).isNotNull()), end, 1)
+    last = starts.union(ends).union(events(judged.filter("reason is null"), moment, 3)).groupBy(key, "__at").agg(F.max("__event").alias("__event"))
+    state = last.select(key, "__at", F.when(F.col("__event.rank") > 1, F.struct(*(F.col(f"__event.{a}").alias(a) for a in attrs))).alias("__state"))
+    ordered = Window.partitionBy(key).orderBy("__at")
+    changes = state.withColumn("__before", F.lag("__state").over(ordered)).filter(~F.col("__state").eqNullSafe(F.col("__before")))
+    versions = changes.withColumn("__until", F.lead("__at").over(ordered)).filter(F.col("__state").isNotNull())
+    out = versions.select(
+        key, *(F.col(f"__state.{a}").alias(a) for a in attrs), F.col("__until").isNull().alias(flag), F.col("__at").alias(start), F.col("__until").alias(end)
+    )
+    return out, judged.filter("reason is not null").select(key, *attrs, moment, "reason")

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlytics.operators import dimension, scd2
-from viewlytics.plans.feed import Feed
+from viewlytics.operators import dimension, enrich, scd2
+from viewlytics.plans.feed import WINDOW_END, WINDOW_START, Feed
 from viewlytics.sinks import tables
 from viewlytics.session import work_location
 
@@ -139,3 +139,25 @@ def dimension_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the type-2 invariants of the history."""
     return dimension.integrity_check(Feed(spark, root).history())
 
+
+def run_backdated(spark: SparkSession, location: str, updates: DataFrame, aside_location: str, **names) -> int:
+    """Apply updates at the moments they take effect to the stored history; those set aside are stored with a reason."""
+    history, aside = scd2.backdated(tables.read_table(spark, location), updates, **names)
+    tables.write_table(aside, aside_location, "overwrite")
+    return tables.write_table(history, location, "overwrite")
+
+
+def scd2_backdated_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Contract history corrected by all updates, late ones included."""
+    feed = Feed(spark, root)
+    base = work_location(spark, "scd2_backdated")
+    history = feed.history().withColumnsRenamed({"is_current": "active", "effective_time": "valid_from", "end_time": "valid_to"})
+    tables.write_table(history, f"{base}/history", "error")
+    run_backdated(spark, f"{base}/history", feed.updates(), f"{base}/set-aside", validity=("active", "valid_from", "valid_to"))
+    return tables.read_table(spark, f"{base}/history")
+
+
+def plan_change_watch_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Average daily watch time before and after contracts change their plan."""
+    feed = Feed(spark, root)
+    return enrich.plan_change_effect(scd2_replay_batches(spark, root), feed.bronze(), feed.app_categories(), WINDOW_START, WINDOW_END)

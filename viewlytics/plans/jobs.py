@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlytics.functions.dates import file_date
+from viewlytics.operators import churn
 from viewlytics.operators import gold as gold_ops
 from viewlytics.operators import gold_history
-from viewlytics.operators import validation
+from viewlytics.operators import quality, validation
 from viewlytics.plans.feed import DIVISOR, REPORT_DATE, WINDOW_END, WINDOW_START, Feed
 from viewlytics.schemas import BRONZE_COLUMNS, GOLD_NULLABLE, GOLD_SCHEMA, GOLD_UNIQUE
-from viewlytics.session import cut_lineage, reuse, shared_dir, work_location
+from viewlytics.session import cut_lineage, shared_dir, work_location
 from viewlytics.sinks import maintenance, tables
 from viewlytics.sources import lines as line_parser
-from viewlytics.sources.logs import to_bronze
+from viewlytics.sources.logs import mentions_day, to_bronze, undated_files
 
 RELOAD_CUTOFF = dt.datetime(2025, 7, 1, 12, 0, 0)
 
@@ -65,6 +66,14 @@ def bronze_optimize(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, location)
 
 
+def bronze_zorder(spark: SparkSession, root: str) -> DataFrame:
+    """Store bronze as it arrives, then lay it out so that filters on the day and on the contract both read few files."""
+    location = work_location(spark, "bronze")
+    tables.write_table(Feed(spark, root).bronze(), location, "error")
+    maintenance.optimize(spark, location, ["Date", "Contract"], zorder=True, min_files=16)
+    return tables.read_table(spark, location)
+
+
 def reload_days(raw: DataFrame, location: str, cutoff: dt.datetime, dates: DataFrame | None = None) -> list[dt.date]:
     """Replace the Date partitions named by files modified at or after ``cutoff``.
 
@@ -75,7 +84,7 @@ def reload_days(raw: DataFrame, location: str, cutoff: dt.datetime, dates: DataF
     late_files = raw.filter(F.col("file_modified") >= at).select(file_date(F.col("file_path")).alias("d"))
     days = sorted(r["d"] for r in late_files.filter(F.col("d").isNotNull()).distinct().collect())
     if days:
-        rows = to_bronze(raw, dates=dates).filter(F.col("Date").isin(days)).select(*BRONZE_COLUMNS)
+        rows = to_bronze(raw.filter(mentions_day(F.col("file_path"), days)), dates=dates).filter(F.col("Date").isin(days)).select(*BRONZE_COLUMNS)
         tables.replace_partitions(rows, location, "Date", values=days)
     return days
 
@@ -153,6 +162,13 @@ def _gold(spark: SparkSession, root: str, bronze: DataFrame | None = None) -> Da
     return gold_ops.gold_table(bronze, feed.app_categories(), REPORT_DATE, start=WINDOW_START, end=WINDOW_END, divisor=DIVISOR)
 
 
+def store_checked_gold(gold: DataFrame, location: str) -> None:
+    """Replace the stored gold by ``gold``; any violation of its contract raises before anything is written."""
+    gold = cut_lineage(gold)
+    validation.gate(validation.contract_violations(gold, GOLD_SCHEMA, nullable=GOLD_NULLABLE, unique=GOLD_UNIQUE), "gold")
+    tables.write_table(gold, location, "overwrite")
+
+
 def run_direct_job(
     spark: SparkSession,
     raw: DataFrame,
@@ -173,11 +189,7 @@ def run_direct_job(
     Any violation raises before anything is written.  Rerunning for the same
     report date writes the same rows and leaves the same registration.
     """
-    gold = reuse(gold_ops.gold_table(to_bronze(raw, dates=dates), mapping, report_date, start=start, end=end, divisor=divisor))
-    violations = validation.contract_violations(gold, GOLD_SCHEMA, nullable=GOLD_NULLABLE, unique=GOLD_UNIQUE)
-    validation.gate(violations, "gold")
-    tables.write_table(gold, gold_location, "overwrite")
-    gold.unpersist()
+    store_checked_gold(gold_ops.gold_table(to_bronze(raw, dates=dates), mapping, report_date, start=start, end=end, divisor=divisor), gold_location)
     return maintenance.publish(spark, gold_location, database, table, shared_dir(spark) + "/warehouse")
 
 
@@ -188,6 +200,50 @@ def gold_direct_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {name}")
 
 
+def run_all_feeds(spark: SparkSession, raw: DataFrame, lines: DataFrame, mapping: DataFrame, base: str) -> None:
+    """Gold from the log rows and the raw lines together; each distinct row counts once across both.
+
+    Below ``base`` are stored: ``gold``, the rejected lines with a reason
+    (``quarantine``) and the log files without a date (``undated``).
+    """
+    parsed = cut_lineage(line_parser.parse_lines(lines))
+    tables.write_table(line_parser.quarantined(parsed), f"{base}/quarantine", "overwrite")
+    tables.write_table(undated_files(raw), f"{base}/undated", "overwrite")
+    rows = to_bronze(raw).select(*BRONZE_COLUMNS).union(line_parser.valid_rows(parsed).select(*BRONZE_COLUMNS)).distinct()
+    store_checked_gold(gold_ops.gold_table(rows, mapping, REPORT_DATE, start=WINDOW_START, end=WINDOW_END, divisor=DIVISOR), f"{base}/gold")
+
+
+def gold_all_feeds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customer profiles from both log feeds, every delivered line counted once."""
+    feed = Feed(spark, root)
+    base = work_location(spark, "all_feeds")
+    run_all_feeds(spark, feed.raw_logs(), feed.log_lines(), feed.app_categories(), base)
+    return tables.read_table(spark, f"{base}/gold")
+
+
+def run_reconciliation(spark: SparkSession, raw: DataFrame, mapping: DataFrame, gold: DataFrame, base: str) -> DataFrame:
+    """Account for every log row by file; stored below ``base`` with the undated files and the totals compared with gold.
+
+    ``totals`` has one row: the watch time counted in the files of the gold
+    period, gold's own total, and their difference, 0 when all is well.
+    """
+    tables.write_table(quality.ingest_reconciliation(raw, mapping), f"{base}/files", "overwrite")
+    files = tables.read_table(spark, f"{base}/files")
+    tables.write_table(files.filter("file_date is null").select("file_path", "row_count"), f"{base}/undated", "overwrite")
+    in_period = files.filter(F.col("file_date").between(F.lit(WINDOW_START), F.lit(WINDOW_END)))
+    totals = in_period.agg(F.coalesce(F.sum("watch"), F.lit(0)).alias("counted")).crossJoin(gold.agg(F.coalesce(F.sum("SumDuration"), F.lit(0)).alias("gold")))
+    tables.write_table(totals.withColumn("difference", F.col("counted") - F.col("gold")), f"{base}/totals", "overwrite")
+    return files
+
+
+def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered log row by file and by whether gold counts it, or why not."""
+    feed = Feed(spark, root)
+    base = work_location(spark, "reconciliation")
+    tables.write_table(_gold(spark, root), f"{base}/gold", "error")
+    return run_reconciliation(spark, feed.raw_logs(), feed.app_categories(), tables.read_table(spark, f"{base}/gold"), base)
+
+
 def medallion_store_bronze(spark: SparkSession, raw: DataFrame, bronze_location: str, dates: DataFrame | None = None) -> None:
     """Step one: store bronze, partitioned by Date."""
     store_bronze(raw, bronze_location, dates)
@@ -273,3 +329,23 @@ def gold_scd2_daily(spark: SparkSession, root: str) -> DataFrame:
 def segment_transition_daily(spark: SparkSession, root: str) -> DataFrame:
     """Segment moves per report day, read from the gold history of the month."""
     return gold_history.segment_transitions(gold_scd2_daily(spark, root))
+
+
+def run_churn_scores(days: DataFrame, cutoff: dt.date, until: dt.date, model_location: str) -> DataFrame:
+    """Risk of each contract seen by ``cutoff`` to have no row up to ``until``, and whether it came true.
+
+    The model learns only from days up to ``cutoff`` and is stored at
+    ``model_location`` for later scoring.
+    """
+    known = churn.habits(days, cutoff)
+    if known.isEmpty():
+        return days.sparkSession.createDataFrame([], "Contract string, risk double, stopped boolean")
+    model = churn.train_churn_model(days, cutoff, (until - cutoff).days)
+    model.write().save(model_location)
+    return churn.stopped(days, churn.churn_risk(model, known), cutoff, until).select("Contract", "risk", "stopped")
+
+
+def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Which contracts are about to stop watching in the last nine days of the month."""
+    month = Feed(spark, root).bronze().filter(F.col("Date").between(F.lit(WINDOW_START), F.lit(WINDOW_END)))
+    return run_churn_scores(cut_lineage(churn.active_days(month)), dt.date(2025, 6, 21), WINDOW_END, work_location(spark, "churn-model"))

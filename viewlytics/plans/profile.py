@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlytics.operators import gold as gold_ops
 from viewlytics.operators import rfm as rfm_ops
 from viewlytics.operators import validation, viewing
 from viewlytics.plans.feed import DIVISOR, REPORT_DATE, WINDOW_END, WINDOW_START, Feed
-from viewlytics.schemas import GOLD_NULLABLE, GOLD_SCHEMA, GOLD_UNIQUE
-from viewlytics.session import cut_lineage, reuse
+from viewlytics.schemas import GOLD_NULLABLE, GOLD_SCHEMA, GOLD_UNIQUE, gold_schema
+from viewlytics.session import cut_lineage
 from viewlytics.sources.logs import to_bronze
 
 
@@ -100,15 +102,34 @@ def gold_table(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_validation(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the gold contract per column and check."""
-    gold = reuse(build_gold(spark, root))
+    gold = cut_lineage(build_gold(spark, root))
     return validation.contract_violations(gold, GOLD_SCHEMA, nullable=GOLD_NULLABLE, unique=GOLD_UNIQUE)
 
 
 def gold_preview(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
-    """Gold built from only the first ``n`` log rows, as a quick smoke run.
-
-    The rows are taken in (file_path, _id) order so that the preview is
-    repeatable; Spark keeps only the first ``n`` per task before merging.
-    """
-    raw = Feed(spark, root).raw_logs().orderBy("file_path", "_id").limit(n)
+    """Gold built from only the first ``n`` log rows that Spark reads, as a quick smoke run."""
+    raw = Feed(spark, root).raw_logs().limit(n)
     return build_gold(spark, root, bronze=to_bronze(raw))
+
+
+#: Apps by the way of watching, with the column that each counts into.
+WAYS_OF_WATCHING = (
+    ["CHANNEL", "KPLUS", "SPORT", "VOD", "FIMS", "BHD", "CHILD", "RELAX", "APP"],
+    ["LiveDuration"] * 3 + ["OnDemandDuration"] * 3 + ["FamilyDuration"] * 2 + ["AppDuration"],
+)
+
+
+def gold_with_categories(bronze: DataFrame, app_names: Sequence[str], column_names: Sequence[str]) -> DataFrame:
+    """The month's gold with own categories, paired with the apps by position, checked against its contract."""
+    mapping = dict(zip(app_names, column_names, strict=True))
+    categories = list(dict.fromkeys(column_names))
+    gold = cut_lineage(
+        gold_ops.gold_table(bronze, mapping, REPORT_DATE, start=WINDOW_START, end=WINDOW_END, divisor=DIVISOR, categories=categories)
+    )
+    validation.gate(validation.contract_violations(gold, gold_schema(categories), nullable=GOLD_NULLABLE, unique=GOLD_UNIQUE), "gold")
+    return gold
+
+
+def gold_custom_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Gold by way of watching: live, on demand, family and apps."""
+    return gold_with_categories(Feed(spark, root).bronze(), *WAYS_OF_WATCHING)

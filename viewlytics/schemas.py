@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 # One JSON line of a daily log file.
@@ -68,17 +70,23 @@ VALIDITY_FIELDS = [
     T.StructField("end_time", T.TimestampNTZType()),
 ]
 
-GOLD_SCHEMA = T.StructType(
-    [T.StructField("Contract", T.StringType())]
-    + [T.StructField(c, T.LongType()) for c in CATEGORY_COLUMNS]
-    + [
-        T.StructField("MostWatch", T.StringType()),
-        T.StructField("SumDuration", T.LongType()),
-        T.StructField("RFM", T.LongType()),
-        T.StructField("TypeOfCustomers", T.StringType()),
-    ]
-    + VALIDITY_FIELDS
-)
+
+def gold_schema(categories: Sequence[str]) -> T.StructType:
+    """Schema of the gold table with the given category columns."""
+    return T.StructType(
+        [T.StructField("Contract", T.StringType())]
+        + [T.StructField(c, T.LongType()) for c in categories]
+        + [
+            T.StructField("MostWatch", T.StringType()),
+            T.StructField("SumDuration", T.LongType()),
+            T.StructField("RFM", T.LongType()),
+            T.StructField("TypeOfCustomers", T.StringType()),
+        ]
+        + VALIDITY_FIELDS
+    )
+
+
+GOLD_SCHEMA = gold_schema(CATEGORY_COLUMNS)
 GOLD_COLUMNS = [f.name for f in GOLD_SCHEMA.fields]
 # Gold columns that may hold nulls; every other one is required.
 GOLD_NULLABLE = {"end_time"}
@@ -87,13 +95,3 @@ GOLD_UNIQUE = ["Contract"]
 # Contract dimension kept as type-2 history, and its update batches.
 DIMENSION_KEY = "Contract"
 DIMENSION_ATTRIBUTES = ["Plan", "Region", "Device"]
-HISTORY_SCHEMA = T.StructType(
-    [T.StructField("Contract", T.StringType())]
-    + [T.StructField(a, T.StringType()) for a in DIMENSION_ATTRIBUTES]
-    + VALIDITY_FIELDS
-)
-UPDATES_SCHEMA = T.StructType(
-    [T.StructField("Contract", T.StringType())]
-    + [T.StructField(a, T.StringType()) for a in DIMENSION_ATTRIBUTES]
-    + [T.StructField("effective_time", T.TimestampNTZType())]
-)

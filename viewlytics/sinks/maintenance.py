@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from viewlytics.sinks import fs, tables
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-# At most this many (partition value, Z-order cell) pairs are placed into files explicitly.
-ZORDER_CELL_LIMIT = 10_000
+#: Rows that the ranges of a grid layout are taken from, about.
+SAMPLED_ROWS = 20_000
 
 
 def clustered_layout(df: DataFrame, partition_col: str, cluster_cols: Sequence[str], files: int) -> DataFrame:
@@ -28,83 +28,33 @@ def clustered_layout(df: DataFrame, partition_col: str, cluster_cols: Sequence[s
     return df.repartitionByRange(files, *keys).sortWithinPartitions(partition_col, *cluster_cols)
 
 
-def _boundaries(df: DataFrame, column: str, buckets: int, sample_rows: int, total: int) -> list:
-    """``buckets - 1`` sorted cut values of a column, from a bounded random sample."""
-    fraction = min(1.0, 2.0 * sample_rows / max(total, 1))
-    sample = [r[0] for r in df.select(column).sample(False, fraction, seed=17).dropna().limit(sample_rows).collect()]
-    sample.sort()
-    if not sample:
-        return []
-    return [sample[(len(sample) * i) // buckets] for i in range(1, buckets)]
+def grid_layout(df: DataFrame, columns: Sequence[str], files: int, partition_col: str | None = None, partitions: int = 1) -> DataFrame:
+    """Rows in a grid over ``columns``: each file holds one cell, a narrow range of every column.
 
-
-def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 8, sample_rows: int = 20_000) -> DataFrame:
-    """Add ``__z``: the bits of each column's order-preserving bucket, interleaved.
-
-    Each column (strings included) is cut into ``2**bits`` ranges at values
-    taken from a bounded sample, so nearby values share a bucket; hashing
-    would lose that locality.  Rows close in every column get close keys.
-    """
-    total = df.count()
-    z = F.lit(0).cast("long")
-    k = len(columns)
-    for j, c in enumerate(columns):
-        cuts = _boundaries(df, c, 2**bits, sample_rows, total)
-        bucket = F.size(F.filter(F.array(*[F.lit(v) for v in cuts]), lambda b: b <= F.col(c))) if cuts else F.lit(0)
-        bucket = F.coalesce(bucket, F.lit(0)).cast("long")
-        for i in range(bits):
-            bit = F.shiftright(bucket, i).bitwiseAND(F.lit(1))
-            z = z + F.shiftleft(bit, i * k + j)
-    return df.withColumn("__z", z)
-
-
-def zorder_layout(df: DataFrame, partition_col: str, columns: Sequence[str], files: int, bits: int = 8) -> DataFrame:
-    """Lay rows out in Z-order: whole cells of the curve per file, large cells split by row hash.
-
-    The curve is cut into cells (its top bits, about four cells per output
-    file); one small aggregation counts rows per (partition value, cell).
-    Consecutive cells are packed into files of about a file's share of rows,
-    and a cell holding more than that is split by row hash over several
-    files, so even a single very common value spreads over several tasks.
-    Range partitioning on the resulting file id keeps each file to a run of
-    neighbouring cells.
+    Each column is cut into equally many ranges with about equal rows, at
+    values from a random sample, so a filter on one of two columns opens
+    about the square root of the files.  A value that fills several ranges by
+    itself is spread over them by a hash of the row.  ``files`` is the least
+    number of cells, per value of ``partition_col`` if the table has one;
+    nulls count as smallest.
     """
-    keyed = zorder_key(df, columns, bits=bits)
-    total_bits = bits * len(columns)
-    cell_bits = len(columns) * max(1, math.ceil(math.log2(max(files, 2) * 4) / len(columns)))
-    cell_bits = min(cell_bits, total_bits)
-    cell = F.shiftright(F.col("__z"), total_bits - cell_bits)
-    keyed = keyed.withColumn("__cell", cell)
-    counts = keyed.groupBy(partition_col, "__cell").count().orderBy(partition_col, "__cell").limit(ZORDER_CELL_LIMIT + 1).collect()
-    if len(counts) > ZORDER_CELL_LIMIT:
-        # too many cells to place by hand: range-partition on the curve, a row hash splitting ties
-        spread = F.xxhash64(*df.columns)
-        laid = keyed.repartitionByRange(max(files, 1), F.col(partition_col), F.col("__z"), spread)
-        return laid.sortWithinPartitions(partition_col, "__z").drop("__z", "__cell")
-    rows = sum(r["count"] for r in counts)
-    per_file = max(1, math.ceil(rows / max(files, 1)))
-    # consecutive cells share a file up to a file's share of rows; a larger cell gets its own files
-    pairs = []
-    next_id, current, filled, last_value = 0, None, 0, None
-    for r in counts:
-        n = r["count"]
-        if r[partition_col] != last_value:
-            current, filled, last_value = None, 0, r[partition_col]
-        if n > per_file:
-            k = math.ceil(n / per_file)
-            first, next_id, current, filled = next_id, next_id + k, None, 0
-        else:
-            if current is None or filled + n > per_file:
-                current, next_id, filled = next_id, next_id + 1, 0
-            first, k = current, 1
-            filled += n
-        pairs += [F.lit(f"{r[partition_col]}|{r['__cell']}"), F.array(F.lit(first), F.lit(k))]
-    if not pairs:
-        return keyed.drop("__z", "__cell")
-    spec = F.try_element_at(F.create_map(*pairs), F.concat_ws("|", F.col(partition_col).cast("string"), F.col("__cell").cast("string")))
-    target = spec[0] + F.pmod(F.xxhash64(*df.columns), spec[1])
-    laid = keyed.withColumn("__chunk", target).repartitionByRange(max(next_id, 1), "__chunk")
-    return laid.sortWithinPartitions(partition_col, "__z").drop("__z", "__cell", "__chunk")
+    k = math.ceil(files ** (1 / len(columns)) - 1e-9)
+    sample = df.select(*columns).sample(False, min(1.0, SAMPLED_ROWS / max(1, df.count())), seed=17).collect()
+    spread, cell = F.xxhash64(*df.columns), F.lit(0)
+    for place, c in enumerate(columns):
+        values = sorted((r[place] for r in sample), key=lambda v: (v is not None, v))
+        cuts = [values[len(values) * i // k] for i in range(1, k)] if values else []
+        nulls, known = cuts.count(None), [v for v in cuts if v is not None]
+        ranges = F.array(*map(F.lit, known)) if known else F.array().cast("array<int>")
+        upper = F.size(F.filter(ranges, lambda v: v <= F.col(c))) + nulls if known else F.lit(nulls)
+        equal = F.size(F.filter(ranges, lambda v: v == F.col(c))) if known else F.lit(0)
+        upper = F.when(F.col(c).isNull(), nulls).otherwise(upper)
+        equal = F.when(F.col(c).isNull(), nulls).otherwise(equal)
+        cell = cell * k + upper - F.pmod(F.shiftright(spread, 16 * place), F.greatest(equal, F.lit(1)))
+    if partition_col:
+        cell = cell * partitions + F.pmod(F.xxhash64(partition_col), F.lit(partitions))
+    order = [partition_col, *columns] if partition_col else columns
+    return df.repartitionById(k ** len(columns) * partitions, cell.cast("int")).sortWithinPartitions(*order)
 
 
 def optimize(
@@ -116,19 +66,19 @@ def optimize(
     zorder: bool = False,
     min_files: int = 1,
 ) -> int:
-    """Rewrite a partitioned table into fewer files clustered by ``cluster_cols``.
+    """Rewrite a table into fewer files clustered by ``cluster_cols``.
 
     The rewrite is a new version: readers see the old files until it is
     committed, and the old files stay on storage.  The number of output
     tasks follows the current data size, at least one per partition value.
-    With ``zorder`` the rows are ordered by the interleaved buckets of all
-    ``cluster_cols`` instead of lexicographically, so a filter on any one of
-    them skips files.
+    With ``zorder`` no column takes precedence: files form a grid over all
+    ``cluster_cols``, so a filter on any one of them skips files.  That also
+    works for tables without partitions.
     """
     m = tables.manifest(spark, location)
     if m is None:
         raise FileNotFoundError(location)
-    [partition_col] = m["partition_by"]
+    partition_col = m["partition_by"][0] if m["partition_by"] else None
     current = tables.read_table(spark, location)
     listed = [f for p in tables.data_paths(spark, location) for f in fs.data_files(spark, p)]
     # bytes per partition value, from the folder names of the listed files; no job needed
@@ -140,14 +90,17 @@ def optimize(
             sizes[value] = sizes.get(value, 0) + size
     chunks = {v: max(1, math.ceil(b / target_bytes)) for v, b in sizes.items()}
     files = max(sum(chunks.values()), min_files, 1)
-    if zorder:
-        rewritten = zorder_layout(current, partition_col, list(cluster_cols), files)
+    if zorder and partition_col:
+        rewritten = grid_layout(current, cluster_cols, math.ceil(files / max(1, len(sizes))), partition_col, max(1, len(sizes)))
+    elif zorder:
+        total = sum(size for _, size in listed)
+        rewritten = grid_layout(current, cluster_cols, max(min_files, math.ceil(total / target_bytes)))
     elif all(k == 1 for k in chunks.values()) and files == len(chunks):
         # every partition fits one file: one task per partition value, rows sorted inside
         rewritten = current.repartition(max(files, 1), F.col(partition_col)).sortWithinPartitions(partition_col, *cluster_cols)
     else:
         rewritten = clustered_layout(current, partition_col, list(cluster_cols), files)
-    return tables.write_table(rewritten, location, "overwrite", partition_by=[partition_col])
+    return tables.write_table(rewritten, location, "overwrite", partition_by=m["partition_by"])
 
 
 def publish(spark: SparkSession, location: str, database: str, table: str, warehouse: str) -> str:

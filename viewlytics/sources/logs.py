@@ -158,7 +158,7 @@ def scan_raw(raw: DataFrame) -> DataFrame:
     )
 
 
-def _name_mentions_any_day(path: Column, days: Sequence[dt.date]) -> Column:
+def mentions_day(path: Column, days: Sequence[dt.date]) -> Column:
     """Cheap, pushable pre-filter: the path contains one of the days' YYYYMMDD texts."""
     texts = [d.strftime("%Y%m%d") for d in days]
     cond = F.lit(False)
@@ -177,7 +177,7 @@ def scan_date_range(raw: DataFrame, start: str | dt.date, end: str | dt.date) ->
     """
     days = day_range(start, end)
     lo, hi = days[0], days[-1]
-    narrowed = raw.filter(_name_mentions_any_day(F.col("file_path"), days))
+    narrowed = raw.filter(mentions_day(F.col("file_path"), days))
     return to_bronze(narrowed).filter(F.col("Date").between(F.lit(lo), F.lit(hi)))
 
 
