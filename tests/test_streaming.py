@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from viewlytics.operators import gold
 from viewlytics.operators import activity
 from viewlytics.schemas import DEFAULT_APP_CATEGORIES
 from viewlytics.sinks import tables
@@ -156,3 +157,12 @@ def test_replayed_watermark_batch_is_not_counted_twice(spark, tmp_path):
     got = tables.read_table(spark, f"{out}/totals").select("Date", "category", "watch", "row_count", "contracts")
     assert _rows(got) == _rows(want.select("Date", "category", "watch", "row_count", "contracts"))
     assert [r["file_path"] for r in tables.read_table(spark, f"{out}/dropped").collect()] == ["feed/late/20250601.json"]
+
+
+def test_live_gold_equals_a_rebuild_after_every_stop(spark, run):
+    month = {"start": dt.date(2025, 6, 1), "end": dt.date(2025, 6, 30)}
+    for upto in (3, 6, 6):
+        _land(run.landing, upto)
+        sj.live_gold(spark, run, DEFAULT_APP_CATEGORIES, dt.date(2025, 7, 1), **month)
+        whole = gold.gold_table(_batch_bronze(spark, run.landing), DEFAULT_APP_CATEGORIES, dt.date(2025, 7, 1), **month)
+        assert _rows(tables.read_table(spark, f"{run.output}/gold")) == _rows(whole) != []

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from viewlytics.functions.columns import valid_contract
 from viewlytics.functions.dates import file_date
+from viewlytics.operators import gold
 from viewlytics.operators.viewing import counted_viewing
+from viewlytics.plans.jobs import store_checked_gold
 from viewlytics.schemas import BRONZE_COLUMNS, CATEGORY_COLUMNS
+from viewlytics.session import cut_lineage
 from viewlytics.sinks import tables
 from viewlytics.sources import lines as line_parser
-from viewlytics.sources.logs import to_bronze
+from viewlytics.sources.logs import to_bronze, undated_files
 from viewlytics.streaming.sources import line_file_stream, log_file_stream
 
 
@@ -286,3 +289,29 @@ def quarantine_stream(spark: SparkSession, run: StreamRun) -> None:
     q1 = _start(good.writeStream.format("parquet").option("path", f"{run.output}/bronze"), run, "good")
     q2 = _start(bad.writeStream.format("parquet").option("path", f"{run.output}/quarantine"), run, "bad")
     _wait([q1, q2])
+
+
+def live_gold(
+    spark: SparkSession, run: StreamRun, mapping: Mapping[str, str] | DataFrame, report_date: dt.date, *, start: dt.date, end: dt.date, divisor: int = 30
+) -> None:
+    """Keep the gold table ``output/gold`` current: after each trigger it covers all files so far.
+
+    A trigger stores its sums per contract and day under its own batch id, so
+    one that is repeated after a stop replaces its rows.  Gold is built from
+    these sums, checked and swapped in whole.  Files without a date in their
+    name are listed in ``output/undated``.
+    """
+    raw = log_file_stream(spark, run.landing, max_files_per_trigger=run.max_files_per_trigger)
+    output = run.output
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = gold.contract_days(to_bronze(batch), mapping, start=start, end=end)
+        for name, rows in (("undated", undated_files(batch)), ("days", days)):
+            tables.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), f"{output}/{name}", "batch_id", values=[batch_id])
+        sums = ["duration", "counted_rows", *CATEGORY_COLUMNS]
+        stored = tables.read_table(batch.sparkSession, f"{output}/days").groupBy("Contract", "Date").agg(*(F.sum(c).alias(c) for c in sums))
+        profile = cut_lineage(gold.profile_of_days(stored, report_date, divisor=divisor))
+        if not profile.isEmpty():
+            store_checked_gold(gold.gold_from_profile(profile, report_date), f"{output}/gold")
+
+    _wait([_start(raw.writeStream.foreachBatch(write), run, "gold")])
