@@ -113,6 +113,20 @@ def test_ordinary_words_are_no_personal_data():
         assert pii.mask_text(text) == text
 
 
+def test_disguised_finds_inside_plain_ones_are_left_out():
+    text = "a@b.com c [at] d.com  (at) 10.0.0.1 " * 3  # invented addresses
+    plain, more = pii.find_personal_data(text)
+    assert [text[a:b] for a, _, b in plain] == ["a@b.com", "10.0.0.1"] * 3
+    assert more and all(not (x <= a and b <= y) for a, _, b in more for x, _, y in plain)
+
+
+# Each of these is made up to cost the square of its length where a search starts anew at every character.
+@pytest.mark.parametrize("part", [" ", "x [at] ", "a@", "1-", "( ", "a at b.c ", "\u200b"])
+def test_long_monotonous_texts_are_searched_whole(part):
+    text = "x [at] " + part * (400_000 // len(part)) + " jane [at] host [dot] com"
+    assert "jane" not in pii.mask_text(text)
+
+
 def test_reordered_benchmark_item_is_covered():
     words = [f"w{k}" for k in range(40)]
     bench = decontaminate.Benchmark([(7, " ".join(words)), (8, "tiny item"), (9, "...")])
@@ -147,6 +161,11 @@ def test_page_text_leaves_out_what_is_no_article():
     assert html.extract_text("only <3 text", WEIGHTS) == "only <3 text"
 
 
+def test_unclosed_and_unopened_elements_keep_the_text():
+    page = "<article>" + "<div><p>word<a>" * 50_000 + "</b></li>" * 50_000 + "</article><p>after"
+    assert html.extract_text(page, WEIGHTS).split() == ["word"] * 50_000
+
+
 def test_chat_turn_reads_back():
     text = "<|user|>\n\\<|end|>\n\\\\ <\\|"  # made up to look like marks
     turns = pa.table({"conv_id": [1, 1], "role": ["user", None], "text": [text, None]})

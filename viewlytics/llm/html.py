@@ -46,7 +46,7 @@ def page_parts(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     ``apart`` tells whether the part is in an element that holds no article
     text, and ``article`` whether it is in an article element.
     """
-    position, open_elements, apart, article = 0, [], 0, 0
+    position, open_elements, opened, apart, article = 0, [], Counter(), 0, 0
     size = len(page)
     while position < size:
         m = PART.search(page, position)
@@ -60,9 +60,10 @@ def page_parts(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             continue
         kind = "inline" if name in INLINE else "tag"
         if m[1]:
-            if any(x[0] == name for x in open_elements):
+            if opened[name]:
                 while True:
                     closed, was_apart = open_elements.pop()
+                    opened[closed] -= 1
                     apart -= was_apart
                     article -= closed in ARTICLE
                     if closed == name:
@@ -79,6 +80,7 @@ def page_parts(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             position = end.end() if end else size
         elif name not in EMPTY and not m[3].endswith("/"):
             open_elements.append((name, no_text))
+            opened[name] += 1
             apart += no_text
             article += name in ARTICLE
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,16 +30,18 @@ DIGITS = dict(zip("zero oh one two three four five six seven eight nine".split()
 #: Cyrillic and Greek letters that look like Latin ones, then the Latin ones.
 ALIKE = str.maketrans("аеорсухіјѕԁԛԝАВЕКМНОРСТУХІЈЅαονρΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdqwABEKMHOPCTYXIJSaovpABEZHIKMNOPTYX")
 ALIKE |= {0xFF01 + k: 0x21 + k for k in range(94)}  # full-width forms
-HIDDEN = "​-‍⁠﻿­"
+HIDDEN = "\u200b-\u200d\u2060\ufeff\u00ad"
 _DIGIT = rf"\b(?:{'|'.join(DIGITS)})\b"
+#: White space before a bracket, tried once a run so that long runs cost no more than their length.
+_GAP = r"(?:(?<!\s)\s++)?"
 #: What may follow a spelled "dot" without brackets: common top-level domains, or a number.
 _AFTER_DOT = rf"(?=(?:com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu)\b|{_DIGIT}|[0-9])"
 #: What the transducer rewrites; the name of the group says to what.
 REWRITE = re.compile(
     rf"(?P<none>[{HIDDEN}])"
-    r"|(?P<at>\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
+    rf"|(?P<at>{_GAP}[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*"
     rf"|(?<=[\w%+-])\s+at\s+(?=(?:[\w-]+(?:\.|\s+dot\s+))*?[\w-]+\s+dot\s+{_AFTER_DOT}))"
-    rf"|(?P<dot>\s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<=[\w-])\s+dot\s+{_AFTER_DOT})"
+    rf"|(?P<dot>{_GAP}[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<=[\w-])\s+dot\s+{_AFTER_DOT})"
     rf"|(?P<plus>\bplus\s+(?={_DIGIT}|[0-9]))"
     rf"|(?P<digit>{_DIGIT}(?:[ -](?={_DIGIT}|[0-9]\b))?)",
     re.IGNORECASE,
@@ -113,11 +116,9 @@ def find_disguised(text: str) -> list[tuple[int, int, int]]:
 def find_personal_data(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Plain finds, and disguised ones that no plain find covers."""
     plain = find_plain(text or "")
-    more = [
-        (a, kind, b) for a, kind, b in find_disguised(text or "")
-        if not any(x <= a and b <= y for x, _, y in plain)
-    ]
-    return plain, more
+    starts = [a for a, _, _ in plain]
+    ends = [0, *accumulate((b for _, _, b in plain), max)]  # the furthest end of the first k finds
+    return plain, [(a, kind, b) for a, kind, b in find_disguised(text or "") if ends[bisect_right(starts, a)] < b]
 
 
 def personal_data(text: Column) -> Column:
