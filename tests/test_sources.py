@@ -6,7 +6,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from viewlytics.sources.logs import read_log_files, scan_date_range, scan_paths, scan_raw, to_bronze, undated_files
+from viewlytics.operators import quality
+from viewlytics.sources.logs import file_dates, read_log_files, scan_date_range, scan_paths, scan_raw, to_bronze, undated_files
+
+LOG_FIELDS = (
+    "_index string, _type string, _id string, _score long, "
+    "_source struct<Contract: string, Mac: string, TotalDuration: long, AppName: string>"
+)
 
 
 def _line(i, contract="AB1", app="VOD", duration=10):
@@ -109,3 +115,27 @@ def test_day_from_full_path_on_request(spark, feed):
     assert by_path["id5"] == dt.date(2025, 7, 12)  # the folder's digits come first
     with pytest.raises(ValueError):
         to_bronze(raw, date_from="folder")
+
+
+def test_late_rows_are_counted_by_hand(spark):
+    at = lambda d: dt.datetime(2025, 6, d)
+    row = lambda path, day, k: (path, at(day), "i", "t", k, 1, ("C01", "m", 5, "VOD"))
+    rows = [row("a/20250601.json", 2, k) for k in ("a", "a", "b")]
+    rows += [row("late/20250601.json", 9, k) for k in ("a", "c", "c")]
+    rows += [row("a/20250602.json", 3, "a"), row("manual.json", 9, "a")]
+    raw = spark.createDataFrame(rows, "file_path string, file_modified timestamp_ntz, " + LOG_FIELDS)
+    want = [(dt.date(2025, 6, 1), 3, 1, 2, 3)]
+    for threshold in ("10MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            assert [tuple(r) for r in quality.late_rows_report(raw).collect()] == want
+            dated = to_bronze(raw, dates=file_dates(raw))
+            assert sorted(map(tuple, dated.collect())) == sorted(map(tuple, to_bronze(raw).collect()))
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_null_profile_counts_each_column(spark):
+    df = spark.createDataFrame([(1, None), (1, "a"), (None, "b"), (2, "b")], "x int, y string")
+    assert [tuple(r) for r in quality.null_profile(df).collect()] == [("x", 4, 1, 2), ("y", 4, 1, 2)]
+    assert [tuple(r) for r in quality.null_profile(df.limit(0)).collect()] == [("x", 0, 0, 0), ("y", 0, 0, 0)]

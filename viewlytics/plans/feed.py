@@ -28,14 +28,14 @@ class Feed:
     def raw_logs(self) -> DataFrame:
         return read_landed_logs(self.spark, f"{self.root}/view_logs.parquet")
 
-    def file_dates(self) -> DataFrame | None:
-        """File dates of the landed copy as a small lookup table (None past the file limit)."""
+    def file_dates(self) -> DataFrame:
+        """File dates of the landed copy, worked out once per feed."""
         if not hasattr(self, "_dates"):
             self._dates = file_dates(self.raw_logs())
         return self._dates
 
     def bronze(self) -> DataFrame:
-        """Bronze rows, with file dates looked up from the (bounded) file list."""
+        """Bronze rows, with file dates looked up from the file list."""
         return to_bronze(self.raw_logs(), dates=self.file_dates())
 
     def app_categories(self) -> DataFrame:

@@ -35,17 +35,18 @@ RELOAD_CUTOFF = dt.datetime(2025, 7, 1, 12, 0, 0)
 def store_bronze(raw: DataFrame, location: str, dates: DataFrame | None = None, files_per_day: int | None = None) -> int:
     """Overwrite ``location`` with the bronze rows of ``raw``, partitioned by Date.
 
-    Rows are hash-partitioned by (Date, row-hash bucket) before the write, so
-    each day gets about ``files_per_day`` files instead of one per reading
-    task, and a heavy day or contract still spreads over several tasks.  By
-    default the bucket count follows ``spark.sql.shuffle.partitions`` / 32.
+    Rows are brought together by day before the write, instead of leaving a
+    file per day from each reading task; Spark splits days that are large and
+    merges small ones.  With ``files_per_day`` each day gets about that many
+    files, whatever its size.
     ``dates`` is an optional file-date lookup (see ``sources.logs.file_dates``).
     """
     bronze = to_bronze(raw, dates=dates).select(*BRONZE_COLUMNS)
     if files_per_day is None:
-        files_per_day = max(1, int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 32)
-    bucket = F.pmod(F.xxhash64(*BRONZE_COLUMNS), F.lit(files_per_day))
-    return tables.write_table(bronze.repartition(F.col("Date"), bucket), location, "overwrite", partition_by=["Date"])
+        placed = bronze.hint("rebalance", "Date")
+    else:
+        placed = bronze.repartition("Date", F.pmod(F.xxhash64(*BRONZE_COLUMNS), F.lit(files_per_day)))
+    return tables.write_table(placed, location, "overwrite", partition_by=["Date"])
 
 
 def bronze_load(spark: SparkSession, root: str) -> DataFrame:

@@ -143,7 +143,7 @@ def bronze_dedup(spark: SparkSession, root: str) -> DataFrame:
 def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Late lines per day: repeats of on-time lines and new ones."""
     feed = Feed(spark, root)
-    return quality.late_rows_report(feed.raw_logs(), feed.file_dates())
+    return quality.late_rows_report(feed.raw_logs())
 
 
 def scan_log_date_range(spark: SparkSession, root: str, start: str = "20250610", end: str = "20250620") -> DataFrame:

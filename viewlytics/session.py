@@ -1,11 +1,10 @@
-"""Session-level helpers: shared work folders and result reuse."""
+"""Session-level helpers: shared work folders and stored intermediate results."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,9 +46,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep a frame that several actions read; lost blocks are recomputed."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back; Spark then knows its size, and broadcasts it only if small."""
+    path = work_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from viewlytics.functions.dates import day_range, file_date, file_date_text, first_path_date
 from viewlytics.schemas import RAW_LOG_SCHEMA
+from viewlytics.session import stored
 
 RAW_COLUMNS = ["file_path", "file_modified"] + [f.name for f in RAW_LOG_SCHEMA.fields]
 
@@ -63,10 +64,6 @@ def read_landed_logs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*RAW_COLUMNS)
 
 
-# Feeds with at most this many files get their file dates from a small broadcast table.
-FILE_LOOKUP_LIMIT = 100_000
-
-
 def day_of(path: Column, date_from: str = "name") -> Column:
     """Day of a log file: from its name (default) or from the first eight digits anywhere in its path."""
     if date_from == "name":
@@ -76,23 +73,15 @@ def day_of(path: Column, date_from: str = "name") -> Column:
     raise ValueError("date_from must be 'name' or 'path'")
 
 
-def file_dates(raw: DataFrame, limit: int = FILE_LOOKUP_LIMIT, date_from: str = "name") -> DataFrame | None:
-    """``(file_path, Date)`` of every dated file as a small local table, or None past ``limit`` files.
+def file_dates(raw: DataFrame, date_from: str = "name") -> DataFrame:
+    """``(file_path, Date)`` of every dated file, as a stored table.
 
-    The file list is one aggregation over the ``file_path`` column; at most
-    ``limit + 1`` paths are fetched, so the check itself is bounded.  The
-    dates are computed with the same expression as :func:`file_date`, on
-    the file list only, and returned as plain rows: joined back, they cost a
-    hash lookup per log row instead of a pattern match and a date parse
-    that the optimizer would repeat in every filter on ``Date``.
+    Joined back, it costs a hash lookup per log row instead of a pattern match
+    and a date parse, which the optimizer would repeat in every filter on
+    ``Date``.
     """
-    spark = raw.sparkSession
-    paths = raw.select("file_path").distinct().limit(limit + 1).collect()
-    if len(paths) > limit:
-        return None
-    files = spark.createDataFrame([(p[0],) for p in paths], "file_path string")
-    dated = files.select("file_path", day_of(F.col("file_path"), date_from).alias("Date")).filter(F.col("Date").isNotNull())
-    return spark.createDataFrame(dated.collect(), "file_path string, Date date")
+    dated = raw.select("file_path").distinct().select("file_path", day_of(F.col("file_path"), date_from).alias("Date"))
+    return stored(dated.filter(F.col("Date").isNotNull()), "file-dates")
 
 
 def to_bronze(raw: DataFrame, *, keep: Iterable[str] = (), dates: DataFrame | None = None, date_from: str = "name") -> DataFrame:
@@ -100,14 +89,14 @@ def to_bronze(raw: DataFrame, *, keep: Iterable[str] = (), dates: DataFrame | No
 
     Values are copied unchanged: no trimming, case change or removal of
     repeated rows.  A null ``_source`` gives nulls in its four columns.
-    ``keep`` names raw columns to carry along in front (such as ``file_path``).
+    ``keep`` names columns of ``raw`` or ``dates`` to carry along in front (such as ``file_path``).
     ``dates`` is an optional :func:`file_dates` table to take the dates from;
     without it they are derived per row, which lets Spark skip whole files
     when reading JSON with a filter on ``Date``.  ``date_from="path"`` takes
     the first eight digits anywhere in the path instead of the file name.
     """
     if dates is not None:
-        joined = raw.join(F.broadcast(dates.withColumnRenamed("Date", "__file_day")), "file_path")
+        joined = raw.join(dates.withColumnRenamed("Date", "__file_day"), "file_path")
         return joined.select(
             *keep,
             F.col("__file_day").alias("Date"),
