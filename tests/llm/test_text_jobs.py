@@ -78,6 +78,27 @@ def test_license_notices_by_brute_force(spark):
     assert {(r.doc_id, r.license) for r in licenses.scan_licenses(docs).collect()} == want
 
 
+def test_every_usual_short_notice_is_found(spark):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "Licensed under the GNU General Public License v2.0": "GPL-2.0-only",
+        "Released under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1-only",
+        "This program is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0-only",
+        "Licensed under the GPLv3 license": "GPL-3.0-only",
+        "Licensed under the Mozilla Public License, version 2.0.": "MPL-2.0",
+        "Licensed under the BSD 3-Clause License.": "BSD-3-Clause",
+        "Released under the MIT License.": "MIT",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "It is licensed under the": None,
+    }
+    docs = spark.createDataFrame([(k, f"Some text.\n{line}\nMore.") for k, line in enumerate(lines)], "doc_id long, text string")
+    closest = {}
+    for r in licenses.scan_licenses(docs).orderBy("similarity").collect():
+        closest[r.doc_id] = r.license
+    assert [closest.get(k) for k in range(len(lines))] == [*lines.values()]
+
+
 def test_conversations_over_many_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     try:

@@ -51,7 +51,40 @@ NOTICES = [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
     ),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "This work is licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", "This work is licensed under the BSD 2-Clause License."),
+    ("BSD", "Released under the BSD License."),
+    ("BSD", "Licensed under the BSD License."),
+    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+]
+
+#: Licences that are named with a version: name, full wording, abbreviation, version.
+VERSIONED = [
+    ("GPL-2.0-only", "GNU General Public License", "GPL", "2"),
+    ("GPL-3.0-only", "GNU General Public License", "GPL", "3"),
+    ("LGPL-2.1-only", "GNU Lesser General Public License", "LGPL", "2.1"),
+    ("LGPL-3.0-only", "GNU Lesser General Public License", "LGPL", "3"),
+    ("AGPL-3.0-only", "GNU Affero General Public License", "AGPL", "3"),
+    ("MPL-2.0", "Mozilla Public License", "MPL", "2.0"),
 ]
+for _name, _full, _short, _version in VERSIONED:
+    _dotted = _version if "." in _version else f"{_version}.0"
+    NOTICES += [
+        (_name, f"This work is licensed under the {_full}, version {_version}."),
+        (_name, f"Licensed under the {_full}, version {_version}."),
+        (_name, f"Licensed under the {_full} v{_dotted}."),
+        (_name, f"Licensed under the {_short}-{_dotted} License."),
+        (_name, f"Licensed under {_short}-{_dotted}."),
+        (_name, f"Licensed under the {_short} v{_version}."),
+        (_name, f"Licensed under the {_short}v{_version} License."),
+    ]
 
 
 def words(text: Column) -> Column:
@@ -65,14 +98,25 @@ def bigrams(of: str) -> Column:
 
 
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]], least: float) -> DataFrame:
-    """Rows (size, license, known, n_known): every notice under each passage size that could reach ``least``."""
+    """Rows (size, notices, marks): the notices that a passage of ``size`` bigrams could reach ``least`` with.
+
+    A passage without any of the bigrams in ``marks`` reaches it with none of
+    them: for each notice they are one more than it may lack, longest first as
+    these are rare.
+    """
     texts = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in notices))
     known = (
         spark.range(1).select(F.inline(texts)).select("license", words(F.col("text")).alias("words")).where("size(words) > 1")
         .select("license", bigrams("words").alias("known"), (F.size("words") - 1).alias("n_known"))
     )
     low, high = F.ceil(F.col("n_known") * (least / (2 - least))), F.floor(F.col("n_known") * ((2 - least) / least))
-    return known.withColumn("size", F.explode(F.sequence(low.cast("int"), high.cast("int"))))
+    sized = known.withColumn("size", F.explode(F.sequence(low.cast("int"), high.cast("int"))))
+    ranked = F.array_sort(F.transform(F.array_distinct("known"), lambda x: F.struct((-F.length(x)).alias("rank"), x.alias("pair"))))
+    common = F.ceil((F.col("size") + F.col("n_known")) * (least / 2) - 1e-6).cast("int")
+    marks = F.slice(ranked["pair"], 1, F.greatest(F.size(ranked) - common + 1, F.lit(0)))
+    return sized.withColumn("marks", marks).groupBy("size").agg(
+        F.collect_list(F.struct("license", "known", "n_known")).alias("notices"), F.array_distinct(F.flatten(F.collect_list("marks"))).alias("marks")
+    )
 
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = SIMILARITY) -> DataFrame:
@@ -82,8 +126,10 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, lea
     coefficient 2 c / (a + b) of a and b word bigrams with c distinct common
     ones.  It is at most 2 min(a, b) / (a + b), so a passage meets only notices
     whose size allows ``least``: the two are joined on the passage's size.
-    Equal passages of a document count once.  Null and empty texts hold no
-    notice; repeated rows count again.
+    Licences with nearly the same wording, such as two versions of one, are
+    both given; the higher similarity tells which it is.  Equal passages of a
+    document count once.  Null and empty texts hold no notice; repeated rows
+    count again.
     """
     text = F.col("text")
     passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"\n\s*\n"), F.array(text)))
@@ -91,7 +137,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, lea
         docs.select("doc_id", F.explode(passages).alias("passage"))
         .select("doc_id", words(F.col("passage")).alias("words")).withColumn("size", F.size("words") - 1)
     )
-    met = sized.join(F.broadcast(notice_table(docs.sparkSession, notices, least)), "size")
+    near = sized.join(F.broadcast(notice_table(docs.sparkSession, notices, least)), "size").where(F.arrays_overlap(bigrams("words"), "marks"))
+    met = near.select("doc_id", "size", "words", F.inline("notices"))
     common = F.size(F.array_intersect(bigrams("words"), F.col("known")))
     found = met.withColumn("similarity", 2 * common / (F.col("size") + F.col("n_known"))).where(F.col("similarity") >= least)
     return found.groupBy("doc_id", "license").agg(F.max("similarity").alias("similarity"), F.count("*").alias("n_matches"))
