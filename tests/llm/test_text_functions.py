@@ -100,6 +100,9 @@ def test_plain_personal_data_matches_the_patterns():
         ("jаne@hоst.com", "email", "jаne@hоst.com"),
         ("call plus four one five five five five one two three four five ok", "phone", "plus four one five five five five one two three four five"),
         ("ip one nine two dot one six eight dot one dot one.", "ip", "one nine two dot one six eight dot one dot one"),
+        ("call plus 49 30 1234567", "phone", "plus 49 30 1234567"),
+        ("card 4111 1111 1111 111 one", "card", "4111 1111 1111 111 one"),
+        ("ip one nine two.one six eight.one.one", "ip", "one nine two.one six eight.one.one"),
     ],
 )
 def test_disguised_personal_data_maps_back_to_its_source(text, kind, span):
@@ -108,6 +111,16 @@ def test_disguised_personal_data_maps_back_to_its_source(text, kind, span):
     assert span not in pii.mask_text(text)
 
 
+def test_whatever_is_rewritten_has_a_hint():
+    parts = ["one", "Two", "plus", " ", "  ", ".", "-", "4", "(", "]", "at", "DOT", "@", "com", "x", "\u200b", "ſix", "fıve", "\n"]  # made up
+    rng = random.Random(7)
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 9)))
+        pii.find_disguised(text)
+        plain = text.translate(pii.ALIKE)
+        assert pii.HINT.search(plain.lower()) or not pii.REWRITE.search(plain)
+
+
 def test_ordinary_words_are_no_personal_data():
     for text in (None, "", "Look at that dot there.", "one two three", "He is at home at ten."):
         assert pii.mask_text(text) == text

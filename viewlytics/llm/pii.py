@@ -30,6 +30,7 @@ DIGITS = dict(zip("zero oh one two three four five six seven eight nine".split()
 #: Cyrillic and Greek letters that look like Latin ones, then the Latin ones.
 ALIKE = str.maketrans("аеорсухіјѕԁԛԝАВЕКМНОРСТУХІЈЅαονρΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdqwABEKMHOPCTYXIJSaovpABEZHIKMNOPTYX")
 ALIKE |= {0xFF01 + k: 0x21 + k for k in range(94)}  # full-width forms
+ALIKE |= str.maketrans("ſıİ\u212a", "siIK")  # equal to these letters where case is ignored
 HIDDEN = "\u200b-\u200d\u2060\ufeff\u00ad"
 _DIGIT = rf"\b(?:{'|'.join(DIGITS)})\b"
 #: White space before a bracket, tried once a run so that long runs cost no more than their length.
@@ -39,17 +40,15 @@ _AFTER_DOT = rf"(?=(?:com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu)\b|{_DIGIT}|
 #: What the transducer rewrites; the name of the group says to what.
 REWRITE = re.compile(
     rf"(?P<none>[{HIDDEN}])"
-    rf"|(?P<at>{_GAP}[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*"
+    rf"|(?=[\s\[({{<])(?:(?P<at>{_GAP}[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*"
     rf"|(?<=[\w%+-])\s+at\s+(?=(?:[\w-]+(?:\.|\s+dot\s+))*?[\w-]+\s+dot\s+{_AFTER_DOT}))"
-    rf"|(?P<dot>{_GAP}[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<=[\w-])\s+dot\s+{_AFTER_DOT})"
-    rf"|(?P<plus>\bplus\s+(?={_DIGIT}|[0-9]))"
-    rf"|(?P<digit>{_DIGIT}(?:[ -](?={_DIGIT}|[0-9]\b))?)",
+    rf"|(?P<dot>{_GAP}[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<=[\w-])\s+dot\s+{_AFTER_DOT}))"
+    rf"|(?=[pzotfsen])\b(?:(?P<plus>plus\s+(?={_DIGIT}|[0-9]))"
+    rf"|(?P<digit>{_DIGIT}(?:[ -](?={_DIGIT}|[0-9]\b))?))",
     re.IGNORECASE,
 )
-#: A text without any of these has nothing to rewrite.
-HINT = re.compile(
-    rf"[\[({{<]\s*(?:at|@|dot|\.)\s*[\])}}>]|\sdot\s|(?:{_DIGIT}[ -]){{3}}|[{HIDDEN}！-～Ͱ-ϿЀ-ԯ]", re.IGNORECASE
-)
+#: Every match of REWRITE, in lower case, holds one of these.
+HINT = re.compile(rf"[\[({{<]\s*(?:at|@|dot|\.)|\b(?:dot|plus|{'|'.join(DIGITS)})\b|[{HIDDEN}]")
 
 
 def luhn(digits: str) -> bool:
@@ -90,9 +89,9 @@ def find_plain(text: str) -> list[tuple[int, int, int]]:
 
 def find_disguised(text: str) -> list[tuple[int, int, int]]:
     """Spans in the source of what the patterns find only after rewriting."""
-    if not HINT.search(text):
+    plain = text if text.isascii() else text.translate(ALIKE)
+    if plain == text and not HINT.search(plain.lower()):
         return []
-    plain = text.translate(ALIKE)
     parts, places, sources, size, last = [], [], [], 0, 0
     for m in [*REWRITE.finditer(plain), None]:
         copied = plain[last : m.start() if m else None]
