@@ -100,6 +100,10 @@ def test_plain_personal_data_matches_the_patterns():
         ("jаne@hоst.com", "email", "jаne@hоst.com"),
         ("call plus four one five five five five one two three four five ok", "phone", "plus four one five five five five one two three four five"),
         ("ip one nine two dot one six eight dot one dot one.", "ip", "one nine two dot one six eight dot one dot one"),
+        ("write to john at mail dot example dot com now", "email", "john at mail dot example dot com"),
+        ("write to john at a.mail dot example dot co dot uk now", "email", "john at a.mail dot example dot co dot uk"),
+        ("or jane at example dot nl", "email", "jane at example dot nl"),
+        ("or jane@mail dot example dot dev", "email", "jane@mail dot example dot dev"),
         ("call plus 49 30 1234567", "phone", "plus 49 30 1234567"),
         ("card 4111 1111 1111 111 one", "card", "4111 1111 1111 111 one"),
         ("ip one nine two.one six eight.one.one", "ip", "one nine two.one six eight.one.one"),
@@ -134,7 +138,7 @@ def test_disguised_finds_inside_plain_ones_are_left_out():
 
 
 # Each of these is made up to cost the square of its length where a search starts anew at every character.
-@pytest.mark.parametrize("part", [" ", "x [at] ", "a@", "1-", "( ", "a at b.c ", "\u200b"])
+@pytest.mark.parametrize("part", [" ", "x [at] ", "a@", "1-", "( ", "a at b.c ", "a dot ", "a at b dot ", "\u200b"])
 def test_long_monotonous_texts_are_searched_whole(part):
     text = "x [at] " + part * (400_000 // len(part)) + " jane [at] host [dot] com"
     assert "jane" not in pii.mask_text(text)

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from viewlytics.llm.domains import TOP_LEVEL
+
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -35,13 +37,23 @@ HIDDEN = "\u200b-\u200d\u2060\ufeff\u00ad"
 _DIGIT = rf"\b(?:{'|'.join(DIGITS)})\b"
 #: White space before a bracket, tried once a run so that long runs cost no more than their length.
 _GAP = r"(?:(?<!\s)\s++)?"
-#: What may follow a spelled "dot" without brackets: common top-level domains, or a number.
-_AFTER_DOT = rf"(?=(?:com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu)\b|{_DIGIT}|[0-9])"
+
+
+def any_of(words: Iterable[str]) -> str:
+    """Pattern of the given words that tries a common beginning once; longer words come first."""
+    rests = {}
+    for word in words:
+        rests.setdefault(word[:1], []).append(word[1:])
+    return "(?:" + "|".join(re.escape(x) + any_of(rests[x]) if x else "" for x in sorted(rests, reverse=True)) + ")"
+
+
+#: What may follow a spelled "dot" without brackets: the rest of a host name, which has 127 labels at most, or a number.
+_AFTER_DOT = rf"(?=(?:[\w-]++(?:\.|\s++dot\s++)){{0,126}}?{any_of(TOP_LEVEL)}\b|{_DIGIT}|[0-9])"
 #: What the transducer rewrites; the name of the group says to what.
 REWRITE = re.compile(
     rf"(?P<none>[{HIDDEN}])"
     rf"|(?=[\s\[({{<])(?:(?P<at>{_GAP}[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*"
-    rf"|(?<=[\w%+-])\s+at\s+(?=(?:[\w-]+(?:\.|\s+dot\s+))*?[\w-]+\s+dot\s+{_AFTER_DOT}))"
+    rf"|(?<=[\w%+-])\s+at\s+(?=(?:[\w-]++\.)*+[\w-]++\s+dot\s+{_AFTER_DOT}))"
     rf"|(?P<dot>{_GAP}[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<=[\w-])\s+dot\s+{_AFTER_DOT}))"
     rf"|(?=[pzotfsen])\b(?:(?P<plus>plus\s+(?={_DIGIT}|[0-9]))"
     rf"|(?P<digit>{_DIGIT}(?:[ -](?={_DIGIT}|[0-9]\b))?))",
