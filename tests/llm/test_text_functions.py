@@ -178,6 +178,12 @@ def test_page_text_leaves_out_what_is_no_article():
     assert html.extract_text("only <3 text", WEIGHTS) == "only <3 text"
 
 
+def test_text_around_boxes_in_the_article_is_kept():
+    box = f'<div class="ad">{"buy " * 40}</div>'
+    page = f"<p>before</p><article><h1>Two words</h1>{box}<p>{'text ' * 9}</p>{box}<p>The end</p></article><p>after</p>"
+    assert html.extract_text(page, {"word": 2.0, "apart": -0.2}) == f"Two words\n{'text ' * 8}text\nThe end"
+
+
 def test_unclosed_and_unopened_elements_keep_the_text():
     page = "<article>" + "<div><p>word<a>" * 50_000 + "</b></li>" * 50_000 + "</article><p>after"
     assert html.extract_text(page, WEIGHTS).split() == ["word"] * 50_000

@@ -118,8 +118,8 @@ def extract_text(page: str | None, weights: dict[str, float]) -> str:
     for k, (kind, text, apart, article) in enumerate(parts):
         if kind == "word":
             score = len(text.split()) * weights["apart" if apart else "word"]
-            if in_article and not article:
-                score = -abs(score)
+            if in_article:
+                score = (0.0 if apart else score) if article else -abs(score)
         else:
             score = 0.0 if apart or in_article and article else weights.get(text, 0.0 if kind == "inline" else -0.5)
         if total <= 0:
