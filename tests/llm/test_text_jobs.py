@@ -133,6 +133,19 @@ def test_distrust_reaches_sites_that_link_to_blocked_ones(spark):
     }
 
 
+def test_one_bad_link_among_many_blocks_no_host(spark):
+    links = [("clean.test", f"fine{k}.test", 1) for k in range(50)] + [("clean.test", "spam.bad", 1), ("reader.test", "clean.test", 1)]
+    links += [("farm.test", "spam.bad", 9), ("farm.test", "fine1.test", 1), ("ring1.test", "farm.test", 1)]
+    links += [(f"chain{k}.test", f"chain{k - 1}.test", 1) for k in range(1, 20)] + [("chain0.test", "spam.bad", 1)]
+    pages = spark.createDataFrame(
+        [(k, f"http://{a}/", f'<a href="http://{b}/">x</a>' * n) for k, (a, b, n) in enumerate(links)], "page_id long, url string, html string"
+    )
+    judged = urls.judge_urls(pages, [("bad", "/", "block")]).where("verdict = 'block'")
+    assert {r.host for r in judged.collect()} == {"farm.test", "ring1.test", "chain0.test", "chain1.test", "chain2.test", "chain3.test"}
+    distrust = {r.host: r.distrust for r in urls.host_trust(urls.host_links(pages), [("bad", "/", "block")]).collect()}
+    assert all(distrust[f"chain{k}.test"] == pytest.approx(0.85 ** (k + 1)) for k in range(20))
+
+
 def test_pipeline_stages_on_odd_and_empty_tables(spark, documents, tmp_path):
     benchmark = documents.where("doc_id in (7, 100)").selectExpr("doc_id as item_id", "text")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")

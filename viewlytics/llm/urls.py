@@ -1,8 +1,9 @@
 """URL filter: rules decide first, and trust propagated over the link graph of hosts decides the rest.
 
-Trust flows from hosts that a rule allows along their links (personalised
-PageRank); distrust flows from wholly blocked hosts against the links, to
-those that link to them.  A host is blocked when distrust clearly prevails.
+Trust flows from hosts that a rule allows along their links; distrust flows
+from wholly blocked hosts against the links, to those that link to them.  Each
+host gets the damped mean over its own links, so that one bad link among many
+weighs little.  A host is blocked when distrust is high and clearly prevails.
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ from viewlytics.session import cut_lineage
 Rules = list[tuple[str, str, str]]
 
 DAMPING = 0.85
-STEPS = 12
-#: A host is blocked when its distrust is at least this many times its trust.
+#: Trust and distrust are final when four more steps change none by more than this.
+TOLERANCE = 1e-3
+#: Least distrust of a blocked host; it would be 1 if every host were distrusted.
+LEAST_DISTRUST = 0.5
+#: The distrust of a blocked host is also at least this many times its trust.
 RATIO = 2.0
 
 
@@ -65,35 +69,38 @@ def host_links(pages: DataFrame) -> DataFrame:
 def host_trust(links: DataFrame, rules: Rules) -> DataFrame:
     """Rows (host, trust, distrust) of all hosts in ``links`` (src, dst, weight).
 
-    Both start from their seeds and take part in the same steps: trust moves
-    from src to dst, distrust from dst to src, each split by link weight.
+    Distrust is the chance that a walk along the links, which goes on with
+    probability DAMPING at each host, meets a blocked host; trust is the chance
+    that a walk against the links meets an allowed one.  Both are 1 at their
+    seeds, and both take part in the same steps.
     """
     allowed, blocked = [r for r in rules if r[2] == "allow"], [r for r in rules if r[2] == "block" and r[1] in ("", "/")]
     both = links.select(F.lit(1).alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"), "weight").union(
         links.select(F.lit(2), "dst", "src", "weight")
     )
     edges = both.groupBy("kind", "a", "b").agg(F.sum("weight").alias("weight"))
-    out = edges.groupBy("kind", "a").agg(F.sum("weight").alias("out"))
-    edges = cut_lineage(edges.join(out, ["kind", "a"]).select("kind", "a", "b", (F.col("weight") / F.col("out")).alias("share")))
+    total = edges.groupBy("kind", "b").agg(F.sum("weight").alias("total"))
+    edges = cut_lineage(edges.join(total, ["kind", "b"]).select("kind", "a", "b", (F.col("weight") / F.col("total")).alias("share")))
     seeded = lambda some, host: reduce(lambda x, r: x | _fits(r, host), some, F.lit(False))
     host = F.col("host")
     hosts = edges.select(F.col("a").alias("host")).distinct()
-    nodes = hosts.select("host", F.explode(F.array(F.lit(1), F.lit(2))).alias("kind")).withColumn(
+    nodes = cut_lineage(hosts.select("host", F.explode(F.array(F.lit(1), F.lit(2))).alias("kind")).withColumn(
         "seed", F.when(F.col("kind") == 1, seeded(allowed, host)).otherwise(seeded(blocked, host)).cast("double")
-    )
-    sums = nodes.groupBy("kind").agg(F.greatest(F.sum("seed"), F.lit(1.0)).alias("seeds"))
-    nodes = cut_lineage(nodes.join(F.broadcast(sums), "kind").select("kind", "host", (F.col("seed") / F.col("seeds")).alias("seed")))
-    rank = nodes.withColumn("rank", F.col("seed"))
-    for step in range(1, STEPS + 1):
-        moved = (
-            edges.join(rank.where("rank > 0").select("kind", F.col("host").alias("a"), "rank"), ["kind", "a"])
-            .groupBy("kind", F.col("b").alias("host")).agg(F.sum(F.col("rank") * F.col("share")).alias("got"))
-        )
-        rank = nodes.join(moved, ["kind", "host"], "left").select(
-            "kind", "host", "seed", ((1 - DAMPING) * F.col("seed") + DAMPING * F.coalesce("got", F.lit(0.0))).alias("rank")
-        )
-        if step % 4 == 0:
-            rank = cut_lineage(rank)
+    ))
+    rank, change = nodes.withColumn("rank", F.col("seed")), 1.0
+    while change > TOLERANCE:
+        before = rank
+        for _ in range(4):
+            moved = (
+                edges.join(rank.where("rank > 0").select("kind", F.col("host").alias("a"), "rank"), ["kind", "a"])
+                .groupBy("kind", F.col("b").alias("host")).agg(F.sum(F.col("rank") * F.col("share")).alias("got"))
+            )
+            rank = nodes.join(moved, ["kind", "host"], "left").select(
+                "kind", "host", "seed", F.greatest("seed", DAMPING * F.coalesce("got", F.lit(0.0))).alias("rank")
+            )
+        rank = cut_lineage(rank)
+        both = rank.select("kind", "host", "rank").join(before.select("kind", "host", F.col("rank").alias("old")), ["kind", "host"])
+        change = both.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
     return rank.groupBy("host").agg(
         F.sum(F.when(F.col("kind") == 1, F.col("rank")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(F.col("kind") == 2, F.col("rank")).otherwise(0.0)).alias("distrust"),
@@ -103,12 +110,12 @@ def host_trust(links: DataFrame, rules: Rules) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: Rules) -> DataFrame:
     """Rows (page_id, host, path, rule, verdict) for all pages (page_id, url, html).
 
-    Where no rule fits, a host is blocked if its distrust is above zero and at
-    least RATIO times its trust, and else allowed; so are pages without a
-    host.  Repeated rows are judged as often as they occur.
+    Where no rule fits, a host is blocked if its distrust is at least
+    LEAST_DISTRUST and RATIO times its trust, and else allowed; so are pages
+    without a host.  Repeated rows are judged as often as they occur.
     """
     trust = host_trust(host_links(pages), rules)
-    bad = trust.where((F.col("distrust") > 0) & (F.col("distrust") >= RATIO * F.col("trust"))).select("host", F.lit("block").alias("linked"))
+    bad = trust.where((F.col("distrust") >= LEAST_DISTRUST) & (F.col("distrust") >= RATIO * F.col("trust"))).select("host", F.lit("block").alias("linked"))
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     host, path = F.col("host"), F.col("path")
     return parts.join(bad, "host", "left").select(
