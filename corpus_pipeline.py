@@ -41,8 +41,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document."""
-    return docs.select("doc_id", bpe.bpe_encode(F.col("text")).alias("ids"))
+    """Token ids of each document, and the text decoded from them."""
+    coded = docs.select("doc_id", bpe.bpe_encode(F.col("text")).alias("ids"))
+    return coded.select("doc_id", "ids", bpe.bpe_decode(F.col("ids")).alias("decoded"))
 
 
 STAGES = [

@@ -157,4 +157,6 @@ def test_pipeline_stages_on_odd_and_empty_tables(spark, documents, tmp_path):
     assert {r.doc_id for r in documents.exceptAll(clean).collect()} == {7}
     single = corpus_pipeline.one_of_near_copies(spark, documents, str(tmp_path))
     assert single.where("doc_id = 5").count() == 1 and single.where("doc_id between 60 and 99").count() == 0
-    assert corpus_pipeline.as_tokens(spark, documents, "").where("size(ids) = 0").count() == 2
+    tokens = corpus_pipeline.as_tokens(spark, documents, "")
+    assert tokens.where("size(ids) = 0").count() == 2
+    assert {(r.doc_id, r.decoded) for r in tokens.collect()} == {(r.doc_id, r.text or "") for r in documents.collect()}
