@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlytics.llm import bpe, chat, html, licenses, pii, quality, shards, simhash, urls
+from viewlytics.llm import bpe, chat, classifier, html, licenses, merkle, pii, quality, shards, simhash, urls
 from viewlytics.llm.decontaminate import leaked_items
+from viewlytics.llm.hard_negatives import hard_negatives
 
 #: Example rules of the URL filter: country and language sections may be treated unlike their domain.
 URL_RULES = [
@@ -101,3 +102,43 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.array_sort(F.transform(F.concat("plain", "disguised"), lambda s: F.struct(key(s).alias("key"), s.alias("span")))), lambda x: x["span"]
     )
     return found.select("doc_id", *map(count, pii.KINDS), F.sha2(_span_list(F.col("plain")).cast("binary"), 256).alias("base_sha256"), _span_list(both).alias("spans"))
+
+
+def received_documents(docs: DataFrame) -> DataFrame:
+    """Checks documents as ``received`` (a second text column) against the manifest of those sent.
+
+    There is a tree for each language.  Every row gets its digest, its
+    language's root, the manifest's root, a digest of its proof, the root that
+    the received row leads to, and whether that is the manifest's.  Repeated
+    ids are leaves of their own; an empty table gives no rows.
+    """
+    digest = lambda text: merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+    rows = docs.select(
+        "doc_id", F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("tree"), digest("text").alias("digest"), digest("received").alias("got")
+    )
+    manifest = merkle.build_manifest(rows, "doc_id")
+    proof = merkle.proofs(manifest)
+    return proof.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", F.lit(manifest.root).alias("root"), F.sha2(F.col("path").cast("binary"), 256).alias("proof_sha256"),
+        merkle.folded_root(F.col("got"), proof).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is good; a quarter of the documents, by their id, is held out from learning."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    docs = table(spark, folder, "documents")
+    model = classifier.train_quality_model(docs.where(~held_out), table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), classifier.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth row (by vec_id) of ``embeddings``, scored in steps of 1/256.
+
+    Rows with a component that isn't finite take no part.
+    """
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    rows = embeddings.where(finite).select(F.col("vec_id").alias("id"), "label", steps.alias("vector"))
+    return hard_negatives(rows, F.col("id") % 100 == 0)
