@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows
 from viewlytics.operators import enrich, scd2
 from viewlytics.plans import dimension, jobs, oracle, profile
 from viewlytics.plans.feed import Feed
-from viewlytics.session import work_location
+from viewlytics.session import work_location, work_table
 from viewlytics.sinks import tables
 
 HISTORY = "k string, a string, now boolean, since timestamp_ntz, until timestamp_ntz"
@@ -84,13 +84,13 @@ def test_plan_change_compares_days_on_both_sides(spark):
 
 
 def test_every_row_is_accounted_for_and_totals_meet_gold(spark, sf0001):
-    feed, base = Feed(spark, sf0001), work_location(spark, "accounts")
+    feed, base = Feed(spark, sf0001), work_table(spark, "accounts")
     files = jobs.run_reconciliation(spark, feed.raw_logs(), feed.app_categories(), profile.gold_table(spark, sf0001), base)
     assert files.filter("undated + bad_contract + unmapped_app + no_duration + counted <> row_count").count() == 0
     assert files.agg(F.sum("row_count")).first()[0] == feed.raw_logs().count()
-    [totals] = tables.read_table(spark, f"{base}/totals").collect()
+    [totals] = tables.read_table(spark, f"{base}_totals").collect()
     assert totals.counted > 0 and totals.difference == 0
-    assert tables.read_table(spark, f"{base}/undated").count() == files.filter("file_date is null").count() > 0
+    assert tables.read_table(spark, f"{base}_undated").count() == files.filter("file_date is null").count() > 0
 
 
 def test_reconciliation_matches_its_statement(spark, sf0001):
@@ -98,11 +98,11 @@ def test_reconciliation_matches_its_statement(spark, sf0001):
 
 
 def test_delivering_files_again_changes_no_profile(spark, sf0001):
-    feed, base = Feed(spark, sf0001), work_location(spark, "feeds")
+    feed, base = Feed(spark, sf0001), work_table(spark, "feeds")
     again = lambda df: df.union(df.withColumn("file_path", F.concat(F.lit("again/"), "file_path")))
     jobs.run_all_feeds(spark, again(feed.raw_logs()), again(feed.log_lines()), feed.app_categories(), base)
     rows = lambda df: sorted(map(tuple, df.collect()), key=str)
-    assert rows(tables.read_table(spark, f"{base}/gold")) == rows(jobs.gold_all_feeds_job(spark, sf0001))
+    assert rows(tables.read_table(spark, f"{base}_gold")) == rows(jobs.gold_all_feeds_job(spark, sf0001))
 
 
 def test_own_categories_keep_contracts_and_segments(spark, sf0001):
@@ -135,6 +135,8 @@ def test_churn_risk_ranks_contracts_and_ignores_later_rows(spark, sf01):
     before, after = ({r.Contract: r for r in score(d).collect()} for d in (days, later))
     assert all(before[c].risk == pytest.approx(after[c].risk) for c in before)
     assert before["C7"].stopped and not after["C7"].stopped
+    recent = spark.createDataFrame([("C1", dt.date(2025, 6, 15)), ("C2", dt.date(2025, 6, 25))], days.schema)
+    assert score(recent).collect() == [("C1", 0.5, True)]
 
 
 def test_backdated_history_has_no_overlaps(spark, sf0001):

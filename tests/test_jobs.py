@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from viewlytics.plans import jobs, oracle
-from viewlytics.session import work_location
-from viewlytics.sinks import fs, maintenance, tables
+from viewlytics.session import work_table
+from viewlytics.sinks import maintenance, tables
 
 BRONZE_JOBS = {
     "bronze_load": jobs.bronze_load,
@@ -37,26 +37,24 @@ def test_json_ingest_quarantine(spark, sf01):
     assert_same_rows(jobs.json_ingest_quarantine(spark, sf01), sf01, oracle.statement("json_ingest_quarantine"))
 
 
-def _files_per_day(spark, location):
+def _files_per_day(spark, name):
     out = {}
-    for path in tables.data_paths(spark, location):
-        for f, _ in fs.data_files(spark, path):
-            day = f.split("Date=")[1].split("/")[0]
-            out.setdefault(day, []).append(f)
+    for f in tables.files(spark, name):
+        out.setdefault(f.split("Date=")[1].split("/")[0], []).append(f)
     return out
 
 
 def test_optimize_compacts_and_clusters(spark, sf01):
     from viewlytics.plans.feed import Feed
 
-    location = work_location(spark, "bronze-test")
+    name = work_table(spark, "bronze_test")
     bronze = Feed(spark, sf01).bronze()
     # many small files per day, as a load without clustering writes them
-    tables.write_table(bronze.repartition(16), location, "overwrite", partition_by=["Date"])
-    before = _files_per_day(spark, location)
-    rows_before = tables.read_table(spark, location).groupBy(*tables.read_table(spark, location).columns).count()
-    maintenance.optimize(spark, location)
-    after = _files_per_day(spark, location)
+    tables.write_table(bronze.repartition(16), name, "overwrite", partition_by=["Date"])
+    before = _files_per_day(spark, name)
+    rows_before = tables.read_table(spark, name).groupBy(*tables.read_table(spark, name).columns).count()
+    maintenance.optimize(spark, name)
+    after = _files_per_day(spark, name)
     for day, files in before.items():
         assert len(after[day]) < len(files) or len(files) == 1
     # per-file Contract ranges inside a day do not overlap
@@ -74,47 +72,46 @@ def test_optimize_compacts_and_clusters(spark, sf01):
         spans = sorted(s for s in spans if s[0] is not None)
         for (lo1, hi1), (lo2, hi2) in zip(spans, spans[1:]):
             assert hi1 <= lo2
-    rows_after = tables.read_table(spark, location).groupBy(*tables.read_table(spark, location).columns).count()
+    rows_after = tables.read_table(spark, name).groupBy(*tables.read_table(spark, name).columns).count()
     assert rows_before.exceptAll(rows_after).count() == 0 and rows_after.exceptAll(rows_before).count() == 0
 
 
 def test_save_modes(spark):
-    location = work_location(spark, "modes-test")
+    name = work_table(spark, "modes_test")
     a = spark.createDataFrame([(1, "a")], "k int, v string")
     b = spark.createDataFrame([(2, "b")], "k int, v string")
-    assert tables.write_table(a, location, "error") == 0
+    assert tables.write_table(a, name, "error")
     with pytest.raises(tables.TableExistsError):
-        tables.write_table(a, location, "error")
-    assert tables.write_table(b, location, "ignore") is None
-    tables.write_table(b, location, "append")
+        tables.write_table(a, name, "error")
+    assert not tables.write_table(b, name, "ignore")
+    tables.write_table(b, name, "append")
     with pytest.raises(tables.SchemaMismatchError):
-        tables.write_table(b.withColumn("x", F.lit(1)), location, "append")
-    assert sorted(r["k"] for r in tables.read_table(spark, location).collect()) == [1, 2]
-    tables.write_table(b, location, "overwrite")
-    assert [r["k"] for r in tables.read_table(spark, location).collect()] == [2]
-    # earlier versions stay readable
-    assert sorted(r["k"] for r in tables.read_table(spark, location, version=1).collect()) == [1, 2]
+        tables.write_table(b.withColumn("x", F.lit(1)), name, "append")
+    assert sorted(r["k"] for r in tables.read_table(spark, name).collect()) == [1, 2]
+    tables.write_table(b, name, "overwrite")
+    assert [r["k"] for r in tables.read_table(spark, name).collect()] == [2]
+    assert spark.sql(f"SELECT k FROM {name}").collect() == [(2,)]
 
 
 def test_failed_write_keeps_previous_version(spark):
-    location = work_location(spark, "fail-test")
-    tables.write_table(spark.createDataFrame([(1,)], "k int"), location, "error")
+    name = work_table(spark, "fail_test")
+    tables.write_table(spark.createDataFrame([(1,)], "k int"), name, "error")
     bad = spark.range(5).select(F.raise_error(F.lit("boom")).cast("int").alias("k"))
     with pytest.raises(Exception):
-        tables.write_table(bad, location, "overwrite")
-    assert [r["k"] for r in tables.read_table(spark, location).collect()] == [1]
+        tables.write_table(bad, name, "overwrite")
+    assert [r["k"] for r in tables.read_table(spark, name).collect()] == [1]
 
 
 def test_replace_partitions_leaves_other_days(spark):
-    location = work_location(spark, "parts-test")
+    name = work_table(spark, "parts_test")
     d1, d2 = dt.date(2025, 6, 1), dt.date(2025, 6, 2)
     first = spark.createDataFrame([(d1, 1), (d2, 2)], "Date date, v int")
-    tables.write_table(first, location, "error", partition_by=["Date"])
-    old_files = set(f for p in tables.data_paths(spark, location) for f, _ in fs.data_files(spark, p))
-    tables.replace_partitions(spark.createDataFrame([(d2, 20), (d2, 21)], "Date date, v int"), location, "Date")
-    rows = sorted((r["Date"], r["v"]) for r in tables.read_table(spark, location).collect())
+    tables.write_table(first, name, "error", partition_by=["Date"])
+    old_files = {f for f in tables.files(spark, name) if "2025-06-01" in f}
+    tables.replace_partitions(spark.createDataFrame([(d2, 20), (d2, 21)], "Date date, v int"), name, "Date")
+    rows = sorted((r["Date"], r["v"]) for r in tables.read_table(spark, name).collect())
     assert rows == [(d1, 1), (d2, 20), (d2, 21)]
-    new_files = set(f for p in tables.data_paths(spark, location) for f, _ in fs.data_files(spark, p))
+    new_files = set(tables.files(spark, name))
     assert old_files <= new_files
 
 
@@ -122,24 +119,24 @@ def test_direct_job_rerun_and_registration(spark, sf0001):
     from viewlytics.plans.feed import Feed
 
     feed = Feed(spark, sf0001)
-    location = work_location(spark, "gold-rerun")
-    name = jobs.run_direct_job(spark, feed.raw_logs(), feed.app_categories(), location, database="rerun_db")
+    gold = work_table(spark, "gold_rerun")
+    name = jobs.run_direct_job(spark, feed.raw_logs(), feed.app_categories(), gold, database="rerun_db")
     first = spark.table(name).collect()
-    name2 = jobs.run_direct_job(spark, feed.raw_logs(), feed.app_categories(), location, database="rerun_db")
+    name2 = jobs.run_direct_job(spark, feed.raw_logs(), feed.app_categories(), gold, database="rerun_db")
     assert name == name2
     assert sorted(map(tuple, spark.table(name).collect())) == sorted(map(tuple, first))
 
 
 def test_zorder_narrows_files_for_either_column(spark):
-    location = work_location(spark, "zorder-test")
+    name = work_table(spark, "zorder_test")
     grid = spark.range(64 * 64).select(
         F.lit(dt.date(2025, 6, 1)).alias("Date"),
         F.format_string("C%03d", (F.col("id") / 64).cast("int")).alias("Contract"),
         (F.col("id") % 64).cast("int").alias("Box"),
     )
-    tables.write_table(grid.repartition(16), location, "error", partition_by=["Date"])
-    maintenance.optimize(spark, location, ["Contract", "Box"], zorder=True, min_files=16)
-    files = [f for p in tables.data_paths(spark, location) for f, _ in fs.data_files(spark, p)]
+    tables.write_table(grid.repartition(16), name, "error", partition_by=["Date"])
+    maintenance.optimize(spark, name, ["Contract", "Box"], zorder=True, min_files=16)
+    files = tables.files(spark, name)
     stats = (
         spark.read.parquet(*files)
         .withColumn("f", F.input_file_name())
@@ -151,56 +148,80 @@ def test_zorder_narrows_files_for_either_column(spark):
     by_contract = sum(1 for r in stats if r["c0"] <= "C010" <= r["c1"])
     by_box = sum(1 for r in stats if r["b0"] <= 10 <= r["b1"])
     assert by_contract <= 4 and by_box <= 4
-    assert tables.read_table(spark, location).count() == 64 * 64
+    assert tables.read_table(spark, name).count() == 64 * 64
 
 
 def test_many_partition_replacements_stay_readable(spark):
-    location = work_location(spark, "compact-test")
+    name = work_table(spark, "replaced_test")
     for i in range(10):
         day = dt.date(2025, 6, 1 + i % 3)
-        tables.replace_partitions(spark.createDataFrame([(day, i)], "Date date, v int"), location, "Date", meta={"batch_id": i})
-    m = tables.manifest(spark, location)
-    assert len(m["parts"]) <= 4 and m["meta"]["batch_id"] == 9
-    rows = sorted((r["Date"].day, r["v"]) for r in tables.read_table(spark, location).collect())
+        tables.replace_partitions(spark.createDataFrame([(day, i)], "Date date, v int"), name, "Date", marks={"batch_id": i})
+    assert len(tables.files(spark, name)) == 3 and tables.marks(spark, name)["batch_id"] == "9"
+    rows = sorted((r["Date"].day, r["v"]) for r in tables.read_table(spark, name).collect())
     assert rows == [(1, 9), (2, 7), (3, 8)]
+    tables.replace_partitions(spark.createDataFrame([], "Date date, v int"), name, "Date", values=[dt.date(2025, 6, 2)], drop=[dt.date(2025, 6, 3)])
+    assert [r["v"] for r in tables.read_table(spark, name).collect()] == [9]
+
+
+def test_overlapping_writers_lose_nothing(spark):
+    name = work_table(spark, "writers_test")
+    day = lambda d, v: spark.createDataFrame([(dt.date(2025, 6, d), v)], "Date date, v int")
+    values = lambda: sorted(r.v for r in tables.read_table(spark, name).collect())
+    tables.write_table(day(1, 1), name, partition_by=["Date"])
+    seen = tables.files(spark, name)
+    # another writer appends while the first one still works on the rows that it read
+    tables.write_table(day(2, 2), name, "append")
+    with pytest.raises(tables.TableChangedError):
+        tables.write_table(day(1, 10), name, "overwrite", partition_by=["Date"], based_on=seen)
+    assert values() == [1, 2]
+    tables.replace_partitions(day(1, 10), name, "Date")
+    tables.write_table(day(1, 11), name, "append")
+    assert values() == [2, 10, 11]
+
+
+def test_a_table_without_partitions_is_clustered(spark):
+    name = work_table(spark, "flat_test")
+    tables.write_table(spark.range(1000).selectExpr("id % 7 as Contract", "id").repartition(9), name)
+    maintenance.optimize(spark, name)
+    assert len(tables.files(spark, name)) == 1 and tables.read_table(spark, name).count() == 1000
 
 
 def test_gold_history_restarts_after_last_applied_day(spark, sf0001):
     from viewlytics.plans.feed import Feed
 
     feed = Feed(spark, sf0001)
-    location = work_location(spark, "gold-history-restart")
-    first = jobs.run_gold_history(spark, feed.raw_logs(), feed.app_categories(), location, last_report_day=dt.date(2025, 6, 10))
+    name = work_table(spark, "gold_history_restart")
+    first = jobs.run_gold_history(spark, feed.raw_logs(), feed.app_categories(), name, last_report_day=dt.date(2025, 6, 10))
     assert first[0] == dt.date(2025, 6, 2) and first[-1] == dt.date(2025, 6, 10)
-    assert jobs.run_gold_history(spark, feed.raw_logs(), feed.app_categories(), location, last_report_day=dt.date(2025, 6, 10)) == []
-    rest = jobs.run_gold_history(spark, feed.raw_logs(), feed.app_categories(), location)
+    assert jobs.run_gold_history(spark, feed.raw_logs(), feed.app_categories(), name, last_report_day=dt.date(2025, 6, 10)) == []
+    rest = jobs.run_gold_history(spark, feed.raw_logs(), feed.app_categories(), name)
     assert rest[0] == dt.date(2025, 6, 11) and rest[-1] == dt.date(2025, 7, 1)
-    resumed = jobs.read_gold_history(spark, location)
+    resumed = jobs.read_gold_history(spark, name)
     whole = jobs.gold_scd2_daily(spark, sf0001)
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
 
 
 def test_zorder_spreads_a_hot_value(spark):
-    location = work_location(spark, "zorder-hot")
+    name = work_table(spark, "zorder_hot")
     hot = spark.range(6000).select(
         F.lit(dt.date(2025, 6, 1)).alias("Date"),
         F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("C%04d", F.col("id"))).alias("Contract"),
         (F.col("id") % 50).cast("int").alias("Box"),
     )
-    tables.write_table(hot, location, "error", partition_by=["Date"])
-    maintenance.optimize(spark, location, ["Contract", "Box"], zorder=True, min_files=12)
-    files = [f for p in tables.data_paths(spark, location) for f, _ in fs.data_files(spark, p)]
+    tables.write_table(hot, name, "error", partition_by=["Date"])
+    maintenance.optimize(spark, name, ["Contract", "Box"], zorder=True, min_files=12)
+    files = tables.files(spark, name)
     per_file = spark.read.parquet(*files).withColumn("f", F.input_file_name()).filter(F.col("Contract") == "HOT").groupBy("f").count().collect()
     assert len(per_file) >= 2
     assert max(r["count"] for r in per_file) < 2000
-    assert tables.read_table(spark, location).count() == 6000
+    assert tables.read_table(spark, name).count() == 6000
 
 
 def test_zorder_keeps_rows_of_many_values(spark):
-    location = work_location(spark, "zorder-many")
+    name = work_table(spark, "zorder_many")
     grid = spark.range(2000).select(
         F.lit(dt.date(2025, 6, 1)).alias("Date"), F.format_string("C%04d", F.col("id")).alias("Contract"), (F.col("id") % 7).cast("int").alias("Box")
     )
-    tables.write_table(grid, location, "error", partition_by=["Date"])
-    maintenance.optimize(spark, location, ["Contract", "Box"], zorder=True, min_files=8)
-    assert tables.read_table(spark, location).count() == 2000
+    tables.write_table(grid, name, "error", partition_by=["Date"])
+    maintenance.optimize(spark, name, ["Contract", "Box"], zorder=True, min_files=8)
+    assert tables.read_table(spark, name).count() == 2000

@@ -41,3 +41,23 @@ def test_scan_reads_only_needed_fields(spark, sf01):
     plan = _plan(profile.category_pivot(spark, sf01))
     schema = [line for line in plan.splitlines() if "FileScan parquet" in line and "view_logs" in line][0]
     assert "Mac" not in schema and "_id" not in schema
+
+
+@pytest.mark.parametrize("name", ["category_pivot", "rfm_metrics"])
+def test_monthly_jobs_open_only_files_of_the_month(spark, tmp_path, name):
+    app = "struct('C01' as Contract, 'M' as Mac, 5L as TotalDuration, 'VOD' as AppName) as _source"
+    rows = spark.range(400).selectExpr(
+        "concat('logs/', date_format(date'2024-07-01' + int(id), 'yyyyMMdd'), '.json') as file_path", "timestamp_ntz'2025-07-01' as file_modified",
+        "'i' as _index", "'t' as _type", "string(id) as _id", "1L as _score", app,
+    )
+    rows.repartitionByRange(20, "file_path").write.parquet(f"{tmp_path}/view_logs.parquet")
+    spark.createDataFrame([("VOD", "MovieDuration")], "app_name string, category string").write.parquet(f"{tmp_path}/app_categories.parquet")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        out = JOBS[name](spark, str(tmp_path))
+        scan = next(line for line in _plan(out).splitlines() if "FileScan parquet" in line and "view_logs" in line)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = scan.split("PushedFilters")[1]
+    assert "In(file_path" in pushed and "20250615.json" in pushed and "20250531.json" not in pushed
+    assert [r.Contract for r in out.collect()] == ["C01"]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from viewlytics.operators import scd2
 from viewlytics.plans import dimension
-from viewlytics.session import work_location
+from viewlytics.plans.feed import Feed
+from viewlytics.session import work_table
 from viewlytics.sinks import tables
 
 HIST = "Contract string, Plan string, Region string, Device string, is_current boolean, effective_time timestamp_ntz, end_time timestamp_ntz"
@@ -110,16 +111,30 @@ def test_replay_matches_day_by_day_loop(spark, data_dir, folder):
 
 
 def test_replay_restart_skips_applied_days(spark, sf01):
-    from viewlytics.plans.feed import Feed
-
-    feed = Feed(spark, sf01)
-    location = work_location(spark, "replay-restart")
-    tables.write_table(feed.history(), location, "error")
-    first = dimension.run_replay(spark, location, feed.updates())
-    assert first is not None
-    assert dimension.run_replay(spark, location, feed.updates()) is None
-    current = tables.read_table(spark, location)
-    assert current.filter(F.col("is_current")).groupBy("Contract").count().filter("count > 1").count() == 0
+    feed, name = Feed(spark, sf01), work_table(spark, "replay_restart")
+    history, updates = feed.history(), feed.updates()
+    middle = updates.selectExpr("percentile_approx(unix_date(date(effective_time)), 0.5)").first()[0]
+    dimension.run_replay(spark, history, updates.filter(F.unix_date(F.to_date("effective_time")) <= middle), name)
+    files = set(tables.files(spark, name))
+    got = dimension.run_replay(spark, history, updates, name)
+    assert files < set(tables.files(spark, name))
+    assert rows(got) == rows(dimension.scd2_replay_batches(spark, sf01))
+    whole = tables.files(spark, name)
+    dimension.run_replay(spark, history, updates, name)
+    assert tables.files(spark, name) == whole
+
+
+def test_own_names_of_validity_columns(spark):
+    at, day = dt.datetime(2022, 5, 2), dt.datetime(2022, 5, 30)
+    history = spark.createDataFrame([("a", 1, True, at, None)], "k string, v int, live boolean, since timestamp_ntz, until timestamp_ntz")
+    updates = spark.createDataFrame([("a", 2, day), ("b", 3, day), (None, 4, day)], "k string, v int, since timestamp_ntz")
+    name = work_table(spark, "own_names")
+    tables.write_table(history, name)
+    done = dimension.run_scd2_upsert(spark, name, updates, f"{name}_aside", "k", ["v"], ("live", "since", "until"))
+    assert (done.inserted, done.closed, done.quarantined) == (2, 1, 1)
+    got = tables.read_table(spark, name)
+    assert got.columns == history.columns
+    assert sorted(map(tuple, got.collect())) == [("a", 1, False, at, day), ("a", 2, True, day, None), ("b", 3, True, day, None)]
 
 
 STORE_HISTORY = "store int, manager string, floor double, is_current boolean, effective_time timestamp_ntz, end_time timestamp_ntz"

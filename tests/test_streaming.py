@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from viewlytics.operators import gold
 from viewlytics.operators import activity
 from viewlytics.schemas import DEFAULT_APP_CATEGORIES
+from viewlytics.session import work_table
 from viewlytics.sinks import tables
 from viewlytics.sources.logs import read_log_files, to_bronze
 from viewlytics.streaming import jobs as sj
@@ -44,10 +45,10 @@ def _land(root, upto):
 
 
 @pytest.fixture()
-def run(tmp_path):
+def run(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    return sj.StreamRun(landing=str(landing), output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"), max_files_per_trigger=1)
+    return sj.StreamRun(landing=str(landing), output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"), table=work_table(spark, "stream"), max_files_per_trigger=1)
 
 
 def _batch_bronze(spark, landing):
@@ -76,7 +77,7 @@ def test_daily_totals_survive_restart(spark, run):
     _land(run.landing, 6)
     sj.daily_totals(spark, run, DEFAULT_APP_CATEGORIES)
     want = activity.daily_category_watch(_batch_bronze(spark, run.landing), DEFAULT_APP_CATEGORIES)
-    assert _rows(sj.read_daily_totals(spark, run.output)) == _rows(want.select("Date", "category", "watch", "row_count", "contracts"))
+    assert _rows(sj.read_totals(spark, run.table)) == _rows(want.select("Date", "category", "watch", "row_count", "contracts"))
 
 
 def test_watermark_drops_late_file_and_reports_it(spark, run):
@@ -86,13 +87,13 @@ def test_watermark_drops_late_file_and_reports_it(spark, run):
     sj.totals_with_watermark(spark, run, DEFAULT_APP_CATEGORIES, watermark_days=2)
     kept = to_bronze(read_log_files(spark, run.landing).filter(F.col("file_path") != "feed/late/20250601.json"))
     want = activity.daily_category_watch(kept, DEFAULT_APP_CATEGORIES)
-    got = tables.read_table(spark, f"{run.output}/totals").select("Date", "category", "watch", "row_count", "contracts")
+    got = sj.read_totals(spark, run.table)
     assert _rows(got) == _rows(want.select("Date", "category", "watch", "row_count", "contracts"))
-    dropped = [(r["file_path"], r["Date"]) for r in tables.read_table(spark, f"{run.output}/dropped").collect()]
+    dropped = [(r["file_path"], r["Date"]) for r in tables.read_table(spark, f"{run.table}_dropped").collect()]
     assert dropped == [("feed/late/20250601.json", dt.date(2025, 6, 1))]
     # days behind the watermark no longer hold state
-    live = tables.meta(spark, f"{run.output}/contract_days")["live_days"]
-    assert "2025-06-01" not in live and "2025-06-05" in live
+    live = {r.Date.day for r in tables.read_table(spark, f"{run.table}_contract_days").collect()}
+    assert live == {3, 5}
 
 
 def test_contract_totals_upsert(spark, run):
@@ -100,7 +101,7 @@ def test_contract_totals_upsert(spark, run):
     sj.contract_totals(spark, run, DEFAULT_APP_CATEGORIES, buckets=4)
     _land(run.landing, 6)
     sj.contract_totals(spark, run, DEFAULT_APP_CATEGORIES, buckets=4)
-    got = {r["Contract"]: (r["MovieDuration"], r["SportDuration"], r["SumDuration"]) for r in sj.read_contract_totals(spark, run.output).collect()}
+    got = {r["Contract"]: (r["MovieDuration"], r["SportDuration"], r["SumDuration"]) for r in sj.read_contract_totals(spark, run.table).collect()}
     assert got == {"AA1": (17, 0, 19), "BB2": (0, 15, 15), "CC3": (0, 0, 8), "DD4": (0, 0, 4), "EE5": (6, 0, 6)}
 
 
@@ -110,7 +111,7 @@ def test_dedup_and_active_contracts(spark, run):
     ids = [r["Id"] for r in spark.read.parquet(f"{run.output}/bronze").collect()]
     assert sorted(ids) == sorted({f"id{i}" for i in [1, 2, 3, 4, 5, 6, 7, 9, 10, 11]})
     sj.active_contracts(spark, run)
-    got = dict((r["Date"], r["active"]) for r in tables.read_table(spark, f"{run.output}/active").collect())
+    got = dict((r["Date"], r["active"]) for r in tables.read_table(spark, f"{run.table}_active").collect())
     assert got == {dt.date(2025, 6, 1): 3, dt.date(2025, 6, 2): 2, dt.date(2025, 6, 3): 2, dt.date(2025, 6, 5): 2}
 
 
@@ -146,7 +147,7 @@ def test_replayed_watermark_batch_is_not_counted_twice(spark, tmp_path):
     landing.mkdir()
     _land(str(landing), 6)
     raw = read_log_files(spark, str(landing))
-    out = str(tmp_path / "out")
+    out = work_table(spark, "watermark")
     order = [rel for rel, _, _ in ARRIVALS]
     for i, rel in enumerate(order):
         batch = raw.filter(F.col("file_path") == rel)
@@ -154,9 +155,9 @@ def test_replayed_watermark_batch_is_not_counted_twice(spark, tmp_path):
         sj.apply_watermark_batch(batch, i, out, DEFAULT_APP_CATEGORIES)  # replay after a failure
     kept = to_bronze(raw.filter(F.col("file_path") != "feed/late/20250601.json"))
     want = activity.daily_category_watch(kept, DEFAULT_APP_CATEGORIES)
-    got = tables.read_table(spark, f"{out}/totals").select("Date", "category", "watch", "row_count", "contracts")
+    got = sj.read_totals(spark, out)
     assert _rows(got) == _rows(want.select("Date", "category", "watch", "row_count", "contracts"))
-    assert [r["file_path"] for r in tables.read_table(spark, f"{out}/dropped").collect()] == ["feed/late/20250601.json"]
+    assert [r["file_path"] for r in tables.read_table(spark, f"{out}_dropped").collect()] == ["feed/late/20250601.json"]
 
 
 def test_live_gold_equals_a_rebuild_after_every_stop(spark, run):
@@ -165,4 +166,26 @@ def test_live_gold_equals_a_rebuild_after_every_stop(spark, run):
         _land(run.landing, upto)
         sj.live_gold(spark, run, DEFAULT_APP_CATEGORIES, dt.date(2025, 7, 1), **month)
         whole = gold.gold_table(_batch_bronze(spark, run.landing), DEFAULT_APP_CATEGORIES, dt.date(2025, 7, 1), **month)
-        assert _rows(tables.read_table(spark, f"{run.output}/gold")) == _rows(whole) != []
+        assert _rows(tables.read_table(spark, f"{run.table}_gold")) == _rows(whole) != []
+
+
+def test_a_day_accepted_and_overtaken_in_one_trigger_is_released(spark, run):
+    _land(run.landing, 5)
+    raw = read_log_files(spark, run.landing)
+    for _ in range(2):  # the second time after a stop
+        sj.apply_watermark_batch(raw, 0, run.table, DEFAULT_APP_CATEGORIES)
+        assert {r.Date.day for r in tables.read_table(spark, f"{run.table}_contract_days").collect()} == {3, 5}
+        want = activity.daily_category_watch(to_bronze(raw), DEFAULT_APP_CATEGORIES)
+        assert _rows(sj.read_totals(spark, run.table)) == _rows(want.select("Date", "category", "watch", "row_count", "contracts"))
+
+
+def test_the_first_file_with_an_id_decides(spark, run):
+    for hours, (rel, app) in enumerate([("20250603.json", "VOD"), ("20250601.json", "SPORT"), ("20250602.json", "CHILD")]):
+        path = os.path.join(run.landing, rel)
+        with open(path, "w") as f:
+            f.write("\n".join([_line(1, "AA1", app, 1), _line(hours + 10, "AA1", app, 1)]))
+        os.utime(path, (1_751_400_000 + hours, 1_751_400_000 + hours))
+    run.max_files_per_trigger = None
+    sj.dedup_by_id(spark, run)
+    got = {r.Id: r.AppName for r in spark.read.parquet(f"{run.output}/bronze").collect()}
+    assert got == {"id1": "VOD", "id10": "VOD", "id11": "SPORT", "id12": "CHILD"}

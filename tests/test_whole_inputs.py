@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from viewlytics.functions.json_total import json_map_total
 from viewlytics.operators.viewing import category_pivot, counted_viewing
 from viewlytics.plans import jobs, profile, reports
-from viewlytics.session import work_location
-from viewlytics.sinks import fs, tables
+from viewlytics.session import work_table
+from viewlytics.sinks import tables
 from viewlytics.sources.lines import parse_lines
 
 
@@ -22,39 +22,16 @@ def test_large_mappings_and_new_categories_count(spark):
 
 
 def test_rows_without_a_partition_value_survive_a_replacement(spark):
-    location = work_location(spark, "null-partition")
+    name = work_table(spark, "null_partition")
     first = spark.createDataFrame([(dt.date(2025, 6, 1), 1), (dt.date(2025, 6, 2), 2), (None, 3)], "Date date, v int")
-    tables.write_table(first, location, partition_by=["Date"])
-    values = lambda: sorted(r.v for r in tables.read_table(spark, location).collect())
-    tables.replace_partitions(first.where("v = 1").withColumn("v", F.lit(10)), location, "Date", values=[dt.date(2025, 6, 1)])
+    tables.write_table(first, name, partition_by=["Date"])
+    values = lambda: sorted(r.v for r in tables.read_table(spark, name).collect())
+    tables.replace_partitions(first.where("v = 1").withColumn("v", F.lit(10)), name, "Date", values=[dt.date(2025, 6, 1)])
     assert values() == [2, 3, 10]
-    tables.replace_partitions(first.where("v = 3").withColumn("v", F.lit(30)), location, "Date")
+    tables.replace_partitions(first.where("v = 3").withColumn("v", F.lit(30)), name, "Date")
     assert values() == [2, 10, 30]
 
 
-def test_stopped_commit_leaves_the_old_version_readable(spark, monkeypatch):
-    location = work_location(spark, "stopped-commit")
-    rows = spark.range(3)
-    tables.write_table(rows, location)
-
-    class Stopped(Exception):
-        pass
-
-    def stop(*_):
-        raise Stopped
-
-    with monkeypatch.context() as patch:
-        # stops between creating the draft and filling it
-        patch.setattr(fs, "bytearray", stop, raising=False)
-        with pytest.raises(Stopped):
-            tables.write_table(spark.range(5), location, "overwrite")
-    assert tables.read_table(spark, location).count() == 3
-    tables.write_table(spark.range(5), location, "overwrite")
-    assert tables.read_table(spark, location).count() == 5
-    taken = f"{location}/_manifests/00000001.json"
-    assert fs.write_new_file(spark, taken, "x") is False
-
-
 def test_text_behind_an_object_is_an_error(spark):
     lines = ['{"_id":"a"}', '{"_id":"a"} behind', '{"_id":"a"}{"_id":"b"}', '{"_id":"a"},{"_id":"b"}', '{"_id":"a"}] x', '{"_id":"a"}} x', "[]"]
     rows = spark.createDataFrame([("20250601.json", k, x) for k, x in enumerate(lines)], "file_path string, line_no long, line string")

@@ -54,3 +54,12 @@ def day_range(start: str | dt.date, end: str | dt.date) -> list[dt.date]:
 def midnight(day: str | dt.date) -> Column:
     """Zone-free timestamp at the start of a day, as a literal column."""
     return F.lit(parse_day(day)).cast("timestamp_ntz")
+
+
+def in_window(rows: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Rows with ``start <= Date <= end``; a missing end is open."""
+    if start is not None:
+        rows = rows.filter(F.col("Date") >= F.lit(start))
+    if end is not None:
+        rows = rows.filter(F.col("Date") <= F.lit(end))
+    return rows

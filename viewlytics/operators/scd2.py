@@ -33,6 +33,20 @@ class Scd2InputError(ValueError):
     pass
 
 
+#: Names of the flag, start and end of a version, as the rules of one batch use them.
+VALIDITY = ("is_current", "effective_time", "end_time")
+
+
+def standard_names(df: DataFrame, validity: Sequence[str]) -> DataFrame:
+    """A history or its updates with validity columns renamed from ``validity`` to those used here."""
+    return df.withColumnsRenamed(dict(zip(validity, VALIDITY, strict=True)))
+
+
+def own_names(df: DataFrame, validity: Sequence[str]) -> DataFrame:
+    """The other way round."""
+    return df.withColumnsRenamed(dict(zip(VALIDITY, validity, strict=True)))
+
+
 def _names(key: str, attrs: Sequence[str]) -> tuple[list[str], list[str]]:
     hist = [key, *attrs, "is_current", "effective_time", "end_time"]
     upd = [key, *attrs, "effective_time"]
@@ -224,12 +238,19 @@ def upsert(
     attrs: Sequence[str] = DIMENSION_ATTRIBUTES,
     *,
     version_unchanged: bool = False,
+    validity: Sequence[str] = VALIDITY,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(new history, staged changes, quarantine) of one batch; inputs are checked first."""
+    """(new history, staged changes, quarantine) of one batch; inputs are checked first.
+
+    ``validity`` names the flag, start and end columns of the history; updates
+    carry the start.
+    """
+    history, updates = standard_names(history, validity), standard_names(updates, validity)
     check_inputs(history, updates, key, attrs)
     classified = classify(history, updates, key, attrs, version_unchanged=version_unchanged)
     staged = staged_changes(classified, key, attrs)
-    return apply_changes(history, staged, key, attrs), staged, quarantine(classified, key, attrs)
+    results = apply_changes(history, staged, key, attrs), staged, quarantine(classified, key, attrs)
+    return tuple(own_names(x, validity) for x in results)
 
 
 def matched_versions(history: DataFrame, updates: DataFrame, key: str = DIMENSION_KEY, attrs: Sequence[str] = DIMENSION_ATTRIBUTES) -> DataFrame:
@@ -295,10 +316,10 @@ def keyed_upsert(target: DataFrame, source: DataFrame, key: str = DIMENSION_KEY)
     return target.join(source.select(key), key, "left_anti").unionByName(source)
 
 
-def replay_daily(
+def daily_versions(
     history: DataFrame, updates: DataFrame, key: str = DIMENSION_KEY, attrs: Sequence[str] = DIMENSION_ATTRIBUTES
 ) -> DataFrame:
-    """The history after applying the updates one calendar day at a time, in day order.
+    """Versions (key, attributes, effective_time) that open when updates are applied one calendar day at a time.
 
     Same rules as one batch per day.  Days need no loop: within a day the
     rules look at one update per key, and across days a key's valid updates
@@ -309,12 +330,10 @@ def replay_daily(
     * the version an update meets is the one left by the key's previous
       valid update (an unchanged update leaves attributes equal to it).
 
-    A window over each key's valid updates, ordered by time, therefore finds
-    which ones open a version, where each version ends, and the time at
-    which the version current before the first day closes.
+    So a window over each key's valid updates finds which ones open a version.
     """
     attrs = list(attrs)
-    hist_cols, upd_cols = _names(key, attrs)
+    _, upd_cols = _names(key, attrs)
     u = updates.select(*upd_cols).distinct().filter(F.col(key).isNotNull()).withColumn("__day", F.to_date("effective_time"))
     per_day = u.groupBy(key, "__day").agg(
         F.count(F.lit(1)).alias("__n"), F.min(F.struct(*[F.col(a) for a in attrs], F.col("effective_time"))).alias("__u")
@@ -330,31 +349,32 @@ def replay_daily(
     before = [F.when(first, F.col(f"cur_{a}")).otherwise(p) for a, p in zip(attrs, prev)]
     had_version = F.col("cur_eff").isNotNull() | ~first
     opens = ~had_version | any_changed([F.col(a) for a in attrs], before)
-    flagged = valid.withColumn("__opens", opens)
-    opened = flagged.filter("__opens")
-    w2 = Window.partitionBy(key).orderBy("effective_time")
-    versions = opened.select(
-        key,
-        *attrs,
-        F.lead("effective_time").over(w2).isNull().alias("is_current"),
-        F.col("effective_time").cast("timestamp_ntz").alias("effective_time"),
-        F.lead("effective_time").over(w2).cast("timestamp_ntz").alias("end_time"),
-        "cur_eff",
-    )
-    first_open = versions.groupBy(key).agg(F.min("effective_time").alias("__end"), F.first("cur_eff").alias("__cur_eff"))
-    closes = first_open.filter(F.col("__cur_eff").isNotNull()).select(
-        key, F.col("__cur_eff").alias("effective_time"), "__end"
-    )
-    kept = history.select(*hist_cols).join(closes, [key, "effective_time"], "left")
-    closed_now = F.col("__end").isNotNull()
-    kept = kept.select(
+    return valid.withColumn("__opens", opens).filter("__opens").select(key, *attrs, F.col("effective_time").cast("timestamp_ntz").alias("effective_time"))
+
+
+def continued(history: DataFrame, opened: DataFrame, key: str = DIMENSION_KEY, attrs: Sequence[str] = DIMENSION_ATTRIBUTES) -> DataFrame:
+    """The history with versions that opened since (key, attributes, effective_time); each ends what was current before it."""
+    hist_cols, _ = _names(key, attrs)
+    w = Window.partitionBy(key).orderBy("effective_time")
+    following = F.lead("effective_time").over(w)
+    versions = opened.select(key, *attrs, following.isNull().alias("is_current"), "effective_time", following.alias("end_time"))
+    ends = opened.groupBy(key).agg(F.min("effective_time").alias("__end"))
+    closes = F.col("is_current") & F.col("__end").isNotNull()
+    kept = history.select(*hist_cols).join(ends, key, "left").select(
         key,
         *attrs,
-        F.when(closed_now, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
+        (F.col("is_current") & ~closes).alias("is_current"),
         "effective_time",
-        F.when(closed_now, F.col("__end")).otherwise(F.col("end_time")).alias("end_time"),
+        F.when(closes, F.col("__end")).otherwise(F.col("end_time")).alias("end_time"),
     )
-    return kept.unionByName(versions.select(*hist_cols))
+    return kept.unionByName(versions)
+
+
+def replay_daily(
+    history: DataFrame, updates: DataFrame, key: str = DIMENSION_KEY, attrs: Sequence[str] = DIMENSION_ATTRIBUTES
+) -> DataFrame:
+    """The history after applying the updates one calendar day at a time, in day order."""
+    return continued(history, daily_versions(history, updates, key, attrs), key, attrs)
 
 
 def backdated(

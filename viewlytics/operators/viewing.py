@@ -9,19 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlytics.functions.columns import top_label, valid_contract, zero_if_null
+from viewlytics.functions.dates import in_window
 from viewlytics.operators.mapping import with_category
 from viewlytics.schemas import CATEGORY_COLUMNS
 
 
-def in_window(bronze: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
-    """Rows with ``start <= Date <= end``; a missing end is open."""
-    if start is not None:
-        bronze = bronze.filter(F.col("Date") >= F.lit(start))
-    if end is not None:
-        bronze = bronze.filter(F.col("Date") <= F.lit(end))
-    return bronze
-
-
 def counted_viewing(bronze: DataFrame, mapping: Mapping[str, str] | DataFrame) -> DataFrame:
     """Rows that count as viewing, with their ``category``.
 

@@ -34,9 +34,13 @@ class Feed:
             self._dates = file_dates(self.raw_logs())
         return self._dates
 
-    def bronze(self) -> DataFrame:
-        """Bronze rows, with file dates looked up from the file list."""
-        return to_bronze(self.raw_logs(), dates=self.file_dates())
+    def bronze(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+        """Bronze rows, with file dates looked up from the file list; with ``start`` or ``end`` only files of these days are read."""
+        return to_bronze(self.raw_logs(), dates=self.file_dates(), start=start, end=end)
+
+    def month(self) -> DataFrame:
+        """Bronze rows of the monthly run's log window."""
+        return self.bronze(WINDOW_START, WINDOW_END)
 
     def app_categories(self) -> DataFrame:
         return self.table("app_categories")

@@ -1,10 +1,9 @@
 """Storage jobs: bronze load and optimize, late-day reload, sinks and the two gold pipelines.
 
-Each job works on table locations, so it can be rerun on its own after a
-stop: writes are committed as whole table versions (see
-:mod:`viewlytics.sinks.tables`), and a rerun writes the same rows again.
-The ``(spark, root)`` entry points use fresh locations under the session's
-shared checkpoint folder and return what they stored, read back.
+Each job works on named tables, so it can be rerun on its own after a stop:
+readers see old rows or new ones (see :mod:`viewlytics.sinks.tables`), and a
+rerun writes the same rows again.  The ``(spark, root)`` entry points use new
+tables and return what they stored, read back.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from viewlytics.operators import gold_history
 from viewlytics.operators import quality, validation
 from viewlytics.plans.feed import DIVISOR, REPORT_DATE, WINDOW_END, WINDOW_START, Feed
 from viewlytics.schemas import BRONZE_COLUMNS, GOLD_NULLABLE, GOLD_SCHEMA, GOLD_UNIQUE
-from viewlytics.session import cut_lineage, shared_dir, work_location
+from viewlytics.session import cut_lineage, shared_dir, stored, work_location, work_table
 from viewlytics.sinks import maintenance, tables
 from viewlytics.sources import lines as line_parser
 from viewlytics.sources.logs import mentions_day, to_bronze, undated_files
@@ -32,8 +31,8 @@ RELOAD_CUTOFF = dt.datetime(2025, 7, 1, 12, 0, 0)
 # --- bronze --------------------------------------------------------------
 
 
-def store_bronze(raw: DataFrame, location: str, dates: DataFrame | None = None, files_per_day: int | None = None) -> int:
-    """Overwrite ``location`` with the bronze rows of ``raw``, partitioned by Date.
+def store_bronze(raw: DataFrame, name: str, dates: DataFrame | None = None, files_per_day: int | None = None) -> None:
+    """Overwrite the table ``name`` with the bronze rows of ``raw``, partitioned by Date; ``<name>_undated`` lists the files left out.
 
     Rows are brought together by day before the write, instead of leaving a
     file per day from each reading task; Spark splits days that are large and
@@ -46,36 +45,37 @@ def store_bronze(raw: DataFrame, location: str, dates: DataFrame | None = None,
         placed = bronze.hint("rebalance", "Date")
     else:
         placed = bronze.repartition("Date", F.pmod(F.xxhash64(*BRONZE_COLUMNS), F.lit(files_per_day)))
-    return tables.write_table(placed, location, "overwrite", partition_by=["Date"])
+    tables.write_table(undated_files(raw), f"{name}_undated", "overwrite")
+    tables.write_table(placed, name, "overwrite", partition_by=["Date"])
 
 
 def bronze_load(spark: SparkSession, root: str) -> DataFrame:
     """Store all bronze rows as a Date-partitioned table and read it back."""
     feed = Feed(spark, root)
-    location = work_location(spark, "bronze")
-    store_bronze(feed.raw_logs(), location, feed.file_dates())
-    return tables.read_table(spark, location)
+    name = work_table(spark, "bronze")
+    store_bronze(feed.raw_logs(), name, feed.file_dates())
+    return tables.read_table(spark, name)
 
 
 def bronze_optimize(spark: SparkSession, root: str) -> DataFrame:
     """Store bronze, then compact it and cluster it by Contract within each Date."""
     feed = Feed(spark, root)
-    location = work_location(spark, "bronze")
+    name = work_table(spark, "bronze")
     # a load that left several small files per day, as frequent small loads do
-    store_bronze(feed.raw_logs(), location, feed.file_dates(), files_per_day=8)
-    maintenance.optimize(spark, location)
-    return tables.read_table(spark, location)
+    store_bronze(feed.raw_logs(), name, feed.file_dates(), files_per_day=8)
+    maintenance.optimize(spark, name)
+    return tables.read_table(spark, name)
 
 
 def bronze_zorder(spark: SparkSession, root: str) -> DataFrame:
     """Store bronze as it arrives, then lay it out so that filters on the day and on the contract both read few files."""
-    location = work_location(spark, "bronze")
-    tables.write_table(Feed(spark, root).bronze(), location, "error")
-    maintenance.optimize(spark, location, ["Date", "Contract"], zorder=True, min_files=16)
-    return tables.read_table(spark, location)
+    name = work_table(spark, "bronze")
+    tables.write_table(Feed(spark, root).bronze(), name, "error")
+    maintenance.optimize(spark, name, ["Date", "Contract"], zorder=True, min_files=16)
+    return tables.read_table(spark, name)
 
 
-def reload_days(raw: DataFrame, location: str, cutoff: dt.datetime, dates: DataFrame | None = None) -> list[dt.date]:
+def reload_days(raw: DataFrame, name: str, cutoff: dt.datetime, dates: DataFrame | None = None) -> list[dt.date]:
     """Replace the Date partitions named by files modified at or after ``cutoff``.
 
     Each replaced partition gets the bronze rows of all files of its day,
@@ -86,7 +86,7 @@ def reload_days(raw: DataFrame, location: str, cutoff: dt.datetime, dates: DataF
     days = sorted(r["d"] for r in late_files.filter(F.col("d").isNotNull()).distinct().collect())
     if days:
         rows = to_bronze(raw.filter(mentions_day(F.col("file_path"), days)), dates=dates).filter(F.col("Date").isin(days)).select(*BRONZE_COLUMNS)
-        tables.replace_partitions(rows, location, "Date", values=days)
+        tables.replace_partitions(rows, name, "Date", values=days)
     return days
 
 
@@ -95,20 +95,19 @@ def late_day_reload(spark: SparkSession, root: str) -> DataFrame:
     feed = Feed(spark, root)
     raw = feed.raw_logs()
     at = F.lit(RELOAD_CUTOFF.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    location = work_location(spark, "bronze")
-    store_bronze(raw.filter(F.col("file_modified") < at), location, feed.file_dates())
-    reload_days(raw, location, RELOAD_CUTOFF, feed.file_dates())
-    return tables.read_table(spark, location)
+    name = work_table(spark, "bronze")
+    store_bronze(raw.filter(F.col("file_modified") < at), name, feed.file_dates())
+    reload_days(raw, name, RELOAD_CUTOFF, feed.file_dates())
+    return tables.read_table(spark, name)
 
 
 def json_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Parse raw lines: valid ones to bronze, the rest to a quarantine table."""
-    location = work_location(spark, "line_ingest")
-    line_parser.parse_lines(Feed(spark, root).log_lines()).write.parquet(f"{location}/parsed")
-    parsed = spark.read.parquet(f"{location}/parsed")
-    tables.write_table(line_parser.quarantined(parsed), f"{location}/quarantine", "error")
-    tables.write_table(line_parser.valid_rows(parsed), f"{location}/bronze", "error", partition_by=["Date"])
-    bronze = tables.read_table(spark, f"{location}/bronze")
+    name = work_table(spark, "line_ingest")
+    parsed = stored(line_parser.parse_lines(Feed(spark, root).log_lines()), "parsed-lines")
+    tables.write_table(line_parser.quarantined(parsed), f"{name}_quarantine", "error")
+    tables.write_table(line_parser.valid_rows(parsed), f"{name}_bronze", "error", partition_by=["Date"])
+    bronze = tables.read_table(spark, f"{name}_bronze")
     return bronze.select("file_path", "line_no", *BRONZE_COLUMNS)
 
 
@@ -140,18 +139,18 @@ def sink_table_modes(spark: SparkSession, root: str) -> DataFrame:
     split = F.lit(dt.date(2025, 6, 15))
     a = bronze.filter(F.col("Date") <= split)
     b = bronze.filter(F.col("Date") > split)
-    location = work_location(spark, "bronze_modes")
-    tables.write_table(a, location, "error", partition_by=["Date"])
-    tables.write_table(b, location, "append")
-    tables.write_table(a, location, "ignore")
-    for attempt in (lambda: tables.write_table(a, location, "error"), lambda: tables.write_table(a.withColumn("extra", F.lit(1)), location, "append")):
+    name = work_table(spark, "bronze_modes")
+    tables.write_table(a, name, "error", partition_by=["Date"])
+    tables.write_table(b, name, "append")
+    tables.write_table(a, name, "ignore")
+    for attempt in (lambda: tables.write_table(a, name, "error"), lambda: tables.write_table(a.withColumn("extra", F.lit(1)), name, "append")):
         try:
             attempt()
         except (tables.TableExistsError, tables.SchemaMismatchError):
             pass
         else:
             raise AssertionError("write should have been refused")
-    return tables.read_table(spark, location)
+    return tables.read_table(spark, name)
 
 
 # --- gold pipelines ----------------------------------------------------------
@@ -159,22 +158,22 @@ def sink_table_modes(spark: SparkSession, root: str) -> DataFrame:
 
 def _gold(spark: SparkSession, root: str, bronze: DataFrame | None = None) -> DataFrame:
     feed = Feed(spark, root)
-    bronze = feed.bronze() if bronze is None else bronze
+    bronze = feed.month() if bronze is None else bronze
     return gold_ops.gold_table(bronze, feed.app_categories(), REPORT_DATE, start=WINDOW_START, end=WINDOW_END, divisor=DIVISOR)
 
 
-def store_checked_gold(gold: DataFrame, location: str) -> None:
+def store_checked_gold(gold: DataFrame, name: str) -> None:
     """Replace the stored gold by ``gold``; any violation of its contract raises before anything is written."""
     gold = cut_lineage(gold)
     validation.gate(validation.contract_violations(gold, GOLD_SCHEMA, nullable=GOLD_NULLABLE, unique=GOLD_UNIQUE), "gold")
-    tables.write_table(gold, location, "overwrite")
+    tables.write_table(gold, name, "overwrite")
 
 
 def run_direct_job(
     spark: SparkSession,
     raw: DataFrame,
     mapping: DataFrame,
-    gold_location: str,
+    gold_name: str,
     *,
     start: dt.date = WINDOW_START,
     end: dt.date = WINDOW_END,
@@ -190,14 +189,14 @@ def run_direct_job(
     Any violation raises before anything is written.  Rerunning for the same
     report date writes the same rows and leaves the same registration.
     """
-    store_checked_gold(gold_ops.gold_table(to_bronze(raw, dates=dates), mapping, report_date, start=start, end=end, divisor=divisor), gold_location)
-    return maintenance.publish(spark, gold_location, database, table, shared_dir(spark) + "/warehouse")
+    store_checked_gold(gold_ops.gold_table(to_bronze(raw, dates=dates, start=start, end=end), mapping, report_date, start=start, end=end, divisor=divisor), gold_name)
+    return maintenance.publish(spark, gold_name, database, table, shared_dir(spark) + "/warehouse")
 
 
 def gold_direct_job(spark: SparkSession, root: str) -> DataFrame:
     """Daily direct job; returns the registered table queried through SQL."""
     feed = Feed(spark, root)
-    name = run_direct_job(spark, feed.raw_logs(), feed.app_categories(), work_location(spark, "gold"), dates=feed.file_dates())
+    name = run_direct_job(spark, feed.raw_logs(), feed.app_categories(), work_table(spark, "gold"), dates=feed.file_dates())
     return spark.sql(f"SELECT * FROM {name}")
 
 
@@ -208,18 +207,18 @@ def run_all_feeds(spark: SparkSession, raw: DataFrame, lines: DataFrame, mapping
     (``quarantine``) and the log files without a date (``undated``).
     """
     parsed = cut_lineage(line_parser.parse_lines(lines))
-    tables.write_table(line_parser.quarantined(parsed), f"{base}/quarantine", "overwrite")
-    tables.write_table(undated_files(raw), f"{base}/undated", "overwrite")
-    rows = to_bronze(raw).select(*BRONZE_COLUMNS).union(line_parser.valid_rows(parsed).select(*BRONZE_COLUMNS)).distinct()
-    store_checked_gold(gold_ops.gold_table(rows, mapping, REPORT_DATE, start=WINDOW_START, end=WINDOW_END, divisor=DIVISOR), f"{base}/gold")
+    tables.write_table(line_parser.quarantined(parsed), f"{base}_quarantine", "overwrite")
+    tables.write_table(undated_files(raw), f"{base}_undated", "overwrite")
+    rows = to_bronze(raw, start=WINDOW_START, end=WINDOW_END).select(*BRONZE_COLUMNS).union(line_parser.valid_rows(parsed).select(*BRONZE_COLUMNS)).distinct()
+    store_checked_gold(gold_ops.gold_table(rows, mapping, REPORT_DATE, start=WINDOW_START, end=WINDOW_END, divisor=DIVISOR), f"{base}_gold")
 
 
 def gold_all_feeds_job(spark: SparkSession, root: str) -> DataFrame:
     """Customer profiles from both log feeds, every delivered line counted once."""
     feed = Feed(spark, root)
-    base = work_location(spark, "all_feeds")
+    base = work_table(spark, "all_feeds")
     run_all_feeds(spark, feed.raw_logs(), feed.log_lines(), feed.app_categories(), base)
-    return tables.read_table(spark, f"{base}/gold")
+    return tables.read_table(spark, f"{base}_gold")
 
 
 def run_reconciliation(spark: SparkSession, raw: DataFrame, mapping: DataFrame, gold: DataFrame, base: str) -> DataFrame:
@@ -228,64 +227,64 @@ def run_reconciliation(spark: SparkSession, raw: DataFrame, mapping: DataFrame,
     ``totals`` has one row: the watch time counted in the files of the gold
     period, gold's own total, and their difference, 0 when all is well.
     """
-    tables.write_table(quality.ingest_reconciliation(raw, mapping), f"{base}/files", "overwrite")
-    files = tables.read_table(spark, f"{base}/files")
-    tables.write_table(files.filter("file_date is null").select("file_path", "row_count"), f"{base}/undated", "overwrite")
+    tables.write_table(quality.ingest_reconciliation(raw, mapping), f"{base}_files", "overwrite")
+    files = tables.read_table(spark, f"{base}_files")
+    tables.write_table(files.filter("file_date is null").select("file_path", "row_count"), f"{base}_undated", "overwrite")
     in_period = files.filter(F.col("file_date").between(F.lit(WINDOW_START), F.lit(WINDOW_END)))
     totals = in_period.agg(F.coalesce(F.sum("watch"), F.lit(0)).alias("counted")).crossJoin(gold.agg(F.coalesce(F.sum("SumDuration"), F.lit(0)).alias("gold")))
-    tables.write_table(totals.withColumn("difference", F.col("counted") - F.col("gold")), f"{base}/totals", "overwrite")
+    tables.write_table(totals.withColumn("difference", F.col("counted") - F.col("gold")), f"{base}_totals", "overwrite")
     return files
 
 
 def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered log row by file and by whether gold counts it, or why not."""
     feed = Feed(spark, root)
-    base = work_location(spark, "reconciliation")
-    tables.write_table(_gold(spark, root), f"{base}/gold", "error")
-    return run_reconciliation(spark, feed.raw_logs(), feed.app_categories(), tables.read_table(spark, f"{base}/gold"), base)
+    base = work_table(spark, "reconciliation")
+    tables.write_table(_gold(spark, root), f"{base}_gold", "error")
+    return run_reconciliation(spark, feed.raw_logs(), feed.app_categories(), tables.read_table(spark, f"{base}_gold"), base)
 
 
-def medallion_store_bronze(spark: SparkSession, raw: DataFrame, bronze_location: str, dates: DataFrame | None = None) -> None:
+def medallion_store_bronze(spark: SparkSession, raw: DataFrame, bronze_name: str, dates: DataFrame | None = None) -> None:
     """Step one: store bronze, partitioned by Date."""
-    store_bronze(raw, bronze_location, dates)
+    store_bronze(raw, bronze_name, dates)
 
 
-def medallion_optimize(spark: SparkSession, bronze_location: str) -> None:
+def medallion_optimize(spark: SparkSession, bronze_name: str) -> None:
     """Step two: compact and cluster the stored bronze."""
-    maintenance.optimize(spark, bronze_location)
+    maintenance.optimize(spark, bronze_name)
 
 
 def medallion_gold(
-    spark: SparkSession, bronze_location: str, mapping: DataFrame, gold_location: str, *, start=WINDOW_START, end=WINDOW_END, report_date=REPORT_DATE
+    spark: SparkSession, bronze_name: str, mapping: DataFrame, gold_name: str, *, start=WINDOW_START, end=WINDOW_END, report_date=REPORT_DATE
 ) -> None:
-    """Step three: gold from the stored bronze window, overwriting the gold location."""
-    bronze = tables.read_table(spark, bronze_location)
+    """Step three: gold from the stored bronze window, overwriting the gold name."""
+    bronze = tables.read_table(spark, bronze_name)
     gold = gold_ops.gold_table(bronze, mapping, report_date, start=start, end=end, divisor=DIVISOR)
-    tables.write_table(gold, gold_location, "overwrite")
+    tables.write_table(gold, gold_name, "overwrite")
 
 
 def gold_medallion_job(spark: SparkSession, root: str) -> DataFrame:
     """Three steps sharing only storage: store bronze, optimize it, build gold."""
     feed = Feed(spark, root)
-    base = work_location(spark, "medallion")
-    medallion_store_bronze(spark, feed.raw_logs(), f"{base}/bronze", feed.file_dates())
-    medallion_optimize(spark, f"{base}/bronze")
-    medallion_gold(spark, f"{base}/bronze", feed.app_categories(), f"{base}/gold")
-    return tables.read_table(spark, f"{base}/gold")
+    base = work_table(spark, "medallion")
+    medallion_store_bronze(spark, feed.raw_logs(), f"{base}_bronze", feed.file_dates())
+    medallion_optimize(spark, f"{base}_bronze")
+    medallion_gold(spark, f"{base}_bronze", feed.app_categories(), f"{base}_gold")
+    return tables.read_table(spark, f"{base}_gold")
 
 
 def run_gold_history(
     spark: SparkSession,
     raw: DataFrame,
     mapping: DataFrame,
-    location: str,
+    name: str,
     *,
     first_day: dt.date = WINDOW_START,
     first_report_day: dt.date = dt.date(2025, 6, 2),
     last_report_day: dt.date = REPORT_DATE,
     dates: DataFrame | None = None,
 ) -> list[dt.date]:
-    """Apply report days in order to the gold history at ``location``, committing after each day.
+    """Apply report days in order to the gold history at ``name``, committing after each day.
 
     The history is stored as the log of opened versions, partitioned by
     report day ``d``; a day's commit replaces only its own partition and
@@ -293,38 +292,34 @@ def run_gold_history(
     applied.  The versions of all pending days are derived in one pass and
     checkpointed first.  Returns the days applied by this run.
     """
-    done = tables.meta(spark, location).get("applied_through")
+    done = tables.marks(spark, name).get("applied_through")
     start = max(first_report_day, dt.date.fromisoformat(done) + dt.timedelta(days=1)) if done else first_report_day
     if start > last_report_day:
         return []
     opened = cut_lineage(
-        gold_history.opened_versions(to_bronze(raw, dates=dates), mapping, first_day, first_report_day, last_report_day, divisor=DIVISOR)
+        gold_history.opened_versions(to_bronze(raw, dates=dates, start=first_day, end=last_report_day), mapping, first_day, first_report_day, last_report_day, divisor=DIVISOR)
     )
     applied = []
     day = start
     while day <= last_report_day:
         rows = opened.filter(F.col("d") == F.lit(day))
-        marks = {"applied_through": day.isoformat()}
-        if tables.exists(spark, location):
-            tables.replace_partitions(rows, location, "d", values=[day], meta=marks)
-        else:
-            tables.write_table(rows, location, "error", partition_by=["d"], meta=marks)
+        tables.replace_partitions(rows, name, "d", values=[day], marks={"applied_through": day.isoformat()})
         applied.append(day)
         day += dt.timedelta(days=1)
     return applied
 
 
-def read_gold_history(spark: SparkSession, location: str) -> DataFrame:
+def read_gold_history(spark: SparkSession, name: str) -> DataFrame:
     """The stored gold history with its validity columns."""
-    return gold_history.with_validity(tables.read_table(spark, location))
+    return gold_history.with_validity(tables.read_table(spark, name))
 
 
 def gold_scd2_daily(spark: SparkSession, root: str) -> DataFrame:
     """Gold as type-2 history over the report days 2025-06-02 to 2025-07-01, committed day by day."""
     feed = Feed(spark, root)
-    location = work_location(spark, "gold_history")
-    run_gold_history(spark, feed.raw_logs(), feed.app_categories(), location, dates=feed.file_dates())
-    return read_gold_history(spark, location)
+    name = work_table(spark, "gold_history")
+    run_gold_history(spark, feed.raw_logs(), feed.app_categories(), name, dates=feed.file_dates())
+    return read_gold_history(spark, name)
 
 
 def segment_transition_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -336,17 +331,23 @@ def run_churn_scores(days: DataFrame, cutoff: dt.date, until: dt.date, model_loc
     """Risk of each contract seen by ``cutoff`` to have no row up to ``until``, and whether it came true.
 
     The model learns only from days up to ``cutoff`` and is stored at
-    ``model_location`` for later scoring.
+    ``model_location`` for later scoring.  Where no contract was seen early
+    enough to learn from, every risk is 0.5 and no model is stored.
     """
     known = churn.habits(days, cutoff)
     if known.isEmpty():
         return days.sparkSession.createDataFrame([], "Contract string, risk double, stopped boolean")
-    model = churn.train_churn_model(days, cutoff, (until - cutoff).days)
-    model.write().save(model_location)
-    return churn.stopped(days, churn.churn_risk(model, known), cutoff, until).select("Contract", "risk", "stopped")
+    horizon = (until - cutoff).days
+    if churn.habits(days, cutoff - dt.timedelta(days=horizon)).isEmpty():
+        risks = known.select("Contract", F.lit(0.5).alias("risk"))
+    else:
+        model = churn.train_churn_model(days, cutoff, horizon)
+        model.write().save(model_location)
+        risks = churn.churn_risk(model, known)
+    return churn.stopped(days, risks, cutoff, until).select("Contract", "risk", "stopped")
 
 
 def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Which contracts are about to stop watching in the last nine days of the month."""
-    month = Feed(spark, root).bronze().filter(F.col("Date").between(F.lit(WINDOW_START), F.lit(WINDOW_END)))
+    month = Feed(spark, root).month()
     return run_churn_scores(cut_lineage(churn.active_days(month)), dt.date(2025, 6, 21), WINDOW_END, work_location(spark, "churn-model"))

@@ -11,18 +11,21 @@ from viewlytics.operators import rfm as rfm_ops
 from viewlytics.operators import validation, viewing
 from viewlytics.plans.feed import DIVISOR, REPORT_DATE, WINDOW_END, WINDOW_START, Feed
 from viewlytics.schemas import GOLD_NULLABLE, GOLD_SCHEMA, GOLD_UNIQUE, gold_schema
-from viewlytics.session import cut_lineage
-from viewlytics.sources.logs import to_bronze
+from viewlytics.session import cut_lineage, work_table
+from viewlytics.sinks import tables
+from viewlytics.sources.logs import to_bronze, undated_files
 
 
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Flat bronze rows of every dated log file."""
-    return Feed(spark, root).bronze()
+    """Flat bronze rows of every dated log file; files without a date are listed in a table of their own."""
+    feed = Feed(spark, root)
+    tables.write_table(undated_files(feed.raw_logs()), work_table(spark, "undated_files"))
+    return feed.bronze()
 
 
 def _pivot(spark: SparkSession, root: str) -> DataFrame:
     feed = Feed(spark, root)
-    return viewing.category_pivot(feed.bronze(), feed.app_categories(), start=WINDOW_START, end=WINDOW_END)
+    return viewing.category_pivot(feed.month(), feed.app_categories(), start=WINDOW_START, end=WINDOW_END)
 
 
 def category_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +49,7 @@ def category_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metrics(spark: SparkSession, root: str, *, start=WINDOW_START, end=WINDOW_END, report_date=REPORT_DATE) -> DataFrame:
-    return rfm_ops.rfm_metrics(Feed(spark, root).bronze(), report_date, start=start, end=end, divisor=DIVISOR)
+    return rfm_ops.rfm_metrics(Feed(spark, root).bronze(start, end), report_date, start=start, end=end, divisor=DIVISOR)
 
 
 def rfm_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +94,7 @@ def approx_rfm_table(spark: SparkSession, root: str) -> DataFrame:
 
 def build_gold(spark: SparkSession, root: str, *, start=WINDOW_START, end=WINDOW_END, report_date=REPORT_DATE, bronze=None) -> DataFrame:
     feed = Feed(spark, root)
-    bronze = feed.bronze() if bronze is None else bronze
+    bronze = feed.bronze(start, end) if bronze is None else bronze
     return gold_ops.gold_table(bronze, feed.app_categories(), report_date, start=start, end=end, divisor=DIVISOR)
 
 
@@ -132,4 +135,4 @@ def gold_with_categories(bronze: DataFrame, app_names: Sequence[str], column_nam
 
 def gold_custom_categories(spark: SparkSession, root: str) -> DataFrame:
     """Gold by way of watching: live, on demand, family and apps."""
-    return gold_with_categories(Feed(spark, root).bronze(), *WAYS_OF_WATCHING)
+    return gold_with_categories(Feed(spark, root).month(), *WAYS_OF_WATCHING)

@@ -84,7 +84,7 @@ def contract_churn_watch(spark: SparkSession, root: str) -> DataFrame:
     """Contracts watching in the first half of the month and silent in the second, with their mid-month segment."""
     first, second = (WINDOW_START, dt.date(2025, 6, 15)), (dt.date(2025, 6, 16), WINDOW_END)
     segments = profile.scored(spark, root, start=first[0], end=first[1], report_date=dt.date(2025, 6, 16))
-    return activity.churn_watch(Feed(spark, root).bronze(), segments, first, second)
+    return activity.churn_watch(Feed(spark, root).month(), segments, first, second)
 
 
 def invalid_contract_report(spark: SparkSession, root: str) -> DataFrame:
@@ -188,5 +188,5 @@ def approx_watch_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def viewer_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Taste clusters of contracts from their category shares over the month."""
     feed = Feed(spark, root)
-    pivot = viewing.category_pivot(feed.bronze(), feed.app_categories(), start=WINDOW_START, end=WINDOW_END)
+    pivot = viewing.category_pivot(feed.month(), feed.app_categories(), start=WINDOW_START, end=WINDOW_END)
     return clusters.viewer_clusters(viewing.category_share(pivot))

@@ -40,6 +40,12 @@ def work_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/viewlytics/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def work_table(spark: SparkSession, name: str) -> str:
+    """A new, unused table name in the ``viewlytics`` database, which is kept under the shared folder."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS viewlytics LOCATION '{shared_dir(spark)}/viewlytics/tables'")
+    return f"viewlytics.{name}_{uuid.uuid4().hex[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write into the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

@@ -2,74 +2,33 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def file_system(spark: SparkSession, path: str):
+    """The path's file system and the path, as Hadoop objects."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
-def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """(path, bytes) of every data file under ``path``, recursively; hidden files skipped."""
-    fs, p = _fs(spark, path)
-    out = []
-    if not fs.exists(p):
-        return out
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if not name.startswith(("_", ".")):
-            out.append((st.getPath().toString(), st.getLen()))
-    return out
-
-
-def write_new_file(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` with ``text`` only if it does not exist yet; False if it already did.
-
-    The text is written under another name and then renamed without
-    overwriting, so ``path`` never exists half written.
-    """
-    fs, p = _fs(spark, path)
-    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.draft")
-    out = fs.create(draft, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    context = hadoop.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
-    try:
-        context.rename(fs.makeQualified(draft), fs.makeQualified(p), options)
-    except Exception as exc:  # another writer created it first
-        if "exist" in str(exc).lower() and fs.exists(p):
-            return False
-        raise
-    return True
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+    fs, p = file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def file_sizes(spark: SparkSession, paths: Iterable[str]) -> dict[str, int]:
+    """Bytes of each file, by listing every folder once; names are as Spark's ``inputFiles`` gives them."""
+    by_folder: dict[str, dict[str, str]] = {}
+    for path in paths:
+        folder, name = path.rsplit("/", 1)
+        by_folder.setdefault(folder, {})[name] = path
+    sizes = {}
+    for folder, names in by_folder.items():
+        # inputFiles gives URIs, in which special characters are escaped
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(folder))
+        for status in p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p):
+            if status.getPath().getName() in names:
+                sizes[names[status.getPath().getName()]] = status.getLen()
+    return sizes

@@ -15,17 +15,14 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 SAMPLED_ROWS = 20_000
 
 
-def clustered_layout(df: DataFrame, partition_col: str, cluster_cols: Sequence[str], files: int) -> DataFrame:
-    """Range-partition by (partition column, cluster columns, row hash) and sort within tasks.
+def clustered_layout(df: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
+    """Range-partition by the columns and a row hash, and sort within tasks.
 
-    Each task then writes one file per partition value covering a narrow,
-    non-overlapping range of the cluster columns.  The row hash at the end
-    of the range key lets Spark split a single heavy cluster value over
-    several tasks instead of sending it all to one.
+    Each file then covers a narrow range of the columns that overlaps no other.
+    The row hash at the end of the range key lets Spark split a single heavy
+    value over several tasks instead of sending it all to one.
     """
-    spread = F.xxhash64(*df.columns)
-    keys = [F.col(partition_col), *[F.col(c) for c in cluster_cols], spread]
-    return df.repartitionByRange(files, *keys).sortWithinPartitions(partition_col, *cluster_cols)
+    return df.repartitionByRange(files, *columns, F.xxhash64(*df.columns)).sortWithinPartitions(*columns)
 
 
 def grid_layout(df: DataFrame, columns: Sequence[str], files: int, partition_col: str | None = None, partitions: int = 1) -> DataFrame:
@@ -59,65 +56,38 @@ def grid_layout(df: DataFrame, columns: Sequence[str], files: int, partition_col
 
 def optimize(
     spark: SparkSession,
-    location: str,
+    name: str,
     cluster_cols: Sequence[str] = ("Contract",),
     target_bytes: int = TARGET_FILE_BYTES,
     *,
     zorder: bool = False,
     min_files: int = 1,
-) -> int:
-    """Rewrite a table into fewer files clustered by ``cluster_cols``.
+) -> None:
+    """Rewrite a table into fewer files clustered by ``cluster_cols``, within each partition if it has any.
 
-    The rewrite is a new version: readers see the old files until it is
-    committed, and the old files stay on storage.  The number of output
-    tasks follows the current data size, at least one per partition value.
+    Readers see the old files until the new ones are complete.  The number of
+    files follows the current data size, at least one per partition value.
     With ``zorder`` no column takes precedence: files form a grid over all
-    ``cluster_cols``, so a filter on any one of them skips files.  That also
-    works for tables without partitions.
+    ``cluster_cols``, so a filter on any one of them skips files.  If rows
+    arrive meanwhile, the rewrite is given up with an error and nothing is lost.
     """
-    m = tables.manifest(spark, location)
-    if m is None:
-        raise FileNotFoundError(location)
-    partition_col = m["partition_by"][0] if m["partition_by"] else None
-    current = tables.read_table(spark, location)
-    listed = [f for p in tables.data_paths(spark, location) for f in fs.data_files(spark, p)]
-    # bytes per partition value, from the folder names of the listed files; no job needed
-    marker = f"/{partition_col}="
+    current, seen = tables.read_table(spark, name), tables.files(spark, name)
+    partition_by = tables.partition_columns(spark, name)
     sizes: dict[str, int] = {}
-    for path, size in listed:
-        if marker in path:
-            value = path.split(marker, 1)[1].split("/", 1)[0]
-            sizes[value] = sizes.get(value, 0) + size
-    chunks = {v: max(1, math.ceil(b / target_bytes)) for v, b in sizes.items()}
-    files = max(sum(chunks.values()), min_files, 1)
-    if zorder and partition_col:
-        rewritten = grid_layout(current, cluster_cols, math.ceil(files / max(1, len(sizes))), partition_col, max(1, len(sizes)))
-    elif zorder:
-        total = sum(size for _, size in listed)
-        rewritten = grid_layout(current, cluster_cols, max(min_files, math.ceil(total / target_bytes)))
-    elif all(k == 1 for k in chunks.values()) and files == len(chunks):
-        # every partition fits one file: one task per partition value, rows sorted inside
-        rewritten = current.repartition(max(files, 1), F.col(partition_col)).sortWithinPartitions(partition_col, *cluster_cols)
+    for path, size in fs.file_sizes(spark, seen).items():
+        folder = path.rsplit("/", 1)[0].rsplit("/", 1)[1] if partition_by else ""
+        sizes[folder] = sizes.get(folder, 0) + size
+    chunks = sum(max(1, math.ceil(size / target_bytes)) for size in sizes.values())
+    days, files = max(1, len(sizes)), max(chunks, min_files, 1)
+    if zorder:
+        rewritten = grid_layout(current, cluster_cols, math.ceil(files / days), *(partition_by and (partition_by[0], days)))
     else:
-        rewritten = clustered_layout(current, partition_col, list(cluster_cols), files)
-    return tables.write_table(rewritten, location, "overwrite", partition_by=m["partition_by"])
+        rewritten = clustered_layout(current, [*partition_by, *cluster_cols], files)
+    tables.write_table(rewritten, name, "overwrite", partition_by=partition_by, marks=tables.marks(spark, name), based_on=seen)
 
 
-def publish(spark: SparkSession, location: str, database: str, table: str, warehouse: str) -> str:
-    """Register the table's current data for SQL as ``database.table``, idempotently.
-
-    The database is created if missing; the table is created over the
-    current data folder or, if it exists, pointed at it and refreshed.
-    """
-    paths = tables.data_paths(spark, location)
-    if len(paths) != 1:
-        raise ValueError(f"{location} must have exactly one data part to be published; optimize it first")
-    path = paths[0]
+def publish(spark: SparkSession, name: str, database: str, table: str, warehouse: str) -> str:
+    """Show the table to SQL users as ``database.table``, idempotently; the database is created if missing."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse.rstrip('/')}/{database}.db'")
-    name = f"{database}.{table}"
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE {name}")
-    return name
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT * FROM {name}")
+    return f"{database}.{table}"

@@ -1,32 +1,28 @@
-"""Versioned tables on plain Parquet folders.
-
-Delta Lake is not assumed, so tables get the two guarantees the jobs need
-from a simple layout:
-
-* every write goes to a new data folder under the table location;
-* a write becomes visible only when the next numbered manifest
-  ``_manifests/<n>.json`` is created, with create-if-absent semantics, so a
-  failed or half-finished write leaves the previous version readable and two
-  writers cannot both commit version ``n``.
-
-A manifest lists data parts, each a folder and optional partition values it
-no longer contributes (replaced by a later part).  Old parts stay on storage;
-readers only ever see whole versions.
+"""Stored tables: Parquet that Spark writes and any SQL user reads under a name.
+
+The name (``database.table``) is a view of the table's current data, which is a
+catalogue table with a folder of its own.  Replacing all rows writes new data
+and then points the view at it; replacing a day points that partition at its
+new folder.  So readers see old rows or new ones, a write that stops leaves
+them alone, and writers of different days don't touch each other's.  Old
+folders stay.  A catalogue that outlives the session needs a metastore.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewlytics.sinks import fs
 
 MODES = ("error", "append", "overwrite", "ignore")
+#: Property of the view that names the table with the current data.
+DATA = "data"
+OPTIONS = {"compression": "zstd"}
+#: Folder name that Spark gives the partition of null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableExistsError(RuntimeError):
@@ -37,181 +33,117 @@ class SchemaMismatchError(ValueError):
     pass
 
 
-def _manifest_dir(location: str) -> str:
-    return f"{location.rstrip('/')}/_manifests"
+class TableChangedError(RuntimeError):
+    """Another writer changed the table that new rows were derived from."""
 
 
-def current_version(spark: SparkSession, location: str) -> int | None:
-    names = [n for n in fs.list_names(spark, _manifest_dir(location)) if n.endswith(".json")]
-    nums = [int(n[: -len(".json")]) for n in names if n[: -len(".json")].isdigit()]
-    return max(nums) if nums else None
+def exists(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name)
 
 
-def manifest(spark: SparkSession, location: str, version: int | None = None) -> dict | None:
-    version = current_version(spark, location) if version is None else version
-    if version is None:
-        return None
-    return json.loads(fs.read_text(spark, f"{_manifest_dir(location)}/{version:08d}.json"))
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    return spark.table(name)
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    return current_version(spark, location) is not None
+def marks(spark: SparkSession, name: str) -> dict[str, str]:
+    """Texts stored with the table's rows, such as the last day applied; none for a missing table."""
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()} if exists(spark, name) else {}
 
 
-def read_table(spark: SparkSession, location: str, version: int | None = None) -> DataFrame:
-    """The rows of the table's current (or given) version."""
-    m = manifest(spark, location, version)
-    if m is None:
-        raise FileNotFoundError(f"no table at {location}")
-    frames = []
-    for part in m["parts"]:
-        reader = spark.read.format(m["format"])
-        if m.get("schema"):
-            reader = reader.schema(T.StructType.fromJson(json.loads(m["schema"])))
-        df = reader.load(f"{location.rstrip('/')}/{part['path']}")
-        for col, values in (part.get("exclude") or {}).items():
-            gone = F.coalesce(F.col(col).isin([v for v in values if v is not None]), F.lit(None in values))
-            df = df.filter(~gone)
-        frames.append(df.select(*m["columns"]))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def files(spark: SparkSession, name: str) -> list[str]:
+    """Files that hold the table's current rows."""
+    return sorted(spark.table(name).inputFiles())
 
 
-def data_paths(spark: SparkSession, location: str) -> list[str]:
-    m = manifest(spark, location)
-    return [] if m is None else [f"{location.rstrip('/')}/{p['path']}" for p in m["parts"]]
+def _new_data(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A new name and folder for rows of the table."""
+    data = f"{name}_{uuid.uuid4().hex[:12]}"
+    database, own = data.split(".")
+    return data, f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{own}"
 
 
-def _write_part(df: DataFrame, location: str, fmt: str, partition_by: Sequence[str], options: dict) -> str:
-    name = f"part-{uuid.uuid4().hex}"
-    writer = df.write.format(fmt).mode("error").options(**options)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(f"{location.rstrip('/')}/{name}")
-    return name
+def _folder_value(value: object) -> str:
+    return NO_VALUE if value is None else str(value)
 
 
-def _commit(spark: SparkSession, location: str, version: int, body: dict) -> None:
-    path = f"{_manifest_dir(location)}/{version:08d}.json"
-    if not fs.write_new_file(spark, path, json.dumps(body, sort_keys=True)):
-        raise RuntimeError(f"version {version} of {location} was committed by another writer")
-
-
-def _schema_json(df: DataFrame, partition_by: Sequence[str]) -> str:
-    # partition columns come back from folder names, after the data columns
-    fields = [f for f in df.schema.fields if f.name not in set(partition_by)]
-    return T.StructType(fields + [f for f in df.schema.fields if f.name in set(partition_by)]).json()
+def _text(value: object) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def write_table(
-    df: DataFrame,
-    location: str,
-    mode: str = "error",
-    *,
-    partition_by: Sequence[str] = (),
-    fmt: str = "parquet",
-    options: dict | None = None,
-    meta: dict | None = None,
-) -> int | None:
-    """Write ``df`` as a new version of the table at ``location``.
-
-    ``error`` fails when the table exists; ``ignore`` leaves an existing
-    table untouched; ``append`` adds rows and refuses a different schema;
-    ``overwrite`` replaces all rows.  Returns the committed version, or None
-    when nothing was written.
+    df: DataFrame, name: str, mode: str = "error", *, partition_by: Sequence[str] = (), marks: dict | None = None, based_on: Sequence[str] | None = None
+) -> bool:
+    """Store ``df`` as the table ``name``; False if nothing was written.
+
+    ``error`` fails when the table exists; ``ignore`` leaves an existing table
+    untouched; ``append`` adds rows and refuses a different schema;
+    ``overwrite`` replaces all rows.  ``marks`` are stored with the rows.
+    Where ``df`` was derived from the table itself, ``based_on`` takes the
+    :func:`files` it was read from: if another writer has changed them since,
+    nothing is replaced.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     spark = df.sparkSession
-    options = dict(options or {})
-    if fmt == "parquet":
-        options.setdefault("compression", "zstd")
-    old = manifest(spark, location)
-    version = current_version(spark, location)
-    if old is not None:
-        if mode == "error":
-            raise TableExistsError(f"table {location} already exists")
-        if mode == "ignore":
-            return None
-        if mode == "append":
-            if old["columns"] != df.columns or json.loads(old["schema"]) != json.loads(_schema_json(df, old["partition_by"])):
-                raise SchemaMismatchError(f"append to {location} with another schema")
-            partition_by = old["partition_by"]
-    part = _write_part(df, location, fmt, partition_by, options)
-    parts = list(old["parts"]) if (old is not None and mode == "append") else []
-    parts.append({"path": part})
-    body = {
-        "format": fmt,
-        "columns": df.columns,
-        "schema": _schema_json(df, partition_by),
-        "partition_by": list(partition_by),
-        "parts": parts,
-        "meta": meta or {},
-    }
-    nxt = 0 if version is None else version + 1
-    _commit(spark, location, nxt, body)
-    return nxt
-
-
-def meta(spark: SparkSession, location: str) -> dict:
-    """Free-form values committed with the current version (empty when none)."""
-    m = manifest(spark, location)
-    return {} if m is None else dict(m.get("meta") or {})
+    known = exists(spark, name)
+    if known and mode == "error":
+        raise TableExistsError(f"table {name} already exists")
+    if known and mode == "ignore":
+        return False
+    if known and mode == "append":
+        kinds = lambda frame: [(f.name, f.dataType) for f in frame.schema.fields]
+        if kinds(df) != kinds(spark.table(name)):
+            raise SchemaMismatchError(f"append to {name} with another schema")
+        columns = partition_columns(spark, name)
+        df.write.format("parquet").mode("append").options(**OPTIONS).partitionBy(*columns).saveAsTable(_data_table(spark, name))
+        return True
+    data, folder = _new_data(spark, name)
+    df.write.partitionBy(*partition_by).options(**OPTIONS, path=folder).format("parquet").saveAsTable(data)
+    if based_on is not None and files(spark, name) != sorted(based_on):
+        raise TableChangedError(f"{name} was changed by another writer")
+    stored = ", ".join(f"{_text(k)} = {_text(v)}" for k, v in {**(marks or {}), DATA: data}.items())
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    verb = "CREATE" if mode in ("error", "ignore") else "CREATE OR REPLACE"
+    spark.sql(f"{verb} VIEW {name} TBLPROPERTIES ({stored}) AS SELECT {columns} FROM {data}")
+    return True
+
+
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(_data_table(spark, name)) if c.isPartition]
+
+
+def _data_table(spark: SparkSession, name: str) -> str:
+    return marks(spark, name)[DATA]
 
 
 def replace_partitions(
-    df: DataFrame,
-    location: str,
-    column: str,
-    *,
-    values: Sequence | None = None,
-    drop: Sequence = (),
-    meta: dict | None = None,
-) -> int:
-    """Replace only the ``column`` partitions ``values`` with the rows of ``df``; others keep their files.
-
-    ``values`` defaults to the partition values present in ``df`` (one small
-    aggregation).  Partitions in ``drop`` are removed in the same commit.
-    The new rows go to a new part; earlier parts stop contributing the
-    replaced and dropped values in the next manifest.
+    df: DataFrame, name: str, column: str, *, values: Sequence | None = None, drop: Sequence = (), marks: dict | None = None
+) -> None:
+    """Replace only the partitions ``values`` of ``column`` with the rows of ``df``; others keep their files.
+
+    ``values`` are dates, whole numbers or None, by default those present in
+    ``df``.  Values without rows, and those in ``drop``, hold none afterwards.
+    Each partition changes at once; ``marks`` are stored when all have.  A
+    missing table is created.
     """
     spark = df.sparkSession
-    old = manifest(spark, location)
-    if old is None:
-        return write_table(df, location, "error", partition_by=[column], meta=meta)
-    if old["partition_by"] != [column]:
-        raise ValueError(f"{location} is not partitioned by {column}")
-    if values is None:
-        values = [r[0] for r in df.select(column).distinct().collect()]
-    new = {None if v is None else str(v) for v in values}
-    gone = new | {None if v is None else str(v) for v in drop}
-    part = _write_part(df.select(*old["columns"]), location, old["format"], [column], {"compression": "zstd"})
-    parts = []
-    for p in old["parts"]:
-        excl = dict(p.get("exclude") or {})
-        left_out = set(excl.get(column, [])) | gone
-        if "holds" in p and left_out.issuperset(p["holds"]):
-            continue  # nothing of this part is left
-        excl[column] = sorted(left_out, key=lambda v: (v is not None, v))
-        parts.append({**p, "exclude": excl})
-    parts.append({"path": part, "holds": sorted(new, key=lambda v: (v is not None, v))})
-    body = dict(old, parts=parts, meta=meta if meta is not None else old.get("meta", {}))
-    nxt = current_version(spark, location) + 1
-    _commit(spark, location, nxt, body)
-    return nxt
-
-
-def compact_parts(spark: SparkSession, location: str) -> int:
-    """Rewrite the current rows into a single part, so reads stay one scan.
-
-    Partition replacements add a part each and drop those they replace as a
-    whole.  Run this as a job of its own when many small parts have gathered;
-    partitioning and committed metadata stay.
-    """
-    m = manifest(spark, location)
-    current = read_table(spark, location)
-    return write_table(
-        current, location, "overwrite", partition_by=m["partition_by"], fmt=m["format"], meta=m.get("meta") or {}
-    )
+    if not exists(spark, name):
+        write_table(df.limit(0), name, "ignore", partition_by=[column])
+    _, folder = _new_data(spark, name)
+    df.select(spark.table(name).columns).write.options(**OPTIONS).partitionBy(column).parquet(folder)
+    written = {n.split("=", 1)[1]: f"{folder}/{n}" for n in fs.list_names(spark, folder) if n.startswith(f"{column}=")}
+    data = _data_table(spark, name)
+    given = written if values is None else map(_folder_value, values)
+    for value in {*given, *map(_folder_value, drop)}:
+        partition = f"PARTITION (`{column}` = {'NULL' if value == NO_VALUE else _text(value)})"
+        if value in written:
+            spark.sql(f"ALTER TABLE {data} ADD IF NOT EXISTS {partition} LOCATION {_text(written[value])}")
+            spark.sql(f"ALTER TABLE {data} {partition} SET LOCATION {_text(written[value])}")
+        else:
+            spark.sql(f"ALTER TABLE {data} DROP IF EXISTS {partition}")
+    if marks:
+        set_marks(spark, name, marks)
+
+
+def set_marks(spark: SparkSession, name: str, marks: dict) -> None:
+    spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({', '.join(f'{_text(k)} = {_text(v)}' for k, v in marks.items())})")

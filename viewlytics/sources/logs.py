@@ -16,8 +16,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from viewlytics.functions.dates import day_range, file_date, file_date_text, first_path_date
+from viewlytics.functions.dates import day_range, file_date, file_date_text, first_path_date, in_window
 from viewlytics.schemas import RAW_LOG_SCHEMA
 from viewlytics.session import stored
 
@@ -31,10 +32,12 @@ def read_log_files(
     *,
     mode: str = "FAILFAST",
     recursive: bool = True,
+    schema: StructType = RAW_LOG_SCHEMA,
 ) -> DataFrame:
     """Raw rows of the JSON log files under ``root`` (any Hadoop URI).
 
-    The fixed schema is always given, so nothing is inferred.  ``paths`` are
+    ``schema`` is that of a line, by default the fixed log schema, so nothing
+    is inferred.  ``paths`` are
     files or glob patterns relative to ``root``; without them every file
     under ``root`` is read, nested folders included.  ``FAILFAST`` makes a
     broken line or an unreadable file fail the job instead of turning into
@@ -42,7 +45,7 @@ def read_log_files(
     is the file's modification time, both from Spark's file metadata.
     """
     root = root.rstrip("/")
-    reader = spark.read.schema(RAW_LOG_SCHEMA).option("mode", mode)
+    reader = spark.read.schema(schema).option("mode", mode)
     if paths:
         df = reader.json([f"{root}/{p.lstrip('/')}" for p in paths])
     else:
@@ -56,7 +59,7 @@ def with_file_columns(df: DataFrame, root: str) -> DataFrame:
     full = F.col("_metadata.file_path")
     relative = F.regexp_replace(full, rf"^.*?{prefix}/", "")
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return df.select(relative.alias("file_path"), modified.alias("file_modified"), *[f.name for f in RAW_LOG_SCHEMA.fields])
+    return df.select(relative.alias("file_path"), modified.alias("file_modified"), *df.columns)
 
 
 def read_landed_logs(spark: SparkSession, path: str) -> DataFrame:
@@ -84,7 +87,17 @@ def file_dates(raw: DataFrame, date_from: str = "name") -> DataFrame:
     return stored(dated.filter(F.col("Date").isNotNull()), "file-dates")
 
 
-def to_bronze(raw: DataFrame, *, keep: Iterable[str] = (), dates: DataFrame | None = None, date_from: str = "name") -> DataFrame:
+def _flat(day: Column, keep: Iterable[str]) -> list[Column | str]:
+    """Bronze columns of a raw row, with ``keep`` in front."""
+    own = {"Index": "_index", "Type": "_type", "Id": "_id", "Score": "_score"}
+    viewing = {name: f"_source.{name}" for name in ("Contract", "Mac", "TotalDuration", "AppName")}
+    return [*keep, day.alias("Date"), *(F.col(path).alias(name) for name, path in {**own, **viewing}.items())]
+
+
+def to_bronze(
+    raw: DataFrame, *, keep: Iterable[str] = (), dates: DataFrame | None = None, date_from: str = "name",
+    start: dt.date | None = None, end: dt.date | None = None,
+) -> DataFrame:
     """Flat bronze rows; ``Date`` comes from the file name and undated files drop out.
 
     Values are copied unchanged: no trimming, case change or removal of
@@ -94,36 +107,19 @@ def to_bronze(raw: DataFrame, *, keep: Iterable[str] = (), dates: DataFrame | No
     without it they are derived per row, which lets Spark skip whole files
     when reading JSON with a filter on ``Date``.  ``date_from="path"`` takes
     the first eight digits anywhere in the path instead of the file name.
+
+    With ``start`` or ``end``, only files of these days are read: their paths
+    become a filter that Spark pushes into the scan.
     """
     if dates is not None:
-        joined = raw.join(dates.withColumnRenamed("Date", "__file_day"), "file_path")
-        return joined.select(
-            *keep,
-            F.col("__file_day").alias("Date"),
-            F.col("_index").alias("Index"),
-            F.col("_type").alias("Type"),
-            F.col("_id").alias("Id"),
-            F.col("_score").alias("Score"),
-            F.col("_source.Contract").alias("Contract"),
-            F.col("_source.Mac").alias("Mac"),
-            F.col("_source.TotalDuration").alias("TotalDuration"),
-            F.col("_source.AppName").alias("AppName"),
-        )
-    return (
-        raw.select(
-            *keep,
-            day_of(F.col("file_path"), date_from).alias("Date"),
-            F.col("_index").alias("Index"),
-            F.col("_type").alias("Type"),
-            F.col("_id").alias("Id"),
-            F.col("_score").alias("Score"),
-            F.col("_source.Contract").alias("Contract"),
-            F.col("_source.Mac").alias("Mac"),
-            F.col("_source.TotalDuration").alias("TotalDuration"),
-            F.col("_source.AppName").alias("AppName"),
-        )
-        .filter(F.col("Date").isNotNull())
-    )
+        if start is not None or end is not None:
+            dates = in_window(dates, start, end)
+            raw = raw.filter(F.col("file_path").isin([r[0] for r in dates.select("file_path").collect()]))
+        return raw.join(dates.withColumnRenamed("Date", "__file_day"), "file_path").select(*_flat(F.col("__file_day"), keep))
+    if start is not None and end is not None:
+        raw = raw.filter(mentions_day(F.col("file_path"), day_range(start, end)))
+    rows = raw.select(*_flat(day_of(F.col("file_path"), date_from), keep)).filter(F.col("Date").isNotNull())
+    return in_window(rows, start, end)
 
 
 def undated_files(raw: DataFrame) -> DataFrame:
@@ -165,9 +161,7 @@ def scan_date_range(raw: DataFrame, start: str | dt.date, end: str | dt.date) ->
     file-name date test follows.
     """
     days = day_range(start, end)
-    lo, hi = days[0], days[-1]
-    narrowed = raw.filter(mentions_day(F.col("file_path"), days))
-    return to_bronze(narrowed).filter(F.col("Date").between(F.lit(lo), F.lit(hi)))
+    return to_bronze(raw, start=days[0], end=days[-1])
 
 
 def glob_to_regex(pattern: str) -> str:

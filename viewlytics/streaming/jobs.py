@@ -1,10 +1,9 @@
 """Streaming jobs: incremental bronze, running totals, keyed upserts, dedup and quarantine.
 
-Aggregations keep their running state in Spark's state store (checkpointed
-with the query).  Result tables that readers query are small or keyed; each
-micro-batch writes the changed keys or partitions through ``foreachBatch``
-as a new table version.  Such writes are idempotent: a micro-batch replayed
-after a failure writes the same values again.
+Sums are kept in stored tables, split by day or by key.  A trigger replaces the
+partitions it changes, and each partition's rows name the last trigger that they
+contain.  So one that is repeated after a stop finds what it had already added,
+and files count exactly once (see :func:`add_sums`).
 """
 
 from __future__ import annotations
@@ -19,10 +18,10 @@ from pyspark.sql import functions as F
 from viewlytics.functions.columns import valid_contract
 from viewlytics.functions.dates import file_date
 from viewlytics.operators import gold
-from viewlytics.operators.viewing import counted_viewing
+from viewlytics.operators.viewing import category_pivot, counted_viewing
 from viewlytics.plans.jobs import store_checked_gold
 from viewlytics.schemas import BRONZE_COLUMNS, CATEGORY_COLUMNS
-from viewlytics.session import cut_lineage
+from viewlytics.session import cut_lineage, stored
 from viewlytics.sinks import tables
 from viewlytics.sources import lines as line_parser
 from viewlytics.sources.logs import to_bronze, undated_files
@@ -31,11 +30,16 @@ from viewlytics.streaming.sources import line_file_stream, log_file_stream
 
 @dataclass
 class StreamRun:
-    """Where a streaming job keeps its progress and its output."""
+    """Where a streaming job keeps its progress and its output.
+
+    ``output`` is the folder of rows written by Spark's file sink, and
+    ``table`` begins the names of tables that a job keeps up to date.
+    """
 
     landing: str
     output: str
     checkpoint: str
+    table: str = "viewlytics.stream"
     max_files_per_trigger: int | None = None
     available_now: bool = True
 
@@ -66,147 +70,94 @@ def incremental_bronze(spark: SparkSession, run: StreamRun) -> None:
 
 
 def dedup_by_id(spark: SparkSession, run: StreamRun) -> None:
-    """Bronze rows passing each non-null Id once; null-Id rows always pass.
+    """Bronze rows passing each non-null Id once, from the first file that holds it; null-Id rows always pass.
 
-    Seen Ids live in the deduplication state, so they survive restarts.
+    Seen Ids live in the deduplication state, so they survive restarts.  Each
+    trigger takes one file, because Spark picks any of a trigger's rows.
     """
-    raw = log_file_stream(spark, run.landing, max_files_per_trigger=run.max_files_per_trigger)
+    raw = log_file_stream(spark, run.landing, max_files_per_trigger=1)
     bronze = to_bronze(raw).select(*BRONZE_COLUMNS)
     once = bronze.filter(F.col("Id").isNotNull()).dropDuplicates(["Id"])
     passed = once.unionByName(bronze.filter(F.col("Id").isNull()))
     _wait([_start(passed.writeStream.format("parquet").option("path", f"{run.output}/bronze"), run, "dedup")])
 
 
-def _upsert_partitions(batch: DataFrame, location: str, keys: list[str], partition: str) -> list:
-    """Replace rows of ``keys`` in the partitions of ``partition`` that the batch touches."""
-    spark = batch.sparkSession
-    if not tables.exists(spark, location):
-        tables.write_table(batch, location, "error", partition_by=[partition])
-        return [r[0] for r in batch.select(partition).distinct().collect()]
-    touched = [r[0] for r in batch.select(partition).distinct().collect()]
-    old = tables.read_table(spark, location).filter(F.col(partition).isin(touched))
-    merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*old.columns))
-    tables.replace_partitions(merged, location, partition)
+def add_sums(new: DataFrame, name: str, partition: str, keys: list[str], batch_id: int) -> list:
+    """Add one trigger's sums to the stored ones of the partitions it touches; returns the values of ``partition``.
+
+    ``new`` has the partition column, ``keys`` and columns to add up.  A
+    partition changes at once and holds the number of the last trigger added, so
+    repeating a trigger adds nothing twice.
+    """
+    spark = new.sparkSession
+    new = stored(new, "trigger-sums")
+    touched = pending = sorted(r[0] for r in new.select(partition).distinct().collect())
+    columns = [c for c in new.columns if c not in (partition, *keys)]
+    if tables.exists(spark, name):
+        old = tables.read_table(spark, name).filter(F.col(partition).isin(touched))
+        added = {r[0] for r in old.filter(F.col("batch_id") >= batch_id).select(partition).distinct().collect()}
+        pending = [v for v in touched if v not in added]
+        new = new.unionByName(old.drop("batch_id")).filter(F.col(partition).isin(pending))
+    sums = new.groupBy(partition, *keys).agg(*(F.sum(c).alias(c) for c in columns)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if pending:
+        tables.replace_partitions(sums, name, partition, values=pending)
     return touched
 
 
-def _overwrite_keys(batch: DataFrame, location: str, keys: list[str], meta: dict | None = None) -> None:
-    """Upsert absolute values of ``keys`` into a small table, rewritten whole."""
-    spark = batch.sparkSession
-    if tables.exists(spark, location):
-        old = tables.read_table(spark, location)
-        batch = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*old.columns))
-    tables.write_table(batch.coalesce(1), location, "overwrite", meta=meta)
+def _add_viewing(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Add counted rows to ``<table>_contract_days`` and bring the totals of their days up to date."""
+    new = rows.groupBy("Date", "category", "Contract").agg(F.sum("TotalDuration").alias("watch"), F.count(F.lit(1)).alias("row_count"))
+    days = add_sums(new, f"{table}_contract_days", "Date", ["category", "Contract"], batch_id)
+    if days:
+        stored_days = tables.read_table(rows.sparkSession, f"{table}_contract_days").filter(F.col("Date").isin(days))
+        totals = stored_days.groupBy("Date", "category").agg(
+            F.sum("watch").alias("watch"), F.sum("row_count").alias("row_count"), F.count(F.lit(1)).alias("contracts")
+        )
+        tables.replace_partitions(totals, f"{table}_totals", "Date", values=days)
 
 
-def daily_totals(
-    spark: SparkSession, run: StreamRun, mapping: Mapping[str, str] | DataFrame
-) -> None:
-    """Keep per-day category totals (watch, rows, distinct contracts) current as files arrive.
-
-    Two stateful queries share the file order: one keeps running sums per
-    (Date, category) and upserts the changed ones into ``output/sums``; the
-    other deduplicates (Date, category, Contract) and records, per
-    micro-batch, how many pairs were seen for the first time in
-    ``output/new_contracts`` (partitioned by batch id, so a replayed
-    micro-batch overwrites its own rows).  :func:`read_daily_totals` joins
-    them.  Late files still change their day: there is no watermark.
+def daily_totals(spark: SparkSession, run: StreamRun, mapping: Mapping[str, str] | DataFrame) -> None:
+    """Keep ``<table>_totals`` current: watch time, rows and distinct contracts per day and category.
+
+    Late files still change their day: there is no watermark.
     """
     raw = log_file_stream(spark, run.landing, max_files_per_trigger=run.max_files_per_trigger)
-    rows = counted_viewing(to_bronze(raw), mapping)
-    output = run.output
-    sums = rows.groupBy("Date", "category").agg(F.sum("TotalDuration").alias("watch"), F.count(F.lit(1)).alias("row_count"))
-
-    def write_sums(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_keys(batch, f"{output}/sums", ["Date", "category"])
 
-    firsts = rows.dropDuplicates(["Date", "category", "Contract"])
-
-    def write_firsts(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("Date", "category").agg(F.count(F.lit(1)).alias("contracts"))
-        tables.replace_partitions(
-            counts.withColumn("batch_id", F.lit(batch_id)).coalesce(1), f"{output}/new_contracts", "batch_id", values=[batch_id]
-        )
+    def add(batch: DataFrame, batch_id: int) -> None:
+        _add_viewing(counted_viewing(to_bronze(batch), mapping), run.table, batch_id)
 
-    queries = [
-        _start(sums.writeStream.outputMode("update").foreachBatch(write_sums), run, "sums"),
-        _start(firsts.writeStream.outputMode("append").foreachBatch(write_firsts), run, "firsts"),
-    ]
-    _wait(queries)
+    _wait([_start(raw.writeStream.foreachBatch(add), run, "daily_totals")])
 
 
-def read_daily_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Current totals: running sums joined with the number of distinct contracts."""
-    sums = tables.read_table(spark, f"{output}/sums")
-    contracts = tables.read_table(spark, f"{output}/new_contracts").groupBy("Date", "category").agg(
-        F.sum("contracts").alias("contracts")
-    )
-    return sums.join(contracts, ["Date", "category"]).select("Date", "category", "watch", "row_count", "contracts")
+def read_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Current totals of :func:`daily_totals` or :func:`totals_with_watermark`."""
+    return tables.read_table(spark, f"{table}_totals").select("Date", "category", "watch", "row_count", "contracts")
 
 
-def apply_watermark_batch(
-    batch: DataFrame, batch_id: int, output: str, mapping: Mapping[str, str] | DataFrame, watermark_days: int = 2
-) -> None:
+def apply_watermark_batch(batch: DataFrame, batch_id: int, table: str, mapping: Mapping[str, str] | DataFrame, watermark_days: int = 2) -> None:
     """One micro-batch of :func:`totals_with_watermark`; safe to run again with the same id."""
-    state_loc, totals_loc, dropped_loc = f"{output}/contract_days", f"{output}/totals", f"{output}/dropped"
-    session = batch.sparkSession
-    batch = batch.persist()
-    files = (
-        batch.groupBy("file_path")
-        .agg(F.max("file_modified").alias("m"))
-        .withColumn("Date", file_date(F.col("file_path")))
-        .orderBy("m", "file_path")
-        .collect()
-    )
-    state = tables.meta(session, state_loc)
-    replayed = state.get("batch_id", -1) >= batch_id
-    # a replayed micro-batch decides again from the high-water mark it started with
-    start_high = state.get("prev_high") if replayed else state.get("high_water")
-    high = dt.date.fromisoformat(start_high) if start_high else None
-    accepted, dropped = [], []
-    for f in files:
-        if f["Date"] is None:
-            continue
-        if high is None or f["Date"] >= high - dt.timedelta(days=watermark_days):
-            accepted.append(f["file_path"])
-        else:
-            dropped.append((f["file_path"], f["Date"]))
-        high = f["Date"] if high is None else max(high, f["Date"])
-    touched = sorted({f["Date"] for f in files if f["file_path"] in set(accepted)})
-    if not replayed:
-        delta = (
-            counted_viewing(to_bronze(batch.filter(F.col("file_path").isin(accepted))), mapping)
-            .groupBy("Date", "category", "Contract")
-            .agg(F.sum("TotalDuration").alias("watch"), F.count(F.lit(1)).alias("rows"))
-        )
-        keys = ["Date", "category", "Contract"]
-        if tables.exists(session, state_loc) and touched:
-            delta = delta.unionByName(tables.read_table(session, state_loc).filter(F.col("Date").isin(touched)))
-        merged = delta.groupBy(*keys).agg(F.sum("watch").alias("watch"), F.sum("rows").alias("rows"))
-        released = [d for d in (state.get("live_days") or []) if dt.date.fromisoformat(d) < high - dt.timedelta(days=watermark_days)]
-        live = sorted(({*(state.get("live_days") or [])} | {d.isoformat() for d in touched}) - set(released))
-        body = merged.select(*keys, "watch", "rows")
-        marks = {
-            "batch_id": batch_id,
-            "prev_high": start_high,
-            "high_water": high.isoformat() if high else None,
-            "live_days": live,
-        }
-        if tables.exists(session, state_loc):
-            tables.replace_partitions(body, state_loc, "Date", values=touched, drop=released, meta=marks)
-        else:
-            tables.write_table(body, state_loc, "error", partition_by=["Date"], meta=marks)
-    if tables.meta(session, totals_loc).get("batch_id", -1) < batch_id:
-        days = tables.read_table(session, state_loc).filter(F.col("Date").isin(touched)) if touched else None
-        if days is not None:
-            totals = days.groupBy("Date", "category").agg(
-                F.sum("watch").alias("watch"), F.sum("rows").alias("row_count"), F.count(F.lit(1)).alias("contracts")
-            )
-            _overwrite_keys(totals, totals_loc, ["Date", "category"], meta={"batch_id": batch_id})
-    if dropped:
-        report = session.createDataFrame(dropped, "file_path string, Date date").withColumn("batch_id", F.lit(batch_id))
-        tables.replace_partitions(report, dropped_loc, "batch_id", values=[batch_id])
-    batch.unpersist()
+    spark, state = batch.sparkSession, f"{table}_contract_days"
+    marks = tables.marks(spark, state)
+    high = dt.date.fromisoformat(marks["high_water"]) if "high_water" in marks else None
+    allowed = dt.timedelta(days=watermark_days)
+    if int(marks.get("batch_id", -1)) < batch_id:
+        arrived = batch.groupBy("file_path").agg(F.min("file_modified").alias("m")).withColumn("Date", file_date(F.col("file_path")))
+        accepted, dropped = [], []
+        for f in arrived.filter("Date is not null").orderBy("m", "file_path").collect():
+            late = high is not None and f["Date"] < high - allowed
+            (dropped if late else accepted).append((f["file_path"], f["Date"]))
+            high = f["Date"] if high is None else max(high, f["Date"])
+        _add_viewing(counted_viewing(to_bronze(batch.filter(F.col("file_path").isin([path for path, _ in accepted]))), mapping), table, batch_id)
+        if dropped:
+            report = spark.createDataFrame(dropped, "file_path string, Date date").withColumn("batch_id", F.lit(batch_id))
+            tables.replace_partitions(report, f"{table}_dropped", "batch_id", values=[batch_id])
+        if high is None or not tables.exists(spark, state):
+            return
+        tables.set_marks(spark, state, {"batch_id": batch_id, "high_water": high.isoformat()})
+    rows = tables.read_table(spark, state)
+    released = [r[0] for r in rows.filter(F.col("Date") < F.lit(high - allowed)).select("Date").distinct().collect()]
+    if released:
+        tables.replace_partitions(rows.limit(0), state, "Date", values=[], drop=released)
 
 
 def totals_with_watermark(spark: SparkSession, run: StreamRun, mapping: Mapping[str, str] | DataFrame, watermark_days: int = 2) -> None:
@@ -214,25 +165,15 @@ def totals_with_watermark(spark: SparkSession, run: StreamRun, mapping: Mapping[
 
     A file is accepted when its day is no earlier than ``watermark_days``
     before the greatest day among files that arrived strictly before it
-    (arrival order: modification time, then path).  Each micro-batch lists
-    its files (at most ``max_files_per_trigger``), applies that rule in
-    order, and then:
-
-    * adds the accepted rows, summed per (Date, category, Contract), to the
-      keyed state table ``output/contract_days`` (partitioned by Date) and
-      releases the partitions of days behind the new watermark, in one
-      commit that also records the batch id and the high-water day;
-    * rebuilds the totals of the touched days in ``output/totals``;
-    * records dropped files in ``output/dropped`` (partitioned by batch id).
-
-    A micro-batch replayed after a failure finds its id already committed
-    and is not added twice.
+    (arrival order: modification time, then path).  Each micro-batch applies
+    that rule to its files in order, adds the accepted rows to the sums of
+    their days, lists the others in ``<table>_dropped``, records how far it
+    came, and then releases the sums of days behind the watermark.
     """
     raw = log_file_stream(spark, run.landing, max_files_per_trigger=run.max_files_per_trigger)
-    output = run.output
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_watermark_batch(batch, batch_id, output, mapping, watermark_days)
+        apply_watermark_batch(batch, batch_id, run.table, mapping, watermark_days)
 
     _wait([_start(raw.writeStream.foreachBatch(apply), run, "watermark_totals")])
 
@@ -241,25 +182,21 @@ def contract_totals(spark: SparkSession, run: StreamRun, mapping: Mapping[str, s
     """Keyed table of each contract's category sums, upserted per micro-batch.
 
     The table is partitioned by a hash bucket of Contract, so a micro-batch
-    rewrites only the buckets of the contracts it changed.
+    rewrites only the buckets of the contracts it changed; more buckets suit
+    small triggers.
     """
     raw = log_file_stream(spark, run.landing, max_files_per_trigger=run.max_files_per_trigger)
-    rows = counted_viewing(to_bronze(raw), mapping)
-    sums = [F.sum(F.when(F.col("category") == c, F.col("TotalDuration")).otherwise(F.lit(0))).alias(c) for c in CATEGORY_COLUMNS]
-    running = rows.groupBy("Contract").agg(*sums)
-    output = run.output
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("bucket", F.pmod(F.xxhash64("Contract"), F.lit(buckets))).persist()
-        if not keyed.isEmpty():
-            _upsert_partitions(keyed, f"{output}/contract_totals", ["Contract"], "bucket")
-        keyed.unpersist()
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = category_pivot(to_bronze(batch), mapping)
+        keyed = sums.withColumn("bucket", F.pmod(F.xxhash64("Contract"), F.lit(buckets)))
+        add_sums(keyed, f"{run.table}_contract_totals", "bucket", ["Contract"], batch_id)
 
-    _wait([_start(running.writeStream.outputMode("update").foreachBatch(write), run, "contract_totals")])
+    _wait([_start(raw.writeStream.foreachBatch(add), run, "contract_totals")])
 
 
-def read_contract_totals(spark: SparkSession, output: str) -> DataFrame:
-    t = tables.read_table(spark, f"{output}/contract_totals")
+def read_contract_totals(spark: SparkSession, table: str) -> DataFrame:
+    t = tables.read_table(spark, f"{table}_contract_totals")
     total = sum((F.col(c) for c in CATEGORY_COLUMNS), F.lit(0).cast("long"))
     return t.select("Contract", *CATEGORY_COLUMNS, total.alias("SumDuration"))
 
@@ -268,15 +205,14 @@ def active_contracts(spark: SparkSession, run: StreamRun) -> None:
     """Distinct valid contracts per day; the (Date, Contract) pairs seen are Spark state.
 
     The per-day counts are rewritten in full each micro-batch (one row per
-    day) into ``output/active``.
+    day) into ``<table>_active``.
     """
     raw = log_file_stream(spark, run.landing, max_files_per_trigger=run.max_files_per_trigger)
     pairs = to_bronze(raw).filter(valid_contract()).select("Date", "Contract").dropDuplicates(["Date", "Contract"])
     per_day = pairs.groupBy("Date").agg(F.count(F.lit(1)).alias("active"))
-    output = run.output
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.write_table(batch, f"{output}/active", "overwrite")
+        tables.write_table(batch, f"{run.table}_active", "overwrite")
 
     _wait([_start(per_day.writeStream.outputMode("complete").foreachBatch(write), run, "active")])
 
@@ -294,24 +230,21 @@ def quarantine_stream(spark: SparkSession, run: StreamRun) -> None:
 def live_gold(
     spark: SparkSession, run: StreamRun, mapping: Mapping[str, str] | DataFrame, report_date: dt.date, *, start: dt.date, end: dt.date, divisor: int = 30
 ) -> None:
-    """Keep the gold table ``output/gold`` current: after each trigger it covers all files so far.
+    """Keep the gold table ``<table>_gold`` current: after each trigger it covers all files so far.
 
-    A trigger stores its sums per contract and day under its own batch id, so
-    one that is repeated after a stop replaces its rows.  Gold is built from
-    these sums, checked and swapped in whole.  Files without a date in their
-    name are listed in ``output/undated``.
+    Each contract's sums are kept by day, so a trigger changes only the days of
+    its files.  Gold is built from these sums, checked and swapped in whole.
+    Files without a date in their name are listed in ``<table>_undated``.
     """
     raw = log_file_stream(spark, run.landing, max_files_per_trigger=run.max_files_per_trigger)
-    output = run.output
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        undated = undated_files(batch).withColumn("batch_id", F.lit(batch_id))
+        tables.replace_partitions(undated, f"{run.table}_undated", "batch_id", values=[batch_id])
         days = gold.contract_days(to_bronze(batch), mapping, start=start, end=end)
-        for name, rows in (("undated", undated_files(batch)), ("days", days)):
-            tables.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), f"{output}/{name}", "batch_id", values=[batch_id])
-        sums = ["duration", "counted_rows", *CATEGORY_COLUMNS]
-        stored = tables.read_table(batch.sparkSession, f"{output}/days").groupBy("Contract", "Date").agg(*(F.sum(c).alias(c) for c in sums))
-        profile = cut_lineage(gold.profile_of_days(stored, report_date, divisor=divisor))
-        if not profile.isEmpty():
-            store_checked_gold(gold.gold_from_profile(profile, report_date), f"{output}/gold")
+        add_sums(days, f"{run.table}_days", "Date", ["Contract"], batch_id)
+        if tables.exists(spark, f"{run.table}_days"):
+            profile = cut_lineage(gold.profile_of_days(tables.read_table(batch.sparkSession, f"{run.table}_days"), report_date, divisor=divisor))
+            store_checked_gold(gold.gold_from_profile(profile, report_date), f"{run.table}_gold")
 
     _wait([_start(raw.writeStream.foreachBatch(write), run, "gold")])
