@@ -3,16 +3,19 @@
 import datetime as dt
 import json
 import os
+import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from viewlytics.operators import gold
-from viewlytics.operators import activity
+from viewlytics.operators import activity, scd2
 from viewlytics.schemas import DEFAULT_APP_CATEGORIES
-from viewlytics.session import work_table
+from viewlytics.session import cut_lineage, work_table
 from viewlytics.sinks import tables
 from viewlytics.sources.logs import read_log_files, to_bronze
+from viewlytics.streaming import history
 from viewlytics.streaming import jobs as sj
 
 
@@ -189,3 +192,32 @@ def test_the_first_file_with_an_id_decides(spark, run):
     sj.dedup_by_id(spark, run)
     got = {r.Id: r.AppName for r in spark.read.parquet(f"{run.output}/bronze").collect()}
     assert got == {"id1": "VOD", "id10": "VOD", "id11": "SPORT", "id12": "CHILD"}
+
+
+def test_streamed_history_equals_daily_batches_also_after_stops(spark, run):
+    rng = random.Random(3)
+    names = {"key": "k", "attrs": ["v", "w"], "validity": ("live", "since", "until")}
+    at = lambda day, hour=0: dt.datetime(2025, 6, day, hour)
+    versions = [(f"k{n}", rng.choice("ab"), None, n % 5 > 0, at(1 + n % 4), None if n % 5 else at(6)) for n in range(20)]
+    start = spark.createDataFrame(versions, "k string, v string, w int, live boolean, since timestamp_ntz, until timestamp_ntz")
+    updates = [(rng.choice([None, *(f"k{n}" for n in range(30))]), rng.choice("ab"), rng.choice([None, 1]), at(rng.randint(2, 12), rng.randint(0, 2))) for _ in range(300)]
+    updates += updates[:50]
+    landed = spark.createDataFrame(updates, "k string, v string, w int, since timestamp_ntz")
+    run.max_files_per_trigger = 3
+    for last in (5, 5, 12):
+        for day in range(2, last + 1):
+            path = os.path.join(run.landing, f"{day:02}.parquet")
+            if not os.path.exists(path):
+                pq.write_table(landed.where(F.dayofmonth("since") == day).toArrow(), path)
+                os.utime(path, (1_751_400_000 + day, 1_751_400_000 + day))
+        history.contract_history(spark, run, start, **names)
+        now, aside = history.read_history(run, start, **names)
+        arrived = landed.where(F.dayofmonth("since") <= last)
+        want = scd2.standard_names(start, names["validity"])
+        reasons = []
+        for day in range(2, last + 1):
+            batch = scd2.standard_names(arrived, names["validity"]).where(F.dayofmonth("effective_time") == day)
+            want, _, rejected = scd2.upsert(cut_lineage(want), cut_lineage(batch), "k", ["v", "w"])
+            reasons += _rows(rejected)
+        assert _rows(now) == _rows(scd2.own_names(want, names["validity"]))
+        assert sorted(set(map(str, _rows(aside)))) == sorted(set(map(str, reasons)))

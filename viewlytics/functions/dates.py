@@ -56,6 +56,11 @@ def midnight(day: str | dt.date) -> Column:
     return F.lit(parse_day(day)).cast("timestamp_ntz")
 
 
+def moment(at: dt.datetime) -> Column:
+    """A zone-free time as a literal column, whatever the session's time zone."""
+    return F.lit(at.isoformat(" ")).cast("timestamp_ntz")
+
+
 def in_window(rows: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
     """Rows with ``start <= Date <= end``; a missing end is open."""
     if start is not None:

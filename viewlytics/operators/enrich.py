@@ -79,3 +79,23 @@ def plan_change_effect(history: DataFrame, bronze: DataFrame, mapping: Mapping[s
     return per_change.groupBy("from_plan", "to_plan").agg(
         F.count(F.lit(1)).alias("changes"), F.avg("before").alias("watch_before"), F.avg("after").alias("watch_after")
     )
+
+
+def watch_cube(counted: DataFrame, history: DataFrame) -> DataFrame:
+    """Distinct contracts and watch time of counted rows by every selection of current plan, region and category.
+
+    ``by_plan``, ``by_region`` and ``by_category`` tell which columns a row is
+    split by, so a null value differs from a total.  Rows are summed per
+    contract before anything is split, with and without the category, so that
+    counting contracts needs no distinct.
+    """
+    newest = history.filter("is_current").groupBy("Contract").agg(F.max_by(F.struct("Plan", "Region"), "effective_time").alias("now"))
+    watch = F.sum("TotalDuration").alias("watch")
+    per = counted.groupBy("Contract", "category").agg(watch).withColumn("by_category", F.lit(True))
+    whole = per.groupBy("Contract").agg(F.lit(None).cast("string").alias("category"), F.sum("watch").alias("watch"), F.lit(False).alias("by_category"))
+    rows = per.unionByName(whole).join(newest, "Contract", "left").select("now.Plan", "now.Region", "category", "by_category", "watch")
+    always = ["by_category", "category"]
+    sets = [always, [*always, "Plan"], [*always, "Region"], [*always, "Plan", "Region"]]
+    split = lambda column: (F.grouping(column) == 0).alias(f"by_{column.lower()}")
+    grouped = rows.groupingSets(sets, *always, "Plan", "Region").agg(split("Plan"), split("Region"), F.count("*").alias("contracts"), F.sum("watch").alias("watch"))
+    return grouped.select("by_plan", "by_region", "by_category", "Plan", "Region", "category", "contracts", "watch")

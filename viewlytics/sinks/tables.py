@@ -71,7 +71,8 @@ def _text(value: object) -> str:
 
 
 def write_table(
-    df: DataFrame, name: str, mode: str = "error", *, partition_by: Sequence[str] = (), marks: dict | None = None, based_on: Sequence[str] | None = None
+    df: DataFrame, name: str, mode: str = "error", *, partition_by: Sequence[str] = (), marks: dict | None = None,
+    based_on: Sequence[str] | None = None, options: dict | None = None,
 ) -> bool:
     """Store ``df`` as the table ``name``; False if nothing was written.
 
@@ -80,7 +81,7 @@ def write_table(
     ``overwrite`` replaces all rows.  ``marks`` are stored with the rows.
     Where ``df`` was derived from the table itself, ``based_on`` takes the
     :func:`files` it was read from: if another writer has changed them since,
-    nothing is replaced.
+    nothing is replaced.  ``options`` are further ones of the Parquet writer.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -98,7 +99,7 @@ def write_table(
         df.write.format("parquet").mode("append").options(**OPTIONS).partitionBy(*columns).saveAsTable(_data_table(spark, name))
         return True
     data, folder = _new_data(spark, name)
-    df.write.partitionBy(*partition_by).options(**OPTIONS, path=folder).format("parquet").saveAsTable(data)
+    df.write.partitionBy(*partition_by).options(**OPTIONS, **(options or {}), path=folder).format("parquet").saveAsTable(data)
     if based_on is not None and files(spark, name) != sorted(based_on):
         raise TableChangedError(f"{name} was changed by another writer")
     stored = ", ".join(f"{_text(k)} = {_text(v)}" for k, v in {**(marks or {}), DATA: data}.items())

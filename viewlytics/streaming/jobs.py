@@ -44,7 +44,7 @@ class StreamRun:
     available_now: bool = True
 
 
-def _start(writer, run: StreamRun, name: str):
+def start_stream(writer, run: StreamRun, name: str):
     writer = writer.option("checkpointLocation", f"{run.checkpoint}/{name}")
     writer = writer.trigger(availableNow=True) if run.available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -63,9 +63,9 @@ def incremental_bronze(spark: SparkSession, run: StreamRun) -> None:
     """
     raw = log_file_stream(spark, run.landing, max_files_per_trigger=run.max_files_per_trigger)
     bronze = to_bronze(raw).select(*BRONZE_COLUMNS)
-    q1 = _start(bronze.writeStream.format("parquet").partitionBy("Date").option("path", f"{run.output}/bronze"), run, "bronze")
+    q1 = start_stream(bronze.writeStream.format("parquet").partitionBy("Date").option("path", f"{run.output}/bronze"), run, "bronze")
     undated = raw.filter(file_date(F.col("file_path")).isNull()).select("file_path", "file_modified")
-    q2 = _start(undated.writeStream.format("parquet").option("path", f"{run.output}/undated"), run, "undated")
+    q2 = start_stream(undated.writeStream.format("parquet").option("path", f"{run.output}/undated"), run, "undated")
     _wait([q1, q2])
 
 
@@ -79,7 +79,7 @@ def dedup_by_id(spark: SparkSession, run: StreamRun) -> None:
     bronze = to_bronze(raw).select(*BRONZE_COLUMNS)
     once = bronze.filter(F.col("Id").isNotNull()).dropDuplicates(["Id"])
     passed = once.unionByName(bronze.filter(F.col("Id").isNull()))
-    _wait([_start(passed.writeStream.format("parquet").option("path", f"{run.output}/bronze"), run, "dedup")])
+    _wait([start_stream(passed.writeStream.format("parquet").option("path", f"{run.output}/bronze"), run, "dedup")])
 
 
 def add_sums(new: DataFrame, name: str, partition: str, keys: list[str], batch_id: int) -> list:
@@ -126,7 +126,7 @@ def daily_totals(spark: SparkSession, run: StreamRun, mapping: Mapping[str, str]
     def add(batch: DataFrame, batch_id: int) -> None:
         _add_viewing(counted_viewing(to_bronze(batch), mapping), run.table, batch_id)
 
-    _wait([_start(raw.writeStream.foreachBatch(add), run, "daily_totals")])
+    _wait([start_stream(raw.writeStream.foreachBatch(add), run, "daily_totals")])
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
@@ -175,7 +175,7 @@ def totals_with_watermark(spark: SparkSession, run: StreamRun, mapping: Mapping[
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_watermark_batch(batch, batch_id, run.table, mapping, watermark_days)
 
-    _wait([_start(raw.writeStream.foreachBatch(apply), run, "watermark_totals")])
+    _wait([start_stream(raw.writeStream.foreachBatch(apply), run, "watermark_totals")])
 
 
 def contract_totals(spark: SparkSession, run: StreamRun, mapping: Mapping[str, str] | DataFrame, buckets: int = 64) -> None:
@@ -192,7 +192,7 @@ def contract_totals(spark: SparkSession, run: StreamRun, mapping: Mapping[str, s
         keyed = sums.withColumn("bucket", F.pmod(F.xxhash64("Contract"), F.lit(buckets)))
         add_sums(keyed, f"{run.table}_contract_totals", "bucket", ["Contract"], batch_id)
 
-    _wait([_start(raw.writeStream.foreachBatch(add), run, "contract_totals")])
+    _wait([start_stream(raw.writeStream.foreachBatch(add), run, "contract_totals")])
 
 
 def read_contract_totals(spark: SparkSession, table: str) -> DataFrame:
@@ -214,7 +214,7 @@ def active_contracts(spark: SparkSession, run: StreamRun) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         tables.write_table(batch, f"{run.table}_active", "overwrite")
 
-    _wait([_start(per_day.writeStream.outputMode("complete").foreachBatch(write), run, "active")])
+    _wait([start_stream(per_day.writeStream.outputMode("complete").foreachBatch(write), run, "active")])
 
 
 def quarantine_stream(spark: SparkSession, run: StreamRun) -> None:
@@ -222,8 +222,8 @@ def quarantine_stream(spark: SparkSession, run: StreamRun) -> None:
     parsed = line_parser.parse_lines(line_file_stream(spark, run.landing, max_files_per_trigger=run.max_files_per_trigger))
     good = line_parser.valid_rows(parsed)
     bad = line_parser.quarantined(parsed)
-    q1 = _start(good.writeStream.format("parquet").option("path", f"{run.output}/bronze"), run, "good")
-    q2 = _start(bad.writeStream.format("parquet").option("path", f"{run.output}/quarantine"), run, "bad")
+    q1 = start_stream(good.writeStream.format("parquet").option("path", f"{run.output}/bronze"), run, "good")
+    q2 = start_stream(bad.writeStream.format("parquet").option("path", f"{run.output}/quarantine"), run, "bad")
     _wait([q1, q2])
 
 
@@ -247,4 +247,4 @@ def live_gold(
             profile = cut_lineage(gold.profile_of_days(tables.read_table(batch.sparkSession, f"{run.table}_days"), report_date, divisor=divisor))
             store_checked_gold(gold.gold_from_profile(profile, report_date), f"{run.table}_gold")
 
-    _wait([_start(raw.writeStream.foreachBatch(write), run, "gold")])
+    _wait([start_stream(raw.writeStream.foreachBatch(write), run, "gold")])
