@@ -193,3 +193,37 @@ def test_chat_turn_reads_back():
     text = "<|user|>\n\\<|end|>\n\\\\ <\\|"  # made up to look like marks
     turns = pa.table({"conv_id": [1, 1], "role": ["user", None], "text": [text, None]})
     assert chat.read_back(chat.assemble(turns).column("formatted")[0].as_py()) == [("user", text), ("", "")]
+
+
+LONG = "Many words of an article. " * 5
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f'<div class="layout with-sidebar"><main><p>{LONG}</p></main><div class="sidebar">Ten more links</div></div>', LONG.strip()),
+        (f'<div class="content-sidebar-wrap"><article>{LONG}</article></div>', LONG.strip()),
+        (f'<article><header class="entry-header"><h1>Title</h1></header>{LONG}</article>', f"Title\n{LONG.strip()}"),
+        (f"<article>{LONG}</article><p>{'between ' * 20}</p><article>Second part</article>", f"{LONG.strip()}\nSecond part"),
+        (f'<form id="page"><nav>menu</nav><article>{LONG}</article></form>', LONG.strip()),
+        (f'<article>{LONG}</article><div class="related"><article>Another page</article></div>', LONG.strip()),
+        (f'<body><div class="with-sidebar"><p>{LONG}</p><div class="sidebar">links</div></div></body>', LONG.strip()),
+        (f'<article>{LONG}<form>Your name</form><div class="ad">Buy this</div><p>The end</p></article>', f"{LONG.strip()}\nThe end"),
+    ],
+)
+def test_layouts_keep_the_whole_article_and_nothing_else(page, text):
+    assert html.extract_text(page, WEIGHTS) == text
+
+
+def test_the_stretch_scores_most_of_all():
+    rng = random.Random(6)
+    weights = {"word": 1.0, "apart": -0.1, "p": -1.5, "div": -3.0}
+    for _ in range(30):
+        words = [" ".join(f"w{k}.{j}" for j in range(rng.randint(1, 6))) for k in range(7)]
+        tags = [rng.choice(["p", "div"]) for _ in words]
+        page = "".join(f"<{tag}>{text}" for tag, text in zip(tags, words))
+        score = lambda a, b: sum(len(words[k].split()) for k in range(a, b)) + sum(weights[tags[k]] for k in range(a + 1, b))
+        most = max(score(a, b) for a in range(7) for b in range(a + 1, 8))
+        kept = html.extract_text(page, weights).split("\n")
+        first = words.index(kept[0])
+        assert kept == words[first : first + len(kept)] and score(first, first + len(kept)) == pytest.approx(most)

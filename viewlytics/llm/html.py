@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ ARTICLE = frozenset({"article", "main"})
 #: Elements whose content is text for machines, not markup.
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
 #: Elements that never hold article text.
-APART = RAW | frozenset("nav footer aside form button select option dialog menu svg head".split())
+APART = RAW | frozenset("nav footer aside button select option dialog menu svg head".split())
 #: The same said by a class, id or role; compared with each of its words.
 APART_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
@@ -40,49 +41,99 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
-def page_parts(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+def page_parts(page: str) -> list[tuple[str, str, bool, bool]]:
     """(kind, text, apart, article) of each part in order; kind is ``word``, ``inline`` or ``tag``.
 
     ``apart`` tells whether the part is in an element that holds no article
     text, and ``article`` whether it is in an article element.
     """
-    position, open_elements, opened, apart, article = 0, [], Counter(), 0, 0
-    size = len(page)
+    position, size = 0, len(page)
+    parts: list[tuple[str, str, bool]] = []
+    spans: list[list] = []  # first and last part of each element that stands apart, and whether only its name says so
+    open_elements, opened, article, articles = [], Counter(), 0, []
     while position < size:
         m = PART.search(page, position)
         if text := page[position : m.start() if m else size]:
-            yield "word", text, apart > 0, article > 0
+            parts.append(("word", text, article > 0))
         if not m:
-            return
+            break
         position = m.end()
         name = (m[2] or "").lower()
         if not name:
             continue
         kind = "inline" if name in INLINE else "tag"
         if m[1]:
-            if opened[name]:
-                while True:
-                    closed, was_apart = open_elements.pop()
-                    opened[closed] -= 1
-                    apart -= was_apart
-                    article -= closed in ARTICLE
-                    if closed == name:
-                        break
-            yield kind, name, apart > 0, article > 0
+            while opened[name]:
+                closed, span = open_elements.pop()
+                opened[closed] -= 1
+                article -= closed in ARTICLE
+                if span:
+                    span[1] = len(parts)
+                if closed == name:
+                    break
+            parts.append((kind, name, article > 0))
             continue
-        no_text = name in APART or name == "header" and not article
-        if not no_text and m[3]:
-            words = re.split(r"[\s_-]+", " ".join(a or b or c for a, b, c in NAMED.findall(m[3])).lower())
-            no_text = not APART_NAMES.isdisjoint(words) and name not in ("html", "body", "article", "main")
-        yield kind, name, apart > 0 or no_text, article > 0
+        by_tag = name in APART or name == "header" and not article
+        by_name = name == "form" or not by_tag and name not in ("html", "body", "article", "main") and named_apart(m[3], article > 0)
+        span = [len(parts), size, by_name] if by_tag or by_name else None
+        if span:
+            spans.append(span)
+        parts.append((kind, name, article > 0))
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.IGNORECASE).search(page, position)
             position = end.end() if end else size
-        elif name not in EMPTY and not m[3].endswith("/"):
-            open_elements.append((name, no_text))
+            span[1] = len(parts)
+        elif name in EMPTY or m[3].endswith("/"):
+            if span:
+                span[1] = len(parts)
+        else:
+            if name in ARTICLE:
+                articles.append(len(parts) - 1)
+            open_elements.append((name, span))
             opened[name] += 1
-            apart += no_text
             article += name in ARTICLE
+    apart = stands_apart(parts, spans, articles)
+    return [(kind, text, out, inside) for (kind, text, inside), out in zip(parts, apart, strict=True)]
+
+
+def named_apart(attributes: str, in_article: bool) -> bool:
+    """Whether a class, id or role says that an element holds no article text; a header within an article holds its title."""
+    if not attributes:
+        return False
+    words = re.split(r"[\s_-]+", " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower())
+    return not (APART_NAMES - {"header"} if in_article else APART_NAMES).isdisjoint(words)
+
+
+def stands_apart(parts: list[tuple[str, str, bool]], spans: list[list], articles: list[int]) -> list[bool]:
+    """For each part, whether it is in one of ``spans``.
+
+    Names also tell how a page is laid out (``with-sidebar``), and some pages
+    are one large form.  So an element that stands apart only by its name, or
+    as a form, counts as open if it holds an article and no article is
+    outside such elements; or, in pages without one, over half of the words.
+    """
+
+    def covered(some: list[list]) -> list[int]:
+        change = [0] * (len(parts) + 1)
+        for start, end, _ in some:
+            change[start] += 1
+            change[min(end, len(parts))] -= 1
+        return list(accumulate(change))
+
+    firm = covered([s for s in spans if not s[2]])
+    soft = covered([s for s in spans if s[2]])
+    articles = [a for a in articles if not firm[a]]
+    if articles:
+        weight = [0] * len(parts)
+        for a in articles:
+            weight[a] = 1
+        least = 1 if all(soft[a] for a in articles) else len(articles) + 1
+    else:
+        weight = [len(text.split()) if kind == "word" and not firm[k] else 0 for k, (kind, text, _) in enumerate(parts)]
+        least = sum(weight) // 2 + 1
+    held = [0, *accumulate(weight)]
+    kept = [s for s in spans if not s[2] or held[min(s[1], len(parts))] - held[s[0]] < least]
+    return [n > 0 for n in covered(kept)[: len(parts)]]
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
@@ -93,7 +144,7 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
     """
     inside, outside = Counter(), Counter()
     for page in pages:
-        parts = list(page_parts(page))
+        parts = page_parts(page)
         if any(article for *_, article in parts):
             for kind, text, apart, article in parts:
                 name = ("apart" if apart else "word") if kind == "word" else text
@@ -111,28 +162,32 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
 
 
 def extract_text(page: str | None, weights: dict[str, float]) -> str:
-    """Blocks of the best stretch, white space made single, joined by newlines; empty if there is no text."""
-    parts = list(page_parts(page or ""))
+    """Blocks of the best stretch, white space made single, joined by newlines; empty if there is no text.
+
+    Where article elements hold text, only they count, and the stretch reaches
+    from the first to the last of them.
+    """
+    parts = page_parts(page or "")
+    marked = any(article and not apart and kind == "word" and text.strip() for kind, text, apart, article in parts)
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
-    in_article = any(article and kind == "word" and text.strip() for kind, text, _, article in parts)
     for k, (kind, text, apart, article) in enumerate(parts):
-        if kind == "word":
+        if marked:
+            score = float(len(text.split())) if kind == "word" and article and not apart else 0.0
+        elif kind == "word":
             score = len(text.split()) * weights["apart" if apart else "word"]
-            if in_article:
-                score = (0.0 if apart else score) if article else -abs(score)
         else:
-            score = 0.0 if apart or in_article and article else weights.get(text, 0.0 if kind == "inline" else -0.5)
+            score = 0.0 if apart else weights.get(text, 0.0 if kind == "inline" else -0.5)
         if total <= 0:
             total, start = 0.0, k
         total += score
         if total > best:
             best, best_span = total, (start, k + 1)
     blocks, block = [], []
-    for kind, text, apart, _ in parts[slice(*best_span)]:
+    for kind, text, apart, article in parts[slice(*best_span)]:
         if kind == "tag":
             blocks.append("".join(block))
             block = []
-        elif not apart:
+        elif not apart and (article or not marked):
             block.append(text if kind == "word" else " " if text == "br" else "")
     blocks.append("".join(block))
     return "\n".join(x for x in (" ".join(unescape(b).split()) for b in blocks) if x)
