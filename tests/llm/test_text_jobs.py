@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,15 +136,33 @@ def test_distrust_reaches_sites_that_link_to_blocked_ones(spark):
 
 def test_one_bad_link_among_many_blocks_no_host(spark):
     links = [("clean.test", f"fine{k}.test", 1) for k in range(50)] + [("clean.test", "spam.bad", 1), ("reader.test", "clean.test", 1)]
-    links += [("farm.test", "spam.bad", 9), ("farm.test", "fine1.test", 1), ("ring1.test", "farm.test", 1)]
-    links += [(f"chain{k}.test", f"chain{k - 1}.test", 1) for k in range(1, 20)] + [("chain0.test", "spam.bad", 1)]
+    links += [("farm.test", "spam.bad", 9), ("farm.test", "fine1.test", 1), ("other.test", "spam.bad", 1)]
     pages = spark.createDataFrame(
-        [(k, f"http://{a}/", f'<a href="http://{b}/">x</a>' * n) for k, (a, b, n) in enumerate(links)], "page_id long, url string, html string"
+        [*((k, f"http://{a}/", f'<a href="http://{b}/">x</a>' * n) for k, (a, b, n) in enumerate(links)), (900, "http://lonely.bad", ""), (901, "http://x.half/de/", None),
+         *((k, "http://x.half/en/", None) for k in (902, 903))], "page_id long, url string, html string",
     )
-    judged = urls.judge_urls(pages, [("bad", "/", "block")]).where("verdict = 'block'")
-    assert {r.host for r in judged.collect()} == {"farm.test", "ring1.test", "chain0.test", "chain1.test", "chain2.test", "chain3.test"}
-    distrust = {r.host: r.distrust for r in urls.host_trust(urls.host_links(pages), [("bad", "/", "block")]).collect()}
-    assert all(distrust[f"chain{k}.test"] == pytest.approx(0.85 ** (k + 1)) for k in range(20))
+    judged = urls.judge_urls(pages, [("bad", "/", "block"), ("half", "/de/", "block")]).where("verdict = 'block'")
+    assert {(r.host, r.path) for r in judged.collect()} == {("farm.test", "/"), ("other.test", "/"), ("lonely.bad", ""), ("x.half", "/de/")}
+
+
+def test_ranks_equal_a_dense_computation(spark):
+    rng = np.random.default_rng(8)
+    weight = rng.integers(0, 4, (12, 12)) * (rng.random((12, 12)) < 0.3)
+    weight[3] = 0  # a host without links
+    start = rng.random(12).round(2)
+    total = weight.sum(axis=1, keepdims=True)
+    step = np.divide(weight, total, out=np.zeros((12, 12)), where=total > 0)
+    solve = lambda begin: np.linalg.solve(np.eye(12) - urls.DAMPING * step.T, begin)
+    links = [(f"h{a}", f"h{b}", int(weight[a, b])) for a in range(12) for b in range(12) if weight[a, b]]
+    got = urls.ranks(spark.createDataFrame(links, "src string, dst string, weight long"), spark.createDataFrame([(f"h{k}", float(x)) for k, x in enumerate(start)], "host string, start double"))
+    rows = {r.host: (r.rank, r.whole) for r in got.collect()}
+    for k, (rank, whole) in enumerate(zip(solve(start), solve(np.ones(12)))):
+        assert rows[f"h{k}"] == pytest.approx((rank, whole), abs=0.01)
+
+
+def test_url_filter_of_no_pages(spark):
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    assert urls.judge_urls(empty, [("bad", "/", "block")]).count() == 0
 
 
 def test_pipeline_stages_on_odd_and_empty_tables(spark, documents, tmp_path):

@@ -1,30 +1,29 @@
-"""URL filter: rules decide first, and trust propagated over the link graph of hosts decides the rest.
+"""URL filter: rules decide first, and personalised PageRank over the links between hosts decides the rest.
 
-Trust flows from hosts that a rule allows along their links; distrust flows
-from wholly blocked hosts against the links, to those that link to them.  Each
-host gets the damped mean over its own links, so that one bad link among many
-weighs little.  A host is blocked when distrust is high and clearly prevails.
+Trust starts at hosts whose pages the rules allow and follows the links;
+distrust starts at hosts whose pages they block and goes against the links, to
+those that link there.  A host divides its rank over its links.  The same walk
+started at every host tells how much rank a host gets in all, so a host is
+judged by the share of its rank that comes from blocked or allowed ones.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlytics.session import cut_lineage
+from viewlytics.operators.components import with_lookup
+from viewlytics.session import cut_lineage, stored
 
 #: (host, path prefix, verdict); a rule covers the host and its subdomains, and the longest that fits wins.
 Rules = list[tuple[str, str, str]]
 
 DAMPING = 0.85
-#: Trust and distrust are final when four more steps change none by more than this.
+#: Ranks are final when a step changes none by more than this; every host starts with 1.
 TOLERANCE = 1e-3
-#: Least distrust of a blocked host; it would be 1 if every host were distrusted.
-LEAST_DISTRUST = 0.5
-#: The distrust of a blocked host is also at least this many times its trust.
-RATIO = 2.0
+STEPS_STORED = 4
+#: A host is blocked if at least this share of its rank comes from blocked hosts, and more than from allowed ones.
+BLOCKED_SHARE = 0.5
 
 
 def url_host(url: Column) -> Column:
@@ -49,77 +48,83 @@ def rule_column(host: Column, path: Column, rules: Rules, value) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Weighted links (src, dst, weight) between the hosts of pages (url, html).
+    """Weighted links (src, dst, weight) between the hosts of pages (host, html).
 
-    A link is an absolute ``href`` to another host.  A subdomain also links to
-    the domain above it, which it belongs to.  Links are summed per page host
-    before they are shuffled.
+    A link is an absolute ``href`` to another host.  Links are summed per page
+    host before they are shuffled.
     """
-    hosts = pages.select(url_host(F.col("url")).alias("src"), "html").where("src <> ''")
     targets = F.regexp_extract_all("html", F.lit(r"""(?i)href\s*=\s*["']?((?:https?:)?//[^/?#"'\s>]+)"""), F.lit(1))
-    hrefs = hosts.select("src", F.explode(targets).alias("target")).select(
-        "src", url_host(F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).otherwise(F.col("target"))).alias("dst")
-    )
-    links = hrefs.groupBy("src", "dst").agg(F.count("*").alias("weight"))
-    sites = hosts.select("src").distinct().union(links.select("dst")).distinct()
-    parents = sites.select("src", F.expr("substring(src, locate('.', src) + 1)").alias("dst"), F.lit(1).cast("bigint").alias("weight"))
-    return links.union(parents.where("locate('.', src) > 0 and locate('.', dst) > 0")).where("src <> dst and dst <> ''")
+    hrefs = pages.where("host <> ''").select(F.col("host").alias("src"), F.explode(targets).alias("target"))
+    absolute = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).otherwise(F.col("target"))
+    return hrefs.select("src", url_host(absolute).alias("dst")).where("src <> dst and dst <> ''").groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
 
-def host_trust(links: DataFrame, rules: Rules) -> DataFrame:
-    """Rows (host, trust, distrust) of all hosts in ``links`` (src, dst, weight).
+def ranks(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Personalised PageRank: rows (host, rank, whole) for all hosts of ``starts`` (host, start).
 
-    Distrust is the chance that a walk along the links, which goes on with
-    probability DAMPING at each host, meets a blocked host; trust is the chance
-    that a walk against the links meets an allowed one.  Both are 1 at their
-    seeds, and both take part in the same steps.
+    A walk begins at each host as often as ``start`` says and goes on with
+    probability DAMPING, by the weights of the links (src, dst, weight); it
+    ends at a host without links.  ``rank`` is the expected number of visits,
+    and ``whole`` that of walks which begin once at every host.
     """
-    allowed, blocked = [r for r in rules if r[2] == "allow"], [r for r in rules if r[2] == "block" and r[1] in ("", "/")]
-    both = links.select(F.lit(1).alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"), "weight").union(
-        links.select(F.lit(2), "dst", "src", "weight")
-    )
-    edges = both.groupBy("kind", "a", "b").agg(F.sum("weight").alias("weight"))
-    total = edges.groupBy("kind", "b").agg(F.sum("weight").alias("total"))
-    edges = cut_lineage(edges.join(total, ["kind", "b"]).select("kind", "a", "b", (F.col("weight") / F.col("total")).alias("share")))
-    seeded = lambda some, host: reduce(lambda x, r: x | _fits(r, host), some, F.lit(False))
-    host = F.col("host")
-    hosts = edges.select(F.col("a").alias("host")).distinct()
-    nodes = cut_lineage(hosts.select("host", F.explode(F.array(F.lit(1), F.lit(2))).alias("kind")).withColumn(
-        "seed", F.when(F.col("kind") == 1, seeded(allowed, host)).otherwise(seeded(blocked, host)).cast("double")
-    ))
-    rank, change = nodes.withColumn("rank", F.col("seed")), 1.0
+    total = links.groupBy("src").agg(F.sum("weight").alias("total"))
+    shares = cut_lineage(links.join(total, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")))
+    starts = cut_lineage(starts.select("host", F.col("start").cast("double").alias("start")))
+    state, change = starts.select("host", F.col("start").alias("rank"), F.lit(1.0).alias("whole")), 0.0 if shares.isEmpty() else 1.0
     while change > TOLERANCE:
-        before = rank
-        for _ in range(4):
-            moved = (
-                edges.join(rank.where("rank > 0").select("kind", F.col("host").alias("a"), "rank"), ["kind", "a"])
-                .groupBy("kind", F.col("b").alias("host")).agg(F.sum(F.col("rank") * F.col("share")).alias("got"))
-            )
-            rank = nodes.join(moved, ["kind", "host"], "left").select(
-                "kind", "host", "seed", F.greatest("seed", DAMPING * F.coalesce("got", F.lit(0.0))).alias("rank")
+        for _ in range(STEPS_STORED):
+            before = state
+            moved = shares.join(state.withColumnRenamed("host", "src"), "src").groupBy(F.col("dst").alias("host")).agg(
+                *(F.sum(F.col(c) * F.col("share")).alias(f"to_{c}") for c in ("rank", "whole"))
             )
-        rank = cut_lineage(rank)
-        both = rank.select("kind", "host", "rank").join(before.select("kind", "host", F.col("rank").alias("old")), ["kind", "host"])
-        change = both.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
-    return rank.groupBy("host").agg(
-        F.sum(F.when(F.col("kind") == 1, F.col("rank")).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(F.col("kind") == 2, F.col("rank")).otherwise(0.0)).alias("distrust"),
+            got = lambda c: DAMPING * F.coalesce(f"to_{c}", F.lit(0.0))
+            state = starts.join(moved, "host", "left").select("host", (F.col("start") + got("rank")).alias("rank"), (1 + got("whole")).alias("whole"))
+        both = state.join(before.select("host", F.col("whole").alias("old")), "host").select(*state.columns, "old")
+        both = cut_lineage(both)
+        change, state = both.agg(F.max(F.abs(F.col("whole") - F.col("old")))).first()[0], both.drop("old")
+    return state
+
+
+def host_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Rows (host, trust, distrust): the shares of each host's rank that come from allowed and from blocked hosts.
+
+    ``seeds`` (host, allowed, blocked) tells which part of every host's pages
+    the rules allow and block.  A host's own pages only count where the rules
+    judge some of them.
+    """
+    reverse = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+    own = ((F.col("allowed") > 0) | (F.col("blocked") > 0)).cast("double")
+    of = lambda edges, kind, name: ranks(edges, seeds.select("host", F.col(kind).alias("start"))).select(
+        "host", F.col("rank").alias(f"{name}_rank"), (F.col("whole") - 1).alias(f"{name}_got")
     )
+    both = seeds.join(of(links, "allowed", "trust"), "host").join(of(reverse, "blocked", "distrust"), "host")
+    share = lambda name: F.coalesce(F.try_divide(F.col(f"{name}_rank"), F.col(f"{name}_got") + own), F.lit(0.0)).alias(name)
+    return both.select("host", share("trust"), share("distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: Rules) -> DataFrame:
     """Rows (page_id, host, path, rule, verdict) for all pages (page_id, url, html).
 
-    Where no rule fits, a host is blocked if its distrust is at least
-    LEAST_DISTRUST and RATIO times its trust, and else allowed; so are pages
-    without a host.  Repeated rows are judged as often as they occur.
+    Where no rule fits, a host is blocked if BLOCKED_SHARE or more of its rank
+    comes from blocked hosts, and more than from allowed ones, and else allowed;
+    so are pages without a host.  An address without a path counts as the host's
+    first page.  Repeated rows are judged as often as they occur.
     """
-    trust = host_trust(host_links(pages), rules)
-    bad = trust.where((F.col("distrust") >= LEAST_DISTRUST) & (F.col("distrust") >= RATIO * F.col("trust"))).select("host", F.lit("block").alias("linked"))
-    parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
     host, path = F.col("host"), F.col("path")
-    return parts.join(bad, "host", "left").select(
+    verdict = lambda path: rule_column(host, path, rules, lambda r: F.lit(r[2]))
+    part = lambda of, kind: F.when(of == kind, 1.0).otherwise(0.0)
+    share = lambda kind: F.avg(part(verdict(F.when(path == "", "/").otherwise(path)), kind))
+    hosts = stored(parts.groupBy("host").agg(F.count("*").alias("pages"), share("allow").alias("allowed"), share("block").alias("blocked")), "hosts")
+    links = cut_lineage(host_links(parts))
+    # hosts that are only linked to are judged by their first page
+    linked = links.select(F.col("dst").alias("host")).distinct().join(hosts, "host", "left_anti")
+    first = linked.select("host", part(verdict(F.lit("/")), "allow").alias("allowed"), part(verdict(F.lit("/")), "block").alias("blocked"))
+    trust = host_trust(links, cut_lineage(hosts.where("host <> ''").select("host", "allowed", "blocked").union(first)))
+    bad = (F.col("distrust") >= BLOCKED_SHARE) & (F.col("distrust") > F.col("trust"))
+    judged = hosts.join(trust, "host", "left").select("host", "pages", F.when(bad, "block").otherwise("allow").alias("linked"))
+    return with_lookup(parts.drop("html"), stored(judged, "judged-hosts"), "host", "pages").select(
         "page_id", "host", "path",
         rule_column(host, path, rules, lambda r: F.lit(r[0] + r[1])).alias("rule"),
-        F.coalesce(rule_column(host, path, rules, lambda r: F.lit(r[2])), "linked", F.lit("allow")).alias("verdict"),
+        F.coalesce(rule_column(host, path, rules, lambda r: F.lit(r[2])), "linked").alias("verdict"),
     )
