@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -144,25 +145,41 @@ def test_long_monotonous_texts_are_searched_whole(part):
     assert "jane" not in pii.mask_text(text)
 
 
-def test_reordered_benchmark_item_is_covered():
-    words = [f"w{k}" for k in range(40)]
-    bench = decontaminate.Benchmark([(7, " ".join(words)), (8, "tiny item"), (9, "...")])
-    moved = " ".join(["x"] * 9 + words[20:] + ["y"] + words[:20])
-    assert bench.search(moved) == [(7, 1.0, 2)]
-    assert bench.search(" ".join(words[:20])) == []
-    assert bench.search("A Tiny, item!") == [(8, 1.0, 1)]
-    assert bench.search(None) == []
-
-
-def test_tiles_never_overlap():
-    rng = random.Random(6)
-    for _ in range(200):
-        doc, item = [[rng.randint(1, 3) for _ in range(n)] for n in (60, 25)]
-        seeds = {tuple(item[k : k + 5]) for k in range(21)}
-        tiles = decontaminate.tile(doc, item, [p for p in range(56) if tuple(doc[p : p + 5]) in seeds])
-        used = [[q for t in tiles for q in range(t[side], t[side] + t[2])] for side in (0, 1)]
-        assert all(len(x) == len(set(x)) for x in used)
-        assert all(doc[p : p + n] == item[j : j + n] for p, j, n in tiles)
+def greedy_tiles(text, item):
+    """Mark the longest common run of free words, first in text, then in item, until none has five words."""
+    free, tiles = (set(range(len(text))), set(range(len(item)))), []
+    while True:
+        best = (4, 0, 0)
+        for p in range(len(text)):
+            for j in range(len(item)):
+                n = 0
+                while p + n in free[0] and j + n in free[1] and text[p + n] == item[j + n]:
+                    n += 1
+                best = max(best, (n, -p, -j))
+        n, p, j = best[0], -best[1], -best[2]
+        if n < 5:
+            return tiles
+        tiles.append((p, j, n))
+        free[0].difference_update(range(p, p + n))
+        free[1].difference_update(range(j, j + n))
+
+
+def test_tiling_equals_brute_force():
+    rng, hashes = random.Random(6), decontaminate.WordHashes()
+    for _ in range(150):
+        text, item = [[rng.choice("ab" if rng.random() < 0.9 else "cd") for _ in range(rng.randint(5, n))] for n in (50, 25)]
+        known = decontaminate.text_seeds(" ".join(item), hashes)
+        seeds = decontaminate.text_seeds(" ".join(text), hashes)
+        at = np.flatnonzero(np.isin(seeds, known))
+        assert decontaminate.tile(at, seeds[at].view(np.int64), known.view(np.int64)) == greedy_tiles(text, item)
+
+
+def test_tiling_of_repetitive_texts_is_quick():
+    hashes, rng = decontaminate.WordHashes(), random.Random(7)
+    item, text = (decontaminate.text_seeds(" ".join(rng.choice("ab") for _ in range(n)), hashes) for n in (600, 4000))
+    start = time.time()
+    decontaminate.tile(np.arange(len(text)), text.view(np.int64), item.view(np.int64))
+    assert time.time() - start < 4
 
 
 WEIGHTS = html.learn_weights(["<body><ul><li>menu</li></ul><article><h1>Head</h1><p>Some words here.</p></article><div>end</div></body>"])

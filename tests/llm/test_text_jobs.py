@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from viewlytics.llm import chat, graph, licenses, shards, simhash, urls
+from viewlytics.llm import chat, decontaminate, graph, licenses, shards, simhash, urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, fp long, size string"
 
@@ -160,6 +160,18 @@ def test_ranks_equal_a_dense_computation(spark):
         assert rows[f"h{k}"] == pytest.approx((rank, whole), abs=0.01)
 
 
+def test_leaks_of_repeated_ids_and_short_items(spark):
+    words = [f"w{k}" for k in range(40)]
+    whole, moved = " ".join(words), " ".join(["x"] * 9 + words[20:] + ["y"] + words[:20])
+    items = [(1, whole), (1, "Another text under the same number, of ten words."), (None, "one two three four five six seven eight"), (3, "yes"), (4, None), (1, whole)]
+    texts = [whole.upper(), moved, " ".join(words[:20]), "Say: another text, under the same number of ten words!", "yes", None, "", "one two three four five six seven eight", moved]
+    docs = spark.createDataFrame([*enumerate(texts), (0, "other")], "doc_id long, text string")
+    found = decontaminate.leaked_texts(docs, spark.createDataFrame(items, "item_id long, text string"))
+    keys = docs.select("doc_id", decontaminate.text_key(F.col("text")).alias("text_key"))
+    got = {(r.doc_id, r.item_id, r.coverage, r.n_tiles) for r in keys.join(found, "text_key").collect()}
+    assert got == {(0, 1, 1.0, 1), (1, 1, 1.0, 2), (8, 1, 1.0, 2), (3, 1, 1.0, 1), (7, None, 1.0, 1)}
+
+
 def test_url_filter_of_no_pages(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert urls.judge_urls(empty, [("bad", "/", "block")]).count() == 0
@@ -176,6 +188,11 @@ def test_pipeline_stages_on_odd_and_empty_tables(spark, documents, tmp_path):
     assert {r.doc_id for r in documents.exceptAll(clean).collect()} == {7}
     single = corpus_pipeline.one_of_near_copies(spark, documents, str(tmp_path))
     assert single.where("doc_id = 5").count() == 1 and single.where("doc_id between 60 and 99").count() == 0
+    own = "Quite another text that stands under a number already given"
+    odd = [(1, "A text that occurs here twice, word for word the same"), (1, own), (None, "A text without any number at all, found nowhere else"), (None, own + " twice"), (1, own)]
+    rows = spark.createDataFrame([(*r, None, None, None, None, None) for r in odd], DOCS)
+    kept = corpus_pipeline.one_of_near_copies(spark, rows, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted({(text, k) for k, text in odd})
     tokens = corpus_pipeline.as_tokens(spark, documents, "")
     assert tokens.where("size(ids) = 0").count() == 2
     assert {(r.doc_id, r.decoded) for r in tokens.collect()} == {(r.doc_id, r.text or "") for r in documents.collect()}

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlytics.llm import bpe, chat, classifier, html, licenses, merkle, pii, quality, shards, simhash, urls
-from viewlytics.llm.decontaminate import leaked_items
+from viewlytics.llm.decontaminate import leaked_texts, text_key
 from viewlytics.llm.hard_negatives import hard_negatives
+from viewlytics.session import stored
 
 #: Example rules of the URL filter: country and language sections may be treated unlike their domain.
 URL_RULES = [
@@ -83,8 +84,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, one row for each pair."""
-    found = leaked_items(F.col("text"), table(spark, folder, "benchmark"))
-    return table(spark, folder, "documents").select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+    docs = table(spark, folder, "documents")
+    leaks = stored(leaked_texts(docs, table(spark, folder, "benchmark")), "leaked-texts")
+    return docs.select("doc_id", text_key(F.col("text")).alias("text_key")).join(leaks, "text_key").drop("text_key")
 
 
 def _span_list(spans: Column) -> Column:
