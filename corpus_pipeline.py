@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlytics.llm import bpe, pii, quality, simhash
-from viewlytics.llm.decontaminate import leaked_items
-from viewlytics.session import work_location
+from viewlytics.llm.decontaminate import leaked_texts, text_key
+from viewlytics.session import stored, work_location
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -23,15 +23,21 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id; of repeated rows, one."""
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of each group of near copies, the row with the smallest id; of equal rows, one.
+
+    Rows are told apart by id and text, so different texts under one id, or
+    without an id (which counts as largest), are judged each by itself.
+    """
+    row = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), text_key(F.col("text"))).alias("doc_id")
+    groups = simhash.near_duplicate_groups(docs.select(row, "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row")).distinct()
+    return docs.withColumn("__row", row).join(first, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return docs.where(F.size(leaked_items(F.col("text"), spark.read.parquet(f"{folder}/benchmark.parquet"))) == 0)
+    leaks = leaked_texts(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select(F.col("text_key").alias("__text")).distinct()
+    return docs.withColumn("__text", text_key(F.col("text"))).join(stored(leaks, "leaked-texts"), "__text", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
