@@ -1,6 +1,7 @@
 """Text operators on small tables with nulls, ties, repeats and extra columns, and empty ones."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -68,36 +69,60 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, documents):
         assert slots == list(range(len(slots)))
 
 
+def bigram_counts(text):
+    found = "".join(c if c.isascii() and c.isalnum() else " " for c in text.lower()).split()
+    return Counter(zip(found, found[1:]))
+
+
+def closest_license(text):
+    own = bigram_counts(text)
+    score = lambda known: 2 * (own & known).total() / (own.total() + known.total()) if own else 0
+    return min((-score(bigram_counts(notice)), name) for name, notice in licenses.NOTICES)
+
+
 def test_license_notices_by_brute_force(spark):
-    words = "licensed under the apache license version 2 0 mit released cc by nc 4".split()
+    words = "licensed under the apache license version 2 0 mit released cc by nc 4 gpl or later".split()
     rng, lines = random.Random(4), ["Licensed under CC BY 4.0!", "released UNDER the MIT license"]
     lines += [" ".join(rng.choice(words) for _ in range(rng.randint(1, 9))) for _ in range(300)]
     docs = spark.createDataFrame([*enumerate(lines), (999, None), (998, "")], "doc_id long, text string")
-    pairs = lambda t: (lambda w: [" ".join(x) for x in zip(w, w[1:])])("".join(c if c.isalnum() else " " for c in t.lower()).split())
-    dice = lambda a, b: 2 * len({*a} & {*b}) / (len(a) + len(b)) if a and b else 0
-    want = {(k, name) for k, line in enumerate(lines) for name, notice in licenses.NOTICES if dice(pairs(line), pairs(notice)) >= 0.8}
-    assert {(r.doc_id, r.license) for r in licenses.scan_licenses(docs).collect()} == want
+    best = {k: closest_license(line) for k, line in enumerate(lines)}
+    want = {(k, name): -distance for k, (distance, name) in best.items() if distance <= -0.8}
+    got = {(r.doc_id, r.license): r.similarity for r in licenses.scan_licenses(docs).collect()}
+    assert got == pytest.approx(want)
+
+
+def test_every_wording_is_closest_to_its_own_licence(spark):
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(licenses.NOTICES)], "doc_id long, text string")
+    found = {(r.doc_id, r.license): r.similarity for r in licenses.scan_licenses(docs).collect()}
+    assert [found.get((k, name)) for k, (name, _) in enumerate(licenses.NOTICES)] == [1.0] * len(licenses.NOTICES)
 
 
 def test_every_usual_short_notice_is_found(spark):
+    free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
     lines = {
-        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
-        "Licensed under the GNU General Public License v2.0": "GPL-2.0-only",
-        "Released under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1-only",
-        "This program is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0-only",
-        "Licensed under the GPLv3 license": "GPL-3.0-only",
-        "Licensed under the Mozilla Public License, version 2.0.": "MPL-2.0",
-        "Licensed under the BSD 3-Clause License.": "BSD-3-Clause",
-        "Released under the MIT License.": "MIT",
-        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
-        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
-        "It is licensed under the": None,
+        "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0-only"},
+        "Licensed under the GNU General Public License v2.0": {"GPL-2.0-only"},
+        "Released under the GNU Lesser General Public License, version 2.1.": {"LGPL-2.1-only"},
+        "This program is licensed under the GNU Affero General Public License, version 3.": {"AGPL-3.0-only"},
+        "Licensed under the GPLv3 license": {"GPL-3.0-only"},
+        "Licensed under the Mozilla Public License, version 2.0.": {"MPL-2.0"},
+        "Licensed under the BSD 3-Clause License.": {"BSD-3-Clause"},
+        "Copyright 2024 Jane Doe. Released under the MIT License.": {"MIT"},
+        "Licensed under the Apache License, Version 2.0.": {"Apache-2.0"},
+        "Licensed under CC BY-NC 4.0.": {"CC-BY-NC-4.0"},
+        free.format("General Public License", 2): {"GPL-2.0-or-later"},
+        free.format("General Public License", 3).replace(" and/or", "\nand/or"): {"GPL-3.0-or-later"},
+        free.format("Lesser General Public License", "2.1").replace("program", "library"): {"LGPL-2.1-or-later"},
+        free.format("Affero General Public License", 3): {"AGPL-3.0-or-later"},
+        "# SPDX-License-Identifier: BSD-2-Clause": {"BSD-2-Clause"},
+        licenses.BSD_GRANT + licenses.BSD_TWO + "\n\n" + licenses.BSD_REST: {"BSD", "BSD-2-Clause"},
+        "It is licensed under the": set(),
     }
-    docs = spark.createDataFrame([(k, f"Some text.\n{line}\nMore.") for k, line in enumerate(lines)], "doc_id long, text string")
-    closest = {}
-    for r in licenses.scan_licenses(docs).orderBy("similarity").collect():
-        closest[r.doc_id] = r.license
-    assert [closest.get(k) for k in range(len(lines))] == [*lines.values()]
+    docs = spark.createDataFrame([(k, f"Some text.\n\n{line}\n\nMore.") for k, line in enumerate(lines)], "doc_id long, text string")
+    found = {k: set() for k in range(len(lines))}
+    for r in licenses.scan_licenses(docs).collect():
+        found[r.doc_id].add(r.license)
+    assert [found[k] - {"BSD"} for k in found] == [x - {"BSD"} for x in lines.values()]
 
 
 def test_conversations_over_many_batches(spark):
