@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from viewlytics.operators import pseudonyms
 from viewlytics.plans import jobs, oracle
+from viewlytics.plans.feed import Feed
 from viewlytics.session import work_table
 from viewlytics.sinks import maintenance, tables
 
@@ -225,3 +227,45 @@ def test_zorder_keeps_rows_of_many_values(spark):
     tables.write_table(grid, name, "error", partition_by=["Date"])
     maintenance.optimize(spark, name, ["Contract", "Box"], zorder=True, min_files=8)
     assert tables.read_table(spark, name).count() == 2000
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_silver_facts_match_their_statement(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_same_rows(jobs.silver_facts_job(spark, root), root, oracle.statement("silver_facts_job"))
+
+
+def test_silver_facts_and_rows_set_aside_are_all_rows(spark, sf0001):
+    feed, name = Feed(spark, sf0001), work_table(spark, "facts_test")
+    for _ in range(2):  # a rerun gives the same tables
+        kept = jobs.run_silver_facts(feed.bronze(), feed.app_categories(), feed.history(), name).count()
+        aside = tables.read_table(spark, f"{name}_set_aside")
+        assert kept + aside.count() == feed.bronze().distinct().count() and aside.where("reason is null").isEmpty()
+
+
+def test_pseudonyms_depend_on_the_secret_alone(spark, sf0001):
+    first, again, other = (jobs.shareable_log_extract(spark, sf0001, secret) for secret in ("made up", "made up", "another"))
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(first) == rows(again)
+    people = lambda df: {r.person for r in df.select("person").distinct().collect()} - {None}
+    assert not people(first) & people(other) and len(people(first)) == len(people(other))
+    sums = lambda df, code: sorted((r["count"], r["sum(TotalDuration)"] or 0) for r in df.groupBy(code).agg(F.count("*").alias("count"), F.sum("TotalDuration")).collect())
+    bronze = Feed(spark, sf0001).bronze()
+    assert sums(first, "person") == sums(bronze, "Contract") and sums(first, "box") == sums(bronze, "Mac")
+    assert first.where("person is null").count() == bronze.where("Contract is null").count()
+    assert "made up" not in pseudonyms.shareable(bronze, "made up")._jdf.queryExecution().toString()
+
+
+def test_lines_with_an_own_schema(spark, sf01):
+    source = '"_source": {"Contract": "C1", "TotalDuration": 5, "Extra": %s}'
+    lines = [
+        '{"_id": "a", "_routing": "r", ' + source % '{"Bitrate": 7, "x": 1}' + "}", '{"_id": "b", ' + source % "null" + "}", '{"_id": "c"}',
+        '{"_routing": 5}', "{" + source % "[]" + "}", "{" + source % '{"Bitrate": "7"}' + "}", "{" + source % '{"Bitrate": 7.5}' + "}",
+    ]
+    rows = spark.createDataFrame([("20250601.json", k, line) for k, line in enumerate(lines)], "file_path string, line_no long, line string")
+    name = work_table(spark, "own_schema_test")
+    got = {r.line_no: (r.Id, r.Contract, r.Routing, r.Bitrate) for r in jobs.ingest_lines(rows, name, jobs.EXTENDED_LOG_SCHEMA).collect()}
+    assert got == {0: ("a", "C1", "r", 7), 1: ("b", "C1", None, None), 2: ("c", None, None, None)}
+    reasons = {r.line_no: r.reason for r in tables.read_table(spark, f"{name}_quarantine").collect()}
+    assert reasons == {3: "wrong_type:Routing", 4: "wrong_type:Extra", 5: "wrong_type:Bitrate", 6: "wrong_type:Bitrate"}
+    assert jobs.json_ingest_own_schema(spark, sf01).count() <= jobs.json_ingest_quarantine(spark, sf01).count()

@@ -9,17 +9,19 @@ tables and return what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from viewlytics.functions.dates import file_date
-from viewlytics.operators import churn
+from viewlytics.operators import churn, facts
 from viewlytics.operators import gold as gold_ops
 from viewlytics.operators import gold_history
-from viewlytics.operators import quality, validation
+from viewlytics.operators import pseudonyms, quality, validation
 from viewlytics.plans.feed import DIVISOR, REPORT_DATE, WINDOW_END, WINDOW_START, Feed
-from viewlytics.schemas import BRONZE_COLUMNS, GOLD_NULLABLE, GOLD_SCHEMA, GOLD_UNIQUE
+from viewlytics.schemas import BRONZE_COLUMNS, GOLD_NULLABLE, GOLD_SCHEMA, GOLD_UNIQUE, RAW_LOG_SCHEMA, SOURCE_SCHEMA
 from viewlytics.session import cut_lineage, shared_dir, stored, work_location, work_table
 from viewlytics.sinks import maintenance, tables
 from viewlytics.sources import lines as line_parser
@@ -101,14 +103,55 @@ def late_day_reload(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, name)
 
 
+def ingest_lines(lines: DataFrame, name: str, schema: StructType = RAW_LOG_SCHEMA) -> DataFrame:
+    """Store valid lines as ``<name>_bronze`` and the others, with a reason, as ``<name>_quarantine``; returns the first."""
+    parsed = stored(line_parser.parse_lines(lines, schema=schema), "parsed-lines")
+    tables.write_table(line_parser.quarantined(parsed), f"{name}_quarantine", "overwrite")
+    tables.write_table(line_parser.valid_rows(parsed), f"{name}_bronze", "overwrite", partition_by=["Date"])
+    return tables.read_table(lines.sparkSession, f"{name}_bronze")
+
+
 def json_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Parse raw lines: valid ones to bronze, the rest to a quarantine table."""
-    name = work_table(spark, "line_ingest")
-    parsed = stored(line_parser.parse_lines(Feed(spark, root).log_lines()), "parsed-lines")
-    tables.write_table(line_parser.quarantined(parsed), f"{name}_quarantine", "error")
-    tables.write_table(line_parser.valid_rows(parsed), f"{name}_bronze", "error", partition_by=["Date"])
-    bronze = tables.read_table(spark, f"{name}_bronze")
-    return bronze.select("file_path", "line_no", *BRONZE_COLUMNS)
+    return ingest_lines(Feed(spark, root).log_lines(), work_table(spark, "line_ingest"))
+
+
+#: The log schema of a feed that has gained the routing of a request and the bit rate of the stream.
+EXTENDED_LOG_SCHEMA = StructType([
+    *(f for f in RAW_LOG_SCHEMA.fields if f.name != "_source"),
+    StructField("_source", StructType([*SOURCE_SCHEMA.fields, StructField("Extra", StructType([StructField("Bitrate", LongType())]))])),
+    StructField("_routing", StringType()),
+])
+
+
+def json_ingest_own_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The same with an extended log schema, whose new fields are checked like all others."""
+    rows = ingest_lines(Feed(spark, root).log_lines(), work_table(spark, "own_schema"), EXTENDED_LOG_SCHEMA)
+    return rows.select("file_path", "line_no", *BRONZE_COLUMNS, "Routing", "Bitrate")
+
+
+def run_silver_facts(bronze: DataFrame, mapping: DataFrame, history: DataFrame, name: str) -> DataFrame:
+    """Store cleaned viewing rows as the table ``name`` and impossible ones, with a reason, as ``<name>_set_aside``."""
+    judged = stored(facts.judged_rows(bronze), "judged-rows")
+    tables.write_table(judged.where("reason is not null"), f"{name}_set_aside", "overwrite")
+    tables.write_table(facts.with_attributes(judged.where("reason is null"), mapping, history), name, "overwrite")
+    return tables.read_table(bronze.sparkSession, name)
+
+
+def silver_facts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Row-level silver: each record once, cleaned, with its category and the subscriber's plan and region of that day."""
+    feed = Feed(spark, root)
+    return run_silver_facts(feed.bronze(), feed.app_categories(), feed.history(), work_table(spark, "silver_facts"))
+
+
+def shareable_log_extract(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """The log without customer and box codes, stored as files; pseudonyms of one ``secret`` match across extracts.
+
+    Without a secret a random one is used and forgotten.
+    """
+    path = work_location(spark, "log_extract")
+    write_parquet(pseudonyms.shareable(Feed(spark, root).bronze(), secret or secrets.token_hex(32)), path)
+    return spark.read.parquet(path)
 
 
 # --- sinks ---------------------------------------------------------------
