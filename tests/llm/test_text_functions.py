@@ -98,6 +98,9 @@ def test_plain_personal_data_matches_the_patterns():
     [
         ("mail jane [at] host [dot] com now", "email", "jane [at] host [dot] com"),
         ("write to jane at host dot com now", "email", "jane at host dot com"),
+        ("write to jane at example dot it now", "email", "jane at example dot it"),
+        ("write to 𝐣𝐚𝐧𝐞@𝗵𝗼𝘀𝘁.com now", "email", "𝐣𝐚𝐧𝐞@𝗵𝗼𝘀𝘁.com"),
+        ("call +٤٩ ٣٠ ١٢٣٤٥٦٧ now", "phone", "+٤٩ ٣٠ ١٢٣٤٥٦٧"),
         ("jаne@hоst.com", "email", "jаne@hоst.com"),
         ("call plus four one five five five five one two three four five ok", "phone", "plus four one five five five five one two three four five"),
         ("ip one nine two dot one six eight dot one dot one.", "ip", "one nine two dot one six eight dot one dot one"),
@@ -127,7 +130,7 @@ def test_whatever_is_rewritten_has_a_hint():
 
 
 def test_ordinary_words_are_no_personal_data():
-    for text in (None, "", "Look at that dot there.", "one two three", "He is at home at ten."):
+    for text in (None, "", "Look at that dot there.", "Look at the dot in it.", "one two three", "He is at home at ten."):
         assert pii.mask_text(text) == text
 
 
@@ -209,7 +212,7 @@ def test_unclosed_and_unopened_elements_keep_the_text():
 def test_chat_turn_reads_back():
     text = "<|user|>\n\\<|end|>\n\\\\ <\\|"  # made up to look like marks
     turns = pa.table({"conv_id": [1, 1], "role": ["user", None], "text": [text, None]})
-    assert chat.read_back(chat.assemble(turns).column("formatted")[0].as_py()) == [("user", text), ("", "")]
+    assert chat.read_back(next(chat.assemble(turns)).column("formatted")[0].as_py()) == [("user", text), ("", "")]
 
 
 LONG = "Many words of an article. " * 5
@@ -244,3 +247,20 @@ def test_the_stretch_scores_most_of_all():
         kept = html.extract_text(page, weights).split("\n")
         first = words.index(kept[0])
         assert kept == words[first : first + len(kept)] and score(first, first + len(kept)) == pytest.approx(most)
+
+
+@pytest.mark.parametrize("most", [2**31 - 1, 90])
+def test_roles_and_texts_read_back_from_small_slices(monkeypatch, most):
+    monkeypatch.setattr(chat, "SLICE", 7)
+    monkeypatch.setattr(chat, "MOST_BYTES", most)
+    # made up to look like marks and escapes
+    parts = ["a<", "|>\n", "<|end|>\n", "\\", "<", "|", "é", "\n", "", "x"]
+    rng = random.Random(9)
+    said = [(k // 2, "".join(rng.choices(parts, k=2)), "".join(rng.choices(parts, k=4))) for k in range(40)]
+    table = pa.table({"conv_id": [x[0] for x in said], "role": [x[1] for x in said], "text": [x[2] for x in said]})
+    done = [row for batch in chat.assemble(table) for row in batch.to_pylist()]
+    assert [row["conv_id"] for row in done] == list(range(20))
+    assert [(row["conv_id"], *turn) for row in done for turn in chat.read_back(row["formatted"])] == said
+    if most == 90:
+        with pytest.raises(ValueError):
+            list(chat.assemble(pa.table({"conv_id": [1], "role": ["user"], "text": ["x" * 100]})))

@@ -1,8 +1,9 @@
 """Chat formatting: turns are laid out byte by byte in one Arrow buffer, with a mask over the assistant's words.
 
 A turn reads ``<|role|>``, a newline, its text, ``<|end|>`` and a newline.
-Inside roles and texts a backslash is doubled and ``<|`` becomes ``<\\|``, so
-no text can pose as a mark, and unescaping gives it back.
+Inside roles and texts a backslash is doubled and ``<|`` becomes ``<\\|``; in
+roles every ``<`` and ``|`` gets a backslash.  So no text can pose as a mark,
+and unescaping gives it back.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 
 OPEN, ROLE_END, TURN_END = b"<|", b"|>\n", b"<|end|>\n"
 FORMATTED = "conv_id long, n_turns long, formatted string, loss array<struct<start: int, end: int>>"
+#: Bytes copied together, which bounds the memory of the scatter indices; and the most that one Arrow string array holds.
+SLICE = 1 << 20
+MOST_BYTES = 2**31 - 1
 TURN = re.compile(r"<\|((?:[^\\<]|\\.|<(?!\|))*?)\|>\n((?:[^\\<]|\\.|<(?!\|))*+)<\|end\|>\n", re.DOTALL)
 
 
@@ -27,6 +31,12 @@ def escape(texts: pa.Array) -> pa.Array:
     return pc.replace_substring(pc.replace_substring(pc.fill_null(texts, ""), "\\", "\\\\"), "<|", "<\\|")
 
 
+def escape_role(roles: pa.Array) -> pa.Array:
+    for mark in "\\<|":
+        roles = pc.replace_substring(pc.fill_null(roles, ""), mark, f"\\{mark}")
+    return roles
+
+
 def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
@@ -38,11 +48,25 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), at
 
 
-def assemble(turns: pa.Table) -> pa.RecordBatch:
-    """One row a conversation from whole conversations in order (conv_id, role, text)."""
+def scatter(out: np.ndarray, places: np.ndarray, data: np.ndarray, sources: np.ndarray, sizes: np.ndarray) -> None:
+    """Copy segments of ``data`` to their places in ``out``, a slice of bytes at a time."""
+    ends = np.cumsum(sizes)
+    shift_out, shift_in = places - ends + sizes, sources - ends + sizes
+    for start in range(0, int(ends[-1]) if len(ends) else 0, SLICE):
+        at = np.arange(start, min(start + SLICE, int(ends[-1])))
+        segment = np.searchsorted(ends, at, "right")
+        out[at + shift_out[segment]] = data[at + shift_in[segment]]
+
+
+def assemble(turns: pa.Table) -> Iterator[pa.RecordBatch]:
+    """One row a conversation from whole conversations in order (conv_id, role, text).
+
+    Conversations that don't fit one array together come in several; a single
+    one of over 2 GB is an error, as no string can hold it.
+    """
     n = turns.num_rows
     column = lambda name: turns[name].combine_chunks()
-    roles, texts = escape(column("role")), escape(column("text"))
+    roles, texts = escape_role(column("role")), escape(column("text"))
     fixed = lambda mark: (np.frombuffer(mark, np.uint8), np.zeros(n, np.int64), np.full(n, len(mark)))
     parts = []
     for part in (OPEN, roles, ROLE_END, texts, TURN_END):
@@ -54,13 +78,19 @@ def assemble(turns: pa.Table) -> pa.RecordBatch:
     lengths = np.stack([size for _, _, size in parts], axis=1)
     ends = np.cumsum(lengths.ravel())
     starts = (ends - lengths.ravel()).reshape(n, -1)
+    ids = column("conv_id").to_numpy(zero_copy_only=False)
+    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    if ends[-1] > MOST_BYTES:
+        if len(first) == 1:
+            raise ValueError(f"conversation {ids[0]} takes {ends[-1]} bytes, more than a string can hold")
+        half = int(first[len(first) // 2])
+        yield from assemble(turns.slice(0, half))
+        yield from assemble(turns.slice(half))
+        return
     out = np.empty(ends[-1], np.uint8)
     for k, (data, source, size) in enumerate(parts):
-        within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        out[np.repeat(starts[:, k], size) + within] = data[np.repeat(source, size) + within]
+        scatter(out, starts[:, k], data, source, size)
 
-    ids = column("conv_id").to_numpy(zero_copy_only=False)
-    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
     row_ends = np.append(first[1:], n)
     offsets = np.append(starts[first, 0], ends[-1]).astype(np.int32)
     # The mask counts code points: bytes that do not continue a character.
@@ -74,7 +104,7 @@ def assemble(turns: pa.Table) -> pa.RecordBatch:
     start = (position + before)[spoken].astype(np.int32)
     spans = pa.StructArray.from_arrays([pa.array(start), pa.array(start + text_points[spoken].astype(np.int32))], ["start", "end"])
     span_offsets = np.append(0, np.cumsum(spoken))[np.append(first, n)].astype(np.int32)
-    return pa.RecordBatch.from_arrays(
+    yield pa.RecordBatch.from_arrays(
         [
             column("conv_id").take(pa.array(first)),
             pa.array(row_ends - first),
@@ -99,10 +129,10 @@ def _format_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         cut = pc.index(ids, last).as_py()
         whole = [*waiting, batch.slice(0, cut)]
         if sum(x.num_rows for x in whole):
-            yield assemble(pa.Table.from_batches(whole))
+            yield from assemble(pa.Table.from_batches(whole))
         waiting = [batch.slice(cut)]
     if waiting:
-        yield assemble(pa.Table.from_batches(waiting))
+        yield from assemble(pa.Table.from_batches(waiting))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:

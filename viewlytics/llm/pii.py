@@ -9,6 +9,7 @@ character came from; what the patterns find there is mapped back.
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
@@ -33,6 +34,9 @@ DIGITS = dict(zip("zero oh one two three four five six seven eight nine".split()
 ALIKE = str.maketrans("аеорсухіјѕԁԛԝАВЕКМНОРСТУХІЈЅαονρΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdqwABEKMHOPCTYXIJSaovpABEZHIKMNOPTYX")
 ALIKE |= {0xFF01 + k: 0x21 + k for k in range(94)}  # full-width forms
 ALIKE |= str.maketrans("ſıİ\u212a", "siIK")  # equal to these letters where case is ignored
+#: Letters and digits of mathematical alphabets, and the decimal digits of all scripts.
+ALIKE |= {k: x for k in range(0x1D400, 0x1D800) if len(x := unicodedata.normalize("NFKC", chr(k))) == 1 and x.isascii()}
+ALIKE |= {k: str(unicodedata.decimal(chr(k))) for k in range(0x660, 0x1FC00) if unicodedata.decimal(chr(k), None) is not None}
 HIDDEN = "\u200b-\u200d\u2060\ufeff\u00ad"
 _DIGIT = rf"\b(?:{'|'.join(DIGITS)})\b"
 #: White space before a bracket, tried once a run so that long runs cost no more than their length.
@@ -49,11 +53,13 @@ def any_of(words: Iterable[str]) -> str:
 
 #: What may follow a spelled "dot" without brackets: the rest of a host name, which has 127 labels at most, or a number.
 _AFTER_DOT = rf"(?=(?:[\w-]++(?:\.|\s++dot\s++)){{0,126}}?{any_of(TOP_LEVEL)}\b|{_DIGIT}|[0-9])"
+#: Words after which no host name follows: "look at the dot in it" holds no address.
+_NO_HOST = r"(?!(?:the|an?|this|that|these|those|each|every|my|your|his|her|its|our|their)\s)"
 #: What the transducer rewrites; the name of the group says to what.
 REWRITE = re.compile(
     rf"(?P<none>[{HIDDEN}])"
     rf"|(?=[\s\[({{<])(?:(?P<at>{_GAP}[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*"
-    rf"|(?<=[\w%+-])\s+at\s+(?=(?:[\w-]++\.)*+[\w-]++\s+dot\s+{_AFTER_DOT}))"
+    rf"|(?<=[\w%+-])\s+at\s+{_NO_HOST}(?=(?:[\w-]++\.)*+[\w-]++\s+dot\s+{_AFTER_DOT}))"
     rf"|(?P<dot>{_GAP}[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s*|(?<=[\w-])\s+dot\s+{_AFTER_DOT}))"
     rf"|(?=[pzotfsen])\b(?:(?P<plus>plus\s+(?={_DIGIT}|[0-9]))"
     rf"|(?P<digit>{_DIGIT}(?:[ -](?={_DIGIT}|[0-9]\b))?))",
