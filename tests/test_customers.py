@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, duckdb_rows
 from viewlytics.operators import components, moves, shifts, summaries, tenure
 from viewlytics.operators.households import households
 from viewlytics.plans import customers, oracle
-from viewlytics.session import work_table
+from viewlytics.session import settings, work_table
 from viewlytics.sinks import tables
 
 STATED = ["contract_data_request", "contract_retention", "peak_concurrent_playbacks", "viewing_sessions", "watch_cube"]
@@ -160,3 +160,25 @@ def test_files_without_the_contract_are_not_read(spark):
     found._jdf.queryExecution().executedPlan().executeCollect()
     assert 0 < plan.metrics().apply("numOutputRows").value() <= 20_000
     assert customers.rows_of(tables.read_table(spark, name), [None]).count() == 0
+
+
+def test_long_lists_are_looked_up_like_short_ones(spark, monkeypatch):
+    monkeypatch.setattr(customers, "LOOKUPS", 20)
+    bronze = spark.range(40_000).select(
+        F.expr("date'2025-06-01' + int(id % 4)").alias("Date"), F.format_string("C%05d", F.col("id")).alias("Contract"), F.lit("x").alias("Id")
+    )
+    name = work_table(spark, "searchable")
+    customers.store_searchable(bronze.repartition(4, "Date"), name)
+    asked = [f"C{n:05d}" for n in range(1, 40_000, 800)]  # 50 contracts of one day
+    with settings(spark, {customers.LOOKUP_LIMIT: customers.LOOKUPS}):
+        found = customers.rows_of(tables.read_table(spark, name), [*asked, None, "C1"])
+        plan = found._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+        while plan.children().nonEmpty():
+            plan = plan.children().head()
+        assert 0 < plan.metrics().apply("numOutputRows").value() <= 20_000
+    limit = spark.conf.get(customers.LOOKUP_LIMIT)
+    assert sorted(r.Contract for r in customers.store_rows_of(tables.read_table(spark, name), asked * 2).collect()) == asked
+    assert spark.conf.get(customers.LOOKUP_LIMIT) == limit
+    condition = found._jdf.queryExecution().optimizedPlan().toString()
+    assert " = C" not in condition  # no comparison of each row with each contract
