@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewlytics.operators import quality
+from viewlytics.sources import lines
 from viewlytics.sources.logs import file_dates, read_log_files, scan_date_range, scan_paths, scan_raw, to_bronze, undated_files
 
 LOG_FIELDS = (
@@ -139,3 +140,11 @@ def test_null_profile_counts_each_column(spark):
     df = spark.createDataFrame([(1, None), (1, "a"), (None, "b"), (2, "b")], "x int, y string")
     assert [tuple(r) for r in quality.null_profile(df).collect()] == [("x", 4, 1, 2), ("y", 4, 1, 2)]
     assert [tuple(r) for r in quality.null_profile(df.limit(0)).collect()] == [("x", 0, 0, 0), ("y", 0, 0, 0)]
+
+
+def test_lines_are_parsed_once(spark):
+    rows = spark.createDataFrame([("feed/20250601.json", 1, '{"_id": "x"}')], "file_path string, line_no bigint, line string")
+    parsed = lines.parse_lines(rows)
+    for found in (lines.valid_rows(parsed), lines.quarantined(parsed)):
+        # one parse inside a list and one inside an object
+        assert 1 <= found._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") <= 2

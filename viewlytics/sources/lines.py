@@ -56,9 +56,11 @@ def parse_lines(lines: DataFrame, line_col: str = "line", schema: T.StructType =
     # The parser stops after the first value.  Inside a list and inside an object, anything behind it is an error.
     alone = F.try_parse_json(F.concat(F.lit("["), line_col, F.lit("]")))
     inside = F.try_parse_json(F.concat(F.lit('{"line":'), line_col, F.lit("}")))
-    parsed = lines.withColumn("__list", F.when(inside.isNotNull(), alone)).withColumn(
-        "__v", F.when(_kind(F.col("__list"), "$[1]").isNull(), F.try_variant_get("__list", "$[0]", "variant"))
-    )
+    # As elements of a list the values are worked out once a line; otherwise Spark would repeat the parse for each use.
+    once = lambda value: F.explode(F.array(value))
+    listed = lines.select("*", once(F.when(inside.isNotNull(), alone)).alias("__list"))
+    only = F.when(_kind(F.col("__list"), "$[1]").isNull(), F.try_variant_get("__list", "$[0]", "variant"))
+    parsed = listed.select("*", once(only).alias("__v"))
     v, fields = F.col("__v"), list(schema_fields(schema))
     wrong = [F.when(~_field_ok(v, path, kind), f"wrong_type:{name}") for path, kind, name in sorted(fields, key=lambda f: f[1] != "struct")]
     dated = file_date(F.col("file_path"))
