@@ -148,3 +148,11 @@ def test_lines_are_parsed_once(spark):
     for found in (lines.valid_rows(parsed), lines.quarantined(parsed)):
         # one parse inside a list and one inside an object
         assert 1 <= found._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") <= 2
+
+
+def test_undated_files_are_told_by_file_not_by_row(spark):
+    rows = spark.createDataFrame([("feed/notes.json",), ("feed/notes.json",), ("feed/20250601.json",)], "file_path string")
+    found = undated_files(rows)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Filter") < plan.index("Aggregate")
+    assert [tuple(r) for r in found.collect()] == [("feed/notes.json", 2)]
