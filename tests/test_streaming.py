@@ -221,3 +221,11 @@ def test_streamed_history_equals_daily_batches_also_after_stops(spark, run):
             reasons += _rows(rejected)
         assert _rows(now) == _rows(scd2.own_names(want, names["validity"]))
         assert sorted(set(map(str, _rows(aside)))) == sorted(set(map(str, reasons)))
+
+
+def test_seen_ids_are_kept_on_disk(spark, run):
+    _land(run.landing, 2)
+    sj.dedup_by_id(spark, run)
+    state = [name for _, _, names in os.walk(f"{run.checkpoint}/dedup/state") for name in names]
+    assert any(name.endswith((".changelog", ".zip")) for name in state)
+    assert not any(name.endswith(".delta") for name in state)
